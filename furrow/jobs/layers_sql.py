@@ -8,8 +8,9 @@ case is spelled out word by word.
 
 from __future__ import annotations
 
-# Shared CTEs: every silver and gold table as DuckDB computes it.
-SILVER_CTES = r"""
+# Shared CTEs: every silver and gold table as DuckDB computes it. ``{orders}``
+# names the orders relation (the raw export, or bronze orders after an upsert).
+_SILVER_CTES_TEMPLATE = r"""
 WITH addr_clean AS (
     SELECT
         id,
@@ -84,7 +85,7 @@ orders_flagged AS (
            sc.customer_type,
            NOT (o.createdOn IS NOT NULL AND o.deliveryDate IS NOT NULL AND o.deliveredOn IS NOT NULL
                 AND o.createdOn <= o.deliveryDate AND o.deliveryDate <= o.deliveredOn) AS is_invalid
-    FROM order_headers o
+    FROM {orders} o
     LEFT JOIN silver_addresses sa ON o.addressId = sa.id
     LEFT JOIN silver_customers sc ON o.customerId = sc.id
 ),
@@ -154,6 +155,15 @@ monthly_kpis AS (
 )
 """
 
+
+
+def silver_ctes(orders: str = "order_headers") -> str:
+    """The shared CTEs with ``orders`` as the orders relation."""
+    return _SILVER_CTES_TEMPLATE.replace("{orders}", orders)
+
+
+SILVER_CTES = silver_ctes()
+
 ADDRESS_LINE_PARSE_SQL = SILVER_CTES + "SELECT id, house_number, street FROM addr_clean"
 PLACE_NAME_NORMALIZE_SQL = SILVER_CTES + "SELECT id, city, state, country FROM addr_clean"
 ZIP_LOOKUP_DEDUP_SQL = SILVER_CTES + "SELECT city_key, state_key, postal_code FROM zip_lookup"

@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from furrow.operators import cleanse, kpis, quality
 from furrow.sources.raw import read_raw
 
+def flag_orders(orders: DataFrame, silver_addresses: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """Bronze-shaped orders conformed, enriched with type and coupon, and
+    judged; enrichment precedes the split so rejected orders carry the same
+    columns as accepted ones."""
+    enriched = cleanse.enrich_orders(cleanse.conform_orders(orders), silver_addresses, silver_customers)
+    return quality.validate_orders(enriched.select(*cleanse.ORDER_COLUMNS))
+
+
 # Raw export holding each input of the model.
 RAW_INPUTS = {
     "customers": "customers",
@@ -108,10 +116,8 @@ class OrderModel:
 
     @cached_property
     def orders_flagged(self) -> DataFrame:
-        """Every order with type, coupon and ``is_invalid``; enrichment precedes
-        the split so rejected orders carry the same columns."""
-        enriched = cleanse.enrich_orders(self.orders_conformed, self.silver_addresses, self.silver_customers)
-        return quality.validate_orders(enriched.select(*cleanse.ORDER_COLUMNS))
+        """Every order with type, coupon and ``is_invalid``."""
+        return flag_orders(self.orders, self.silver_addresses, self.silver_customers)
 
     @cached_property
     def silver_orders(self) -> DataFrame:
