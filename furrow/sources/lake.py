@@ -50,8 +50,9 @@ class _Entry:
     committed: bool
 
 
-def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`KeyViolation` if any key is NULL or repeats.
+def check_keys(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
+    """Raise :class:`KeyViolation` if any key repeats or, unless ``allow_null``,
+    is NULL (with ``allow_null`` a NULL is a key value of its own).
 
     One aggregation pass: group by the key (partial aggregation keeps hot keys
     cheap), then reduce to the largest group and the number of NULL-key groups.
@@ -70,7 +71,7 @@ def check_keys(df: DataFrame, keys: Sequence[str]) -> None:
     )
     if stats is None or stats["largest"] is None:
         return
-    if stats["null_groups"]:
+    if stats["null_groups"] and not allow_null:
         raise KeyViolation(f"batch refused: NULL value in key {list(keys)}")
     if stats["largest"] > 1:
         raise KeyViolation(f"batch refused: repeated key {list(keys)} ({stats['largest']} rows share one)")
@@ -192,26 +193,39 @@ class Lake:
             evolve_to(df, old)  # type check only; segments keep their own shape
         return self._write(df, layer, table, "s" if old is not None else "v")
 
-    def upsert(self, source: DataFrame, layer: str, table: str, keys: Sequence[str]) -> str:
+    def upsert(
+        self, source: DataFrame, layer: str, table: str, keys: Sequence[str], null_safe: bool = False
+    ) -> str:
         """Merge ``source`` into the table on ``keys``.
 
         Matched rows take every source value (NULL included), new keys are
-        inserted, and rows only in the table stay. A source with a NULL or
-        repeated key is refused before anything is written.
+        inserted, and rows only in the table stay. A source with a repeated
+        key, or a NULL key unless ``null_safe`` (NULL then matches NULL), is
+        refused before anything is written.
         """
         keys = list(keys)
-        check_keys(source, keys)
+        check_keys(source, keys, allow_null=null_safe)
         target = self.read(layer, table)
         source = evolve_to(source, target.schema)
-        kept = target.join(source.select(*keys), on=keys, how="left_anti")
+        if null_safe:
+            src = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
+            cond = None
+            for k in keys:
+                c = F.col(k).eqNullSafe(F.col(f"_src_{k}"))
+                cond = c if cond is None else cond & c
+            kept = target.join(src, cond, "left_anti")
+        else:
+            kept = target.join(source.select(*keys), on=keys, how="left_anti")
         merged = kept.unionByName(source, allowMissingColumns=True)
         return self._write(merged, layer, table, "v")
 
-    def upsert_or_create(self, source: DataFrame, layer: str, table: str, keys: Sequence[str]) -> str:
+    def upsert_or_create(
+        self, source: DataFrame, layer: str, table: str, keys: Sequence[str], null_safe: bool = False
+    ) -> str:
         """Create the table from a clean batch on first load, upsert afterwards."""
         if self.exists(layer, table):
-            return self.upsert(source, layer, table, keys)
-        check_keys(source, list(keys))
+            return self.upsert(source, layer, table, keys, null_safe)
+        check_keys(source, list(keys), allow_null=null_safe)
         return self._write(source, layer, table, "v")
 
     # -- catalog -----------------------------------------------------------
