@@ -6,7 +6,7 @@ as one Spark plan over the raw exports.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions import month_key, round_half_up
@@ -27,20 +27,21 @@ def _month_index(month: Column) -> Column:
 def monthly_revenue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month-over-month revenue change in percent.
 
-    The previous month is the calendar month before, found by an equi-join on
-    a month index; a gap month is never bridged to an older one.
+    The previous month is the calendar month before; a gap month is never
+    bridged to an older one. The lag runs over the monthly aggregate, one row
+    per calendar month, so its single window partition stays tiny.
     """
     m = OrderModel.from_raw(spark, raw_dir).monthly_kpis.select(
-        "order_month", F.col("total_monthly_revenue").alias("revenue")
+        "order_month", F.col("total_monthly_revenue").alias("revenue"), _month_index(F.col("order_month")).alias("_idx")
     )
-    cur = m.withColumn("_idx", _month_index(F.col("order_month")))
-    prev = m.select((_month_index(F.col("order_month")) + 1).alias("_idx"), F.col("revenue").alias("prev_revenue"))
-    joined = cur.join(prev, "_idx", "left")
+    w = Window.orderBy("_idx")
+    prev = F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("revenue").over(w))
+    with_prev = m.withColumn("prev_revenue", prev)
     growth = F.when(
         F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0) & F.col("revenue").isNotNull(),
         (F.col("revenue") - F.col("prev_revenue")).cast("double") / F.col("prev_revenue").cast("double") * 100,
     )
-    return joined.select("order_month", "revenue", "prev_revenue", growth.alias("mom_growth_pct"))
+    return with_prev.select("order_month", "revenue", "prev_revenue", growth.alias("mom_growth_pct"))
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:

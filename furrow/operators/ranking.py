@@ -5,7 +5,9 @@ the boundary may give more than k rows. A global ranking would funnel every
 row through one task; instead the k-th largest value is found with Spark's
 distributed top-k (each partition keeps k rows, then the partials merge) and
 used as a scalar threshold, so only the winners and their ties reach the
-single-partition rank window.
+single-partition rank window. The input is materialised once in the shared
+checkpoint folder first, so the threshold and the filter read the same
+aggregate instead of each recomputing it from the raw tables.
 """
 
 from __future__ import annotations
@@ -15,13 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import cut_lineage
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows whose ``value`` ranks within the top ``k`` (descending), with rank.
 
     Rows with a NULL value are not ranked.
     """
-    ranked = df.filter(F.col(value).isNotNull())
+    ranked = cut_lineage(df.filter(F.col(value).isNotNull()))
     kth = ranked.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value))
     winners = ranked.filter(F.col(value) >= kth.scalar())
     w = Window.orderBy(F.col(value).desc())
