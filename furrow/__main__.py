@@ -20,7 +20,7 @@ def available_jobs() -> dict[str, object]:
         module = importlib.import_module(f"furrow.jobs.{name}")
         for fn_name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "raw_dir"]:
+            if fn.__module__ == module.__name__ and not fn_name.startswith("_") and params[:2] == ["spark", "raw_dir"]:
                 jobs[fn_name] = fn
     return jobs
 
