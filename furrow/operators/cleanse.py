@@ -20,6 +20,7 @@ from furrow.functions import (
     street_name,
     to_price,
 )
+from furrow.operators.transforms import conform, with_surrogate_id
 
 ADDRESS_COLUMNS = ["id", "city", "state", "country", "created_on", "house_number", "street", "postal_code"]
 ORDER_COLUMNS = [
@@ -107,21 +108,28 @@ def lookup_postal_code(addresses: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def conform_customers(customers: DataFrame) -> DataFrame:
     """Silver customers: affiliates are forced to the 'regular' type."""
-    return customers.select(
-        F.col("id").try_cast("bigint").alias("id"),
-        F.col("type").alias("customer_kind"),
-        effective_customer_type("type", "status").alias("customer_type"),
-        F.col("CreatedOn").alias("created_on"),
+    return conform(
+        customers,
+        {
+            "id": "id",
+            "customer_kind": "type",
+            "customer_type": effective_customer_type("type", "status"),
+            "created_on": "CreatedOn",
+        },
+        {"id": "bigint"},
     )
 
 
 def conform_items(products: DataFrame) -> DataFrame:
-    """Silver items: name, stock-code description and a two-decimal price."""
-    return products.select(
-        F.col("id").try_cast("bigint").alias("id"),
-        to_price("price").alias("price"),
-        F.col("Descriptions").alias("item_name"),
-        F.col("Codes").alias("description"),
+    """Silver items: name, stock-code description and a two-decimal price.
+
+    ``Descriptions`` becomes ``item_name`` and ``Codes`` becomes
+    ``description``; neither raw name is kept.
+    """
+    return conform(
+        products,
+        {"id": "id", "price": to_price("price"), "item_name": "Descriptions", "description": "Codes"},
+        {"id": "bigint"},
     )
 
 
@@ -132,26 +140,29 @@ def consolidate_order_lines(lines: DataFrame) -> DataFrame:
     shuffle, so an item on a large share of lines costs no more than others.
     The id is unique by construction (partition index and position).
     """
-    return (
-        lines.groupBy(
-            F.col("OrderId").try_cast("bigint").alias("order_id"),
-            F.col("ItemId").try_cast("bigint").alias("item_id"),
-        )
-        .agg(F.sum(F.col("Quantity").try_cast("bigint")).alias("quantity"))
-        .withColumn("id", F.monotonically_increasing_id())
+    typed = conform(
+        lines,
+        {"order_id": "OrderId", "item_id": "ItemId", "quantity": "Quantity"},
+        {"order_id": "bigint", "item_id": "bigint", "quantity": "bigint"},
     )
+    summed = typed.groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
+    return with_surrogate_id(summed)
 
 
 def conform_orders(orders: DataFrame) -> DataFrame:
     """Orders with snake_case names; ``deliveryDate`` is the dispatch time."""
-    return orders.select(
-        F.col("id").try_cast("bigint").alias("id"),
-        F.col("customerId").try_cast("bigint").alias("customer_id"),
-        F.col("addressId").try_cast("bigint").alias("address_id"),
-        calendar_date("createdOn").alias("order_date"),
-        F.col("deliveryDate").alias("dispatch_time"),
-        F.col("deliveredOn").alias("delivery_time"),
-        F.col("createdOn").alias("created_on"),
+    return conform(
+        orders,
+        {
+            "id": "id",
+            "customer_id": "customerId",
+            "address_id": "addressId",
+            "order_date": calendar_date("createdOn"),
+            "dispatch_time": "deliveryDate",
+            "delivery_time": "deliveredOn",
+            "created_on": "createdOn",
+        },
+        {"id": "bigint", "customer_id": "bigint", "address_id": "bigint"},
     )
 
 
