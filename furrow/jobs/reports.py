@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.functions import month_key, round_half_up
+from furrow.functions import mean_half_up, month_key, round_half_up
 from furrow.operators import graph, ranking, sequences
 from furrow.operators.kpis import priced_lines
 from furrow.plans.model import OrderModel
@@ -380,3 +380,50 @@ def customer_household_links(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("component").alias("household_id"),
         "household_size",
     )
+
+
+def delivery_time_trend_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shipped valid orders and mean delivery days (exact, half-up to 1 dp) per
+    state and month of order, to see whether slow regions improve."""
+    d = OrderModel.from_raw(spark, raw_dir).delivery_days
+    agg = d.groupBy("state", month_key("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("delivery_days").alias("_days"),
+    )
+    return agg.select("state", "order_month", "orders", mean_half_up("_days", "orders", 1).alias("avg_delivery_days"))
+
+
+def coupon_cost_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Coupons granted per month against the revenue of the same valid orders,
+    to price the VIP programme. coupon_share_pct is NULL when the month's
+    revenue is NULL or 0."""
+    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue
+    agg = o.groupBy(month_key("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("coupon_amount") > 0).alias("coupon_orders"),
+        F.sum("coupon_amount").alias("coupons"),
+        round_half_up(F.sum("order_revenue"), 2).alias("revenue"),
+    )
+    share = F.when(
+        F.col("revenue").isNotNull() & (F.col("revenue") != 0),
+        F.col("coupons").cast("double") / F.col("revenue").cast("double") * 100,
+    )
+    return agg.withColumn("coupon_share_pct", share)
+
+
+def customer_address_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers whose orders ship to more than one known address, with their
+    order count and number of distinct addresses (all orders, valid or not;
+    unknown customers and addresses are ignored)."""
+    customers = read_raw(spark, raw_dir, "customers").select(F.col("id").alias("customerId"))
+    addresses = read_raw(spark, raw_dir, "addresses").select(F.col("id").alias("addressId"))
+    orders = (
+        read_raw(spark, raw_dir, "order_headers")
+        .join(customers, "customerId", "left_semi")
+        .join(addresses, "addressId", "left_semi")
+    )
+    agg = orders.groupBy(F.col("customerId").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("addressId").alias("distinct_addresses"),
+    )
+    return agg.filter(F.col("distinct_addresses") > 1)

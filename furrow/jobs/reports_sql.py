@@ -173,3 +173,25 @@ reach(c1, c2) AS (
     SELECT r.c1, e2.c FROM reach r JOIN edges e1 ON e1.c = r.c2 JOIN edges e2 ON e2.a = e1.a),
 comp AS (SELECT c1 AS customer_id, min(c2) AS household_id FROM reach GROUP BY 1)
 SELECT customer_id, household_id, count(*) OVER (PARTITION BY household_id) AS household_size FROM comp"""
+
+DELIVERY_TIME_TREND_BY_STATE_SQL = SILVER_CTES + """
+SELECT state, strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders,
+       CAST(sign(sum(delivery_days)) * ((abs(sum(delivery_days)) * 20 + count(*)) // (2 * count(*))) AS DOUBLE) / 10
+           AS avg_delivery_days
+FROM delivery GROUP BY 1, 2"""
+
+COUPON_COST_BY_MONTH_SQL = SILVER_CTES + """
+, m AS (SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders,
+               count(*) FILTER (WHERE coupon_amount > 0) AS coupon_orders,
+               CAST(sum(coupon_amount) AS BIGINT) AS coupons,
+               CAST(round(sum(order_revenue), 2) AS DECIMAL(38,2)) AS revenue
+        FROM orders_rev GROUP BY 1)
+SELECT *, CASE WHEN revenue IS NOT NULL AND revenue <> 0
+               THEN CAST(coupons AS DOUBLE) / CAST(revenue AS DOUBLE) * 100 END AS coupon_share_pct
+FROM m"""
+
+CUSTOMER_ADDRESS_CHANGES_SQL = """
+SELECT customerId AS customer_id, count(*) AS orders, count(DISTINCT addressId) AS distinct_addresses
+FROM order_headers
+WHERE customerId IN (SELECT id FROM customers) AND addressId IN (SELECT id FROM addresses)
+GROUP BY 1 HAVING count(DISTINCT addressId) > 1"""
