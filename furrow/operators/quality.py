@@ -78,9 +78,12 @@ def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
 
     Each side contributes one marker column and no data columns, so scans read
     only row counts; the union is reduced with one grouped aggregation instead
-    of a cross join of per-table totals.
+    of a cross join of per-table totals. A zero marker per name keeps tables
+    whose two sides are both empty.
     """
-    parts = []
+    any_side = next(iter(pairs.values()))[0]
+    zero = any_side.sparkSession.createDataFrame([(name, 0) for name in pairs], "table_name string, _side int")
+    parts = [zero]
     for name, (source, target) in pairs.items():
         parts.append(source.select(F.lit(name).alias("table_name"), F.lit(1).alias("_side")))
         parts.append(target.select(F.lit(name).alias("table_name"), F.lit(2).alias("_side")))

@@ -135,11 +135,12 @@ def test_reconcile_verdicts(spark):
     def n(k):
         return spark.range(k)
 
-    out = {r["table_name"]: r["status"] for r in reconcile_counts(
-        {"same": (n(3), n(3)), "loss": (n(3), n(2)), "dup": (n(2), n(3))}
+    out = {r["table_name"]: (r["difference"], r["status"]) for r in reconcile_counts(
+        {"same": (n(3), n(3)), "loss": (n(3), n(2)), "dup": (n(2), n(3)), "empty": (n(0), n(0))}
     ).collect()}
     assert out == {
-        "same": "SUCCESS (100% Match)",
-        "loss": "WARNING (Data Loss)",
-        "dup": "WARNING (Data Duplication)",
+        "same": (0, "SUCCESS (100% Match)"),
+        "loss": (1, "WARNING (Data Loss)"),
+        "dup": (-1, "WARNING (Data Duplication)"),
+        "empty": (0, "SUCCESS (100% Match)"),
     }
