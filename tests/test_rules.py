@@ -106,6 +106,7 @@ def test_mean_half_up_is_exact(spark):
 
 
 def test_zip_lookup_keeps_smallest_code(spark):
+    # Made-up postal codes and addresses for the test.
     zips = spark.createDataFrame(
         [("78702", "Austin", "Texas"), ("78701", "AUSTIN", "texas"), ("02108", "Boston", "Massachusetts"),
          ("31901", "Columbus", "Georgia"), ("43085", "Columbus", "Ohio"), ("99999", None, "Texas")],
@@ -125,6 +126,7 @@ def _addresses(spark, rows):
 
 
 def test_address_verdicts(spark):
+    # Made-up addresses for the test.
     addresses = _addresses(
         spark,
         [
@@ -150,6 +152,7 @@ def test_address_verdicts(spark):
 
 def test_order_verdicts_types_and_coupons(spark):
     t = dt.datetime
+    # Made-up orders, addresses and customers for the test.
     orders = spark.createDataFrame(
         [
             (1, 10, 100, t(2024, 1, 1), t(2024, 1, 1), t(2024, 1, 1)),      # equal times: valid
