@@ -8,6 +8,8 @@ These operators split the work by calendar day instead:
 * a per-customer window runs only over the customer's *daily totals*, whose
   number is bounded by the days in the data, not by the order volume;
 * a join adds the totals of earlier days to each order.
+
+A (customer, day) group is bounded by one customer's orders on one day.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import cut_lineage
+
 
 def running_totals(
     rows: DataFrame,
@@ -29,28 +33,32 @@ def running_totals(
 
     ``day`` must be a non-decreasing function of ``order_by`` (for example the
     calendar date of the first ordering column). NULL keys form one group.
+
+    The input is shuffled by (key, day) for the within-day window, whose output
+    is checkpointed to the shared folder and read twice: for each day's totals
+    (partially aggregated before their small shuffle) and for the final join;
+    the per-key window then runs over daily totals only, and joining its result
+    back on (key, day) is a plain equi-join because the key is carried as
+    (is NULL, value).
     """
-    daily = rows.groupBy(key, day).agg(
-        F.count(F.lit(1)).alias("_day_n"),
-        F.sum(value).alias("_day_v"),
+    keyed = rows.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(0).cast(rows.schema[key].dataType))})
+    part = ["_kn", "_kv", day]
+    within = Window.partitionBy(*part).orderBy(*order_by)
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    # Checkpointed: both branches below read it, so the orders pipeline above
+    # runs once; the daily branch then aggregates partially before its shuffle.
+    local = cut_lineage(keyed.withColumns({"_in_n": F.row_number().over(within), "_in_v": F.sum(value).over(running)}))
+    daily = local.groupBy(*part).agg(
+        F.max("_in_n").alias("_day_n"),
+        F.max_by("_in_v", "_in_n").alias("_day_v"),
     )
-    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_kn", "_kv").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     prior = daily.select(
-        F.col(key).alias("_p_key"),
-        F.col(day).alias("_p_day"),
+        *part,
         F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_prior_n"),
         F.coalesce(F.sum("_day_v").over(earlier), F.lit(0)).alias("_prior_v"),
     )
-    within = Window.partitionBy(key, day).orderBy(*order_by)
-    running = Window.partitionBy(key, day).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.withColumns(
-        {
-            "_in_n": F.row_number().over(within),
-            "_in_v": F.sum(value).over(running),
-        }
-    )
-    cond = F.col(key).eqNullSafe(F.col("_p_key")) & (F.col(day) == F.col("_p_day"))
-    joined = local.join(prior, cond, "inner")
+    joined = local.join(prior, part, "inner")
     value_type = rows.schema[value].dataType
     return joined.select(
         *rows.columns,
