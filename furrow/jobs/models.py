@@ -55,7 +55,8 @@ def inventory_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     read for the forecast.
     """
     m = OrderModel.from_raw(spark, raw_dir)
-    units = monthly_units(m).withColumn("_mi", _month_index(F.col("order_month")))
+    # Checkpointed: read for the history and for the actuals.
+    units = cut_lineage(monthly_units(m).withColumn("_mi", _month_index(F.col("order_month"))))
     months = m.silver_orders.select(_month_index(month_key("order_date")).alias("_mi")).distinct()
     horizon = months.orderBy(F.col("_mi").desc()).limit(HORIZON_MONTHS)
     h0 = horizon.agg(F.min("_mi")).scalar()

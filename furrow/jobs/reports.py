@@ -13,6 +13,7 @@ from furrow.functions import mean_half_up, month_key, round_half_up
 from furrow.operators import graph, ranking, sequences
 from furrow.operators.kpis import priced_lines
 from furrow.plans.model import OrderModel
+from furrow.session import cut_lineage
 from furrow.sources.raw import read_raw
 
 # Lower bounds, in dollars, of the order-value bands of the histogram.
@@ -249,7 +250,9 @@ def item_co_purchase_pairs(spark: SparkSession, raw_dir: str, min_orders: int =
     m = OrderModel.from_raw(spark, raw_dir)
     orders = m.silver_orders.select(F.col("id").alias("order_id"))
     items = m.silver_items.select(F.col("id").alias("item_id"))
-    basket = (
+    # Checkpointed: the basket feeds the support count and both sides of the
+    # pair join, so the lines are scanned and joined once.
+    basket = cut_lineage(
         m.typed_lines.select("order_id", "item_id")
         .join(items, "item_id", "left_semi")
         .join(orders, "order_id", "left_semi")
@@ -321,20 +324,22 @@ def postal_code_coverage_by_state(spark: SparkSession, raw_dir: str) -> DataFram
 
 def revenue_reconciliation_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Why product revenue exceeds monthly revenue: the revenue of lines whose
-    order is not a valid order counts only in product KPIs."""
+    order is not a valid order counts only in product KPIs.
+
+    Prices are decimal(10,2) and quantities whole, so every line amount, and so
+    every per-item and per-month sum, is whole cents and the KPIs' rounding
+    changes nothing. The three totals therefore come from one pass: revenue
+    per order, split by whether the order is a valid order.
+    """
     m = OrderModel.from_raw(spark, raw_dir)
-    valid_ids = m.silver_orders.select(F.col("id").alias("order_id"))
-    outside = priced_lines(m.typed_lines, m.silver_items).join(valid_ids, "order_id", "left_anti")
+    valid_ids = m.silver_orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_valid"))
+    per_order = m.order_revenue.join(valid_ids, "order_id", "left")
     money = "decimal(38,2)"
-    parts = (
-        m.product_kpis.select(F.lit("p").alias("k"), F.col("total_item_revenue").cast(money).alias("v"))
-        .unionByName(m.monthly_kpis.select(F.lit("m").alias("k"), F.col("total_monthly_revenue").cast(money).alias("v")))
-        .unionByName(outside.select(F.lit("o").alias("k"), F.col("amount").cast(money).alias("v")))
-    )
-    sums = parts.agg(
-        F.sum(F.when(F.col("k") == "p", F.col("v"))).cast(money).alias("product_revenue"),
-        F.sum(F.when(F.col("k") == "m", F.col("v"))).cast(money).alias("monthly_revenue"),
-        F.sum(F.when(F.col("k") == "o", F.col("v"))).cast(money).alias("outside_revenue"),
+    is_valid = F.col("_valid").isNotNull()
+    sums = per_order.agg(
+        F.sum("order_revenue").cast(money).alias("product_revenue"),
+        F.sum(F.when(is_valid, F.col("order_revenue"))).cast(money).alias("monthly_revenue"),
+        F.sum(F.when(~is_valid, F.col("order_revenue"))).cast(money).alias("outside_revenue"),
     )
     return sums.withColumn(
         "gap", (F.coalesce("product_revenue", F.lit(0)) - F.coalesce("monthly_revenue", F.lit(0))).cast(money)
