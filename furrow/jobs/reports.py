@@ -220,7 +220,8 @@ def rolling_28_day_revenue(spark: SparkSession, raw_dir: str, days: int = 28) ->
 
     Each day's totals are fanned out to the ``days`` days they count towards
     and summed there: an equi-aggregation over a table with one row per day,
-    instead of a window with no partition.
+    instead of a window with no partition. A target day is kept when it
+    received its own (offset 0) contribution, i.e. it has orders itself.
     """
     o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue
     daily = o.groupBy("order_date").agg(
@@ -229,12 +230,13 @@ def rolling_28_day_revenue(spark: SparkSession, raw_dir: str, days: int = 28) ->
     )
     spread = daily.select(
         "order_date", "_n", "_rev", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_offset")
-    ).select(F.date_add("order_date", F.col("_offset")).alias("order_date"), "_n", "_rev")
+    ).select(F.date_add("order_date", F.col("_offset")).alias("order_date"), "_n", "_rev", "_offset")
     window_sums = spread.groupBy("order_date").agg(
         F.sum("_n").alias("orders_28d"),
         round_half_up(F.sum("_rev"), 2).alias("revenue_28d"),
+        F.min("_offset").alias("_nearest"),
     )
-    return window_sums.join(daily.select("order_date"), "order_date", "left_semi")
+    return window_sums.filter(F.col("_nearest") == 0).drop("_nearest")
 
 
 def item_co_purchase_pairs(spark: SparkSession, raw_dir: str, min_orders: int = 5) -> DataFrame:
