@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from furrow.operators import kpis
-from furrow.session import cut_lineage
+from furrow.session import cut_lineage, run_together
 from furrow.sources.lake import Lake
 
 GOLD_OUTPUTS = [
@@ -25,8 +25,11 @@ def gold_build(lake: Lake) -> list[tuple[str, str, str]]:
     items = lake.read("silver", "items")
     addresses = lake.read("silver", "addresses")
     revenue = cut_lineage(kpis.order_revenue(lines, items))
-    lake.overwrite(kpis.customer_kpis(orders, revenue), "gold", "customer_kpis")
-    lake.overwrite(kpis.regional_kpis(orders, addresses), "gold", "regional_kpis")
-    lake.overwrite(kpis.product_kpis(lines, items), "gold", "product_kpis")
-    lake.overwrite(kpis.monthly_kpis(orders, revenue), "gold", "monthly_kpis")
+    # The four tables are independent: their jobs run side by side.
+    run_together(
+        lambda: lake.overwrite(kpis.customer_kpis(orders, revenue), "gold", "customer_kpis"),
+        lambda: lake.overwrite(kpis.regional_kpis(orders, addresses), "gold", "regional_kpis"),
+        lambda: lake.overwrite(kpis.product_kpis(lines, items), "gold", "product_kpis"),
+        lambda: lake.overwrite(kpis.monthly_kpis(orders, revenue), "gold", "monthly_kpis"),
+    )
     return GOLD_OUTPUTS

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from furrow.operators import quality
 from furrow.plans.model import OrderModel, flag_orders
+from furrow.session import run_together
 from furrow.sources.lake import Lake
 
 # (name to report, layer, table) of everything silver_build writes.
@@ -52,10 +53,14 @@ def silver_build(lake: Lake, zips: DataFrame) -> list[tuple[str, str, str]]:
     versions (as NULL) and replaces the rows. Returns what was written.
     """
     m = bronze_model(lake, zips)
-    _split_write(lake, m.addresses_flagged, "addresses", keep_flag=True)
-    lake.overwrite(m.silver_customers, "silver", "customers")
-    lake.overwrite(m.silver_items, "silver", "items")
-    lake.overwrite(m.silver_order_lines, "silver", "order_details")
+    # Addresses, customers, items and order lines are independent of each
+    # other: their jobs run side by side. Orders wait for addresses and customers.
+    run_together(
+        lambda: _split_write(lake, m.addresses_flagged, "addresses", keep_flag=True),
+        lambda: lake.overwrite(m.silver_customers, "silver", "customers"),
+        lambda: lake.overwrite(m.silver_items, "silver", "items"),
+        lambda: lake.overwrite(m.silver_order_lines, "silver", "order_details"),
+    )
     orders = flag_orders(m.orders, lake.read("silver", "addresses"), lake.read("silver", "customers"))
     _split_write(lake, orders, "orders", keep_flag=False)
     return SILVER_OUTPUTS

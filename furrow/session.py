@@ -51,3 +51,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and truncate its plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*actions) -> list:
+    """Run independent Spark actions from separate driver threads so their
+    jobs share the executors; returns their results in order and re-raises the
+    first failure after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
