@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import run_together
 from furrow.sources.lake import KeyViolation, Lake
 
 LAYER = "bronze"
@@ -23,27 +24,37 @@ BRONZE_TABLES: tuple[tuple[str, str, tuple[str, ...] | None, str], ...] = (
 
 
 def bronze_ingest(lake: Lake, raw: Mapping[str, DataFrame], only: Iterable[str] | None = None) -> None:
-    """Load raw exports into bronze, table by table.
+    """Load raw exports into bronze, each table independently.
 
     Keyed tables are created on the first run and upserted on their key
     afterwards; order lines are replaced whole. Each table write is atomic, so
     a run stopped anywhere can simply be started again. A keyed batch with a
     NULL or repeated key is refused and its table left as it was; the other
-    tables still load and the refusal is raised at the end.
+    tables still load and the refusal is raised at the end. The tables'
+    Spark jobs are submitted side by side.
     """
     wanted = set(only) if only is not None else None
-    refused = []
-    for raw_name, table, keys, _ in BRONZE_TABLES:
-        if wanted is not None and raw_name not in wanted:
-            continue
-        df = raw[raw_name]
-        if keys is None:
-            lake.overwrite(df, LAYER, table, evolve=False)
-            continue
-        try:
-            lake.upsert_or_create(df, LAYER, table, keys)
-        except KeyViolation as e:
-            refused.append(f"{table}: {e}")
+
+    def load(raw_name: str, table: str, keys: tuple[str, ...] | None):
+        def step() -> str | None:
+            df = raw[raw_name]
+            if keys is None:
+                lake.overwrite(df, LAYER, table, evolve=False)
+                return None
+            try:
+                lake.upsert_or_create(df, LAYER, table, keys)
+            except KeyViolation as e:
+                return f"{table}: {e}"
+            return None
+
+        return step
+
+    steps = [
+        load(raw_name, table, keys)
+        for raw_name, table, keys, _ in BRONZE_TABLES
+        if wanted is None or raw_name in wanted
+    ]
+    refused = [r for r in run_together(*steps) if r]
     if refused:
         raise KeyViolation("; ".join(refused))
 

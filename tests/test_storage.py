@@ -144,3 +144,18 @@ def test_reconcile_verdicts(spark):
         "dup": (-1, "WARNING (Data Duplication)"),
         "empty": (0, "SUCCESS (100% Match)"),
     }
+
+
+def test_ingest_refuses_one_table_and_loads_the_rest(spark, scratch):
+    raw_dir = data_dir("sf0.001")
+    lake = Lake(spark, scratch)
+    raw = {name: read_raw(spark, raw_dir, name) for name, _, _, _ in bronze.BRONZE_TABLES}
+    bronze.bronze_ingest(lake, raw, only=["customers"])
+    before = _rows(lake.read("bronze", "customers"))
+    bad = dict(raw)
+    bad["customers"] = raw["customers"].unionByName(raw["customers"].limit(1))
+    with pytest.raises(KeyViolation, match="customers"):
+        bronze.bronze_ingest(lake, bad)
+    assert _rows(lake.read("bronze", "customers")) == before
+    assert lake.row_count("bronze", "orders") == raw["order_headers"].count()
+    assert lake.row_count("bronze", "order_details") == raw["order_details"].count()
