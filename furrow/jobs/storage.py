@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from furrow.operators import cleanse
 from furrow.plans import audit, bronze, gold, incremental, refresh, silver
-from furrow.session import scratch_path
+from furrow.plans.model import OrderModel
+from furrow.session import run_together, scratch_path
 from furrow.sources.lake import Lake
 from furrow.sources.raw import read_raw
 
@@ -152,3 +153,90 @@ def schema_evolving_overwrite(spark: SparkSession, raw_dir: str, lake_root: str
     band = F.when(F.col("price") >= 100, F.lit("bulk")).when(F.col("price").isNotNull(), F.lit("retail"))
     lake.overwrite(items.drop("description").withColumn("price_band", band), "silver", "items")
     return lake.read("silver", "items")
+
+
+# -- single layer tables, written and read back ------------------------------
+
+
+def silver_addresses(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Cleanse, enrich and judge addresses; write accepted ones to silver and
+    rejected ones to the dead-letter table; the stored silver rows."""
+    lake = open_lake(spark, lake_root)
+    silver.write_addresses(lake, OrderModel.from_raw(spark, raw_dir))
+    return lake.read("silver", "addresses")
+
+
+def dlq_addresses(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """As :func:`silver_addresses`; the stored dead-letter rows."""
+    lake = open_lake(spark, lake_root)
+    silver.write_addresses(lake, OrderModel.from_raw(spark, raw_dir))
+    return lake.read("dlq", "addresses")
+
+
+def silver_customers(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Conformed customers, written to silver and read back."""
+    lake = open_lake(spark, lake_root)
+    lake.overwrite(OrderModel.from_raw(spark, raw_dir).silver_customers, "silver", "customers")
+    return lake.read("silver", "customers")
+
+
+def silver_items(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Conformed catalogue items, written to silver and read back."""
+    lake = open_lake(spark, lake_root)
+    lake.overwrite(OrderModel.from_raw(spark, raw_dir).silver_items, "silver", "items")
+    return lake.read("silver", "items")
+
+
+def silver_order_lines(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Consolidated order lines, written to silver and read back."""
+    lake = open_lake(spark, lake_root)
+    lake.overwrite(OrderModel.from_raw(spark, raw_dir).silver_order_lines, "silver", "order_details")
+    return lake.read("silver", "order_details")
+
+
+def _write_orders(spark: SparkSession, raw_dir: str, lake_root: str | None) -> Lake:
+    lake = open_lake(spark, lake_root)
+    m = OrderModel.from_raw(spark, raw_dir)
+    run_together(
+        lambda: silver.write_addresses(lake, m),
+        lambda: lake.overwrite(m.silver_customers, "silver", "customers"),
+    )
+    silver.write_orders(lake, m)
+    return lake
+
+
+def silver_orders(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write silver addresses and customers, then judge, enrich and route
+    orders using those stored tables; the stored silver orders."""
+    return _write_orders(spark, raw_dir, lake_root).read("silver", "orders")
+
+
+def dlq_orders(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """As :func:`silver_orders`; the stored dead-letter orders."""
+    return _write_orders(spark, raw_dir, lake_root).read("dlq", "orders")
+
+
+def _write_gold(spark: SparkSession, raw_dir: str, lake_root: str | None, table: str) -> DataFrame:
+    lake = open_lake(spark, lake_root)
+    lake.overwrite(getattr(OrderModel.from_raw(spark, raw_dir), table), "gold", table)
+    return lake.read("gold", table)
+
+
+def customer_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Customer KPIs written to gold and read back."""
+    return _write_gold(spark, raw_dir, lake_root, "customer_kpis")
+
+
+def regional_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Regional KPIs written to gold and read back."""
+    return _write_gold(spark, raw_dir, lake_root, "regional_kpis")
+
+
+def product_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Product KPIs written to gold and read back."""
+    return _write_gold(spark, raw_dir, lake_root, "product_kpis")
+
+
+def monthly_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Monthly KPIs written to gold and read back."""
+    return _write_gold(spark, raw_dir, lake_root, "monthly_kpis")

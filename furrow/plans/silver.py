@@ -45,6 +45,20 @@ def _split_write(lake: Lake, flagged: DataFrame, table: str, keep_flag: bool) ->
         flagged.unpersist()
 
 
+def write_addresses(lake: Lake, m: OrderModel) -> None:
+    """Accepted addresses to silver, rejected ones (with ``is_invalid``) to the
+    dead-letter table, from one judged frame."""
+    _split_write(lake, m.addresses_flagged, "addresses", keep_flag=True)
+
+
+def write_orders(lake: Lake, m: OrderModel) -> None:
+    """Valid orders to silver and rejected ones to the dead-letter table,
+    enriched from the silver addresses and customers already stored in
+    ``lake`` (written earlier in the same run)."""
+    orders = flag_orders(m.orders, lake.read("silver", "addresses"), lake.read("silver", "customers"))
+    _split_write(lake, orders, "orders", keep_flag=False)
+
+
 def silver_build(lake: Lake, zips: DataFrame) -> list[tuple[str, str, str]]:
     """Write the five silver and two dead-letter tables from bronze.
 
@@ -56,11 +70,10 @@ def silver_build(lake: Lake, zips: DataFrame) -> list[tuple[str, str, str]]:
     # Addresses, customers, items and order lines are independent of each
     # other: their jobs run side by side. Orders wait for addresses and customers.
     run_together(
-        lambda: _split_write(lake, m.addresses_flagged, "addresses", keep_flag=True),
+        lambda: write_addresses(lake, m),
         lambda: lake.overwrite(m.silver_customers, "silver", "customers"),
         lambda: lake.overwrite(m.silver_items, "silver", "items"),
         lambda: lake.overwrite(m.silver_order_lines, "silver", "order_details"),
     )
-    orders = flag_orders(m.orders, lake.read("silver", "addresses"), lake.read("silver", "customers"))
-    _split_write(lake, orders, "orders", keep_flag=False)
+    write_orders(lake, m)
     return SILVER_OUTPUTS

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.jobs import storage, storage_sql
+from furrow.jobs import layers_sql, storage, storage_sql
 from furrow.plans import audit, bronze
 from furrow.sources.lake import KeyViolation, Lake, SchemaConflict
 from furrow.sources.raw import read_raw
@@ -32,6 +32,25 @@ CASES = {
 }
 
 
+CASES.update(
+    {
+        name: getattr(layers_sql, name.upper() + "_SQL")
+        for name in [
+            "silver_addresses",
+            "dlq_addresses",
+            "silver_customers",
+            "silver_items",
+            "silver_orders",
+            "dlq_orders",
+            "customer_kpis",
+            "regional_kpis",
+            "product_kpis",
+            "monthly_kpis",
+        ]
+    }
+)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, scratch, name):
     raw = data_dir("odd")
@@ -159,3 +178,12 @@ def test_ingest_refuses_one_table_and_loads_the_rest(spark, scratch):
     assert _rows(lake.read("bronze", "customers")) == before
     assert lake.row_count("bronze", "orders") == raw["order_headers"].count()
     assert lake.row_count("bronze", "order_details") == raw["order_details"].count()
+
+
+def test_stored_order_lines_keep_quantity_and_unique_ids(spark, scratch):
+    raw = data_dir("odd")
+    lines = storage.silver_order_lines(spark, raw, lake_root=os.path.join(scratch, "lake"))
+    stats = lines.agg(F.count("*"), F.count_distinct("id"), F.sum("quantity")).first()
+    source = read_raw(spark, raw, "order_details")
+    assert stats[0] == stats[1] == source.select("OrderId", "ItemId").distinct().count()
+    assert stats[2] == source.agg(F.sum("Quantity")).first()[0]
