@@ -144,6 +144,17 @@ def incremental_monthly_kpis(spark: SparkSession, raw_dir: str, lake_root: str |
     return lake.read("gold", "monthly_kpis")
 
 
+def incremental_customer_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Gold customer KPIs after the next orders extract, recomputing only the
+    customers it touches (the monthly KPIs are refreshed alongside)."""
+    lake = open_lake(spark, lake_root)
+    bronze.bronze_ingest(lake, _raw(spark, raw_dir))
+    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    gold.gold_build(lake)
+    incremental.apply_orders_extract(lake, read_raw(spark, raw_dir, "order_updates"))
+    return lake.read("gold", "customer_kpis")
+
+
 def schema_evolving_overwrite(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver items overwritten by a version without ``description`` and with
     a new ``price_band``; the dropped column stays, as NULL."""

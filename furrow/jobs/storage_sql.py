@@ -66,3 +66,5 @@ SELECT id, TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) AS price, Descripti
        CASE WHEN TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) >= 100 THEN 'bulk'
             WHEN TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) IS NOT NULL THEN 'retail' END AS price_band
 FROM products"""
+
+INCREMENTAL_CUSTOMER_KPIS_SQL = silver_ctes(MERGED_ORDERS) + "SELECT * FROM customer_kpis_tiered"

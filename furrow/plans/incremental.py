@@ -1,49 +1,100 @@
-"""Refresh gold monthly KPIs after an orders extract, touching only the months
-the extract changes."""
+"""Refresh gold KPIs after an orders extract, recomputing only what it touches.
+
+An extract changes a few months and customers out of many. The months and
+customers touched (through the new rows and the rows they replace) are found
+before the upsert, the extract is upserted into bronze orders once, and only
+the touched months of the monthly KPIs and the touched customers of the
+customer KPIs are recomputed; every other stored row is kept as it was.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import month_key
 from furrow.operators import kpis, quality
 from furrow.plans.bronze import upsert_orders
 from furrow.plans.model import flag_orders
-from furrow.session import cut_lineage
+from furrow.session import cut_lineage, run_together
 from furrow.sources.lake import Lake
 
 
+def _replaced(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``before`` whose id the batch replaces."""
+    return before.join(batch.select("id"), "id", "left_semi")
+
+
 def touched_months(before: DataFrame, batch: DataFrame) -> DataFrame:
     """Months ('yyyy-MM' of creation) of the batch rows and of the rows they
     replace; a corrected creation time touches both its old and new month."""
-    ids = batch.select("id")
-    old = before.join(ids, "id", "left_semi").select(month_key("createdOn").alias("order_month"))
+    old = _replaced(before, batch).select(month_key("createdOn").alias("order_month"))
     new = batch.select(month_key("createdOn").alias("order_month"))
     return old.unionByName(new).filter(F.col("order_month").isNotNull()).distinct()
 
 
-def refresh_monthly_kpis(lake: Lake, batch: DataFrame) -> None:
-    """Upsert ``batch`` into bronze orders and rewrite gold monthly KPIs,
-    recomputing only the months it touches.
+def touched_customers(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Customer ids of the batch rows and of the rows they replace; NULL is a
+    customer of its own, as in the customer KPIs."""
+    old = _replaced(before, batch).select(F.col("customerId").alias("customer_id"))
+    new = batch.select(F.col("customerId").alias("customer_id"))
+    return old.unionByName(new).distinct()
 
-    Untouched months keep their stored rows; a touched month left with no
-    valid order disappears. Enrichment uses the stored silver addresses,
-    customers, items and order lines.
-    """
-    before = lake.read("bronze", "orders")
-    # Checkpointed: the month set is used twice and must reflect bronze as it
-    # was before the upsert.
-    months = cut_lineage(touched_months(before, batch))
-    upsert_orders(lake, batch)
-    after = lake.read("bronze", "orders")
-    changed = after.join(months, month_key("createdOn") == F.col("order_month"), "left_semi")
+
+def _null_safe_in(df: DataFrame, col: str, keys: DataFrame, how: str) -> DataFrame:
+    k = keys.select(F.col(keys.columns[0]).alias("_touched"))
+    cond: Column = F.col(col).eqNullSafe(F.col("_touched"))
+    return df.join(k, cond, how)
+
+
+def _valid_orders_with_revenue(lake: Lake, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid, _ = quality.quarantine(
-        flag_orders(changed, lake.read("silver", "addresses"), lake.read("silver", "customers"))
+        flag_orders(orders, lake.read("silver", "addresses"), lake.read("silver", "customers"))
     )
     ids = valid.select(F.col("id").alias("order_id"))
     lines = lake.read("silver", "order_details").join(ids, "order_id", "left_semi")
-    revenue = kpis.order_revenue(lines, lake.read("silver", "items"))
+    return valid, kpis.order_revenue(lines, lake.read("silver", "items"))
+
+
+def refresh_monthly(lake: Lake, months: DataFrame) -> None:
+    """Recompute the given months of gold monthly KPIs from bronze orders;
+    a month left with no valid order disappears."""
+    orders = lake.read("bronze", "orders").join(months, month_key("createdOn") == F.col("order_month"), "left_semi")
+    valid, revenue = _valid_orders_with_revenue(lake, orders)
     fresh = kpis.monthly_kpis(valid, revenue)
     kept = lake.read("gold", "monthly_kpis").join(months, "order_month", "left_anti")
     lake.overwrite(kept.unionByName(fresh), "gold", "monthly_kpis")
+
+
+def refresh_customers(lake: Lake, customers: DataFrame) -> None:
+    """Recompute the given customers of gold customer KPIs from bronze orders;
+    a customer left with no valid order disappears."""
+    orders = _null_safe_in(lake.read("bronze", "orders"), "customerId", customers, "left_semi")
+    valid, revenue = _valid_orders_with_revenue(lake, orders)
+    fresh = kpis.customer_kpis(valid, revenue)
+    kept = _null_safe_in(lake.read("gold", "customer_kpis"), "customer_id", customers, "left_anti")
+    lake.overwrite(kept.unionByName(fresh), "gold", "customer_kpis")
+
+
+def apply_orders_extract(lake: Lake, batch: DataFrame) -> None:
+    """Upsert an orders extract into bronze and refresh the monthly and
+    customer KPIs it touches.
+
+    The touched sets are checkpointed before the upsert (they describe bronze
+    as it was); both refreshes then run side by side. Enrichment uses the
+    stored silver addresses, customers, items and order lines.
+    """
+    before = lake.read("bronze", "orders")
+    months = cut_lineage(touched_months(before, batch))
+    customers = cut_lineage(touched_customers(before, batch))
+    upsert_orders(lake, batch)
+    run_together(lambda: refresh_monthly(lake, months), lambda: refresh_customers(lake, customers))
+
+
+def refresh_monthly_kpis(lake: Lake, batch: DataFrame) -> None:
+    """Upsert ``batch`` into bronze orders and rewrite gold monthly KPIs,
+    recomputing only the months it touches."""
+    before = lake.read("bronze", "orders")
+    months = cut_lineage(touched_months(before, batch))
+    upsert_orders(lake, batch)
+    refresh_monthly(lake, months)

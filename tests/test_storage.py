@@ -27,6 +27,7 @@ CASES = {
         "gold_build",
         "nightly_refresh",
         "incremental_monthly_kpis",
+        "incremental_customer_kpis",
         "schema_evolving_overwrite",
     ]
 }
@@ -187,3 +188,22 @@ def test_stored_order_lines_keep_quantity_and_unique_ids(spark, scratch):
     source = read_raw(spark, raw, "order_details")
     assert stats[0] == stats[1] == source.select("OrderId", "ItemId").distinct().count()
     assert stats[2] == source.agg(F.sum("Quantity")).first()[0]
+
+
+def test_incremental_refresh_keeps_untouched_rows(spark, scratch):
+    from furrow.plans import gold, incremental, silver
+
+    raw_dir = data_dir("sf0.001")
+    lake = Lake(spark, scratch)
+    raw = {name: read_raw(spark, raw_dir, name) for name, _, _, _ in bronze.BRONZE_TABLES}
+    bronze.bronze_ingest(lake, raw)
+    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    gold.gold_build(lake)
+    before = {r["customer_id"]: tuple(r) for r in lake.read("gold", "customer_kpis").collect()}
+    batch = read_raw(spark, raw_dir, "order_updates")
+    touched = {r[0] for r in incremental.touched_customers(lake.read("bronze", "orders"), batch).collect()}
+    incremental.apply_orders_extract(lake, batch)
+    after = {r["customer_id"]: tuple(r) for r in lake.read("gold", "customer_kpis").collect()}
+    untouched = [c for c in before if c not in touched]
+    assert untouched
+    assert all(after[c] == before[c] for c in untouched)
