@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions import mean_half_up, month_key, round_half_up
-from furrow.operators import graph, ranking, sequences
+from furrow.operators import cleanse, graph, quality, ranking, sequences
 from furrow.operators.kpis import priced_lines
 from furrow.plans.model import OrderModel
 from furrow.session import cut_lineage
@@ -434,3 +434,50 @@ def customer_address_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count_distinct("addressId").alias("distinct_addresses"),
     )
     return agg.filter(F.col("distinct_addresses") > 1)
+
+
+# The crop is the word right before "seeds" in an item name, e.g. 'Ruby
+# Spinach Seeds - Seed Packet' -> 'spinach'.
+CROP_PATTERN = r"(?i)([a-z]+) seeds"
+
+
+def crop_of(name: Column) -> Column:
+    """Lower-case crop named in an item name; NULL when none is named."""
+    crop = F.lower(F.regexp_extract(name, CROP_PATTERN, 1))
+    return F.when(crop != "", crop)
+
+
+def crop_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units per crop and calendar month of valid orders, with the month's
+    share of the crop's units, to plan seed stock by season.
+
+    The catalogue has no crop column, so the crop is read from the item name
+    with a built-in regular expression; items naming none form one NULL crop.
+    """
+    m = OrderModel.from_raw(spark, raw_dir)
+    items = m.silver_items.select(F.col("id").alias("item_id"), crop_of(F.col("item_name")).alias("crop"))
+    orders = m.silver_orders.select(F.col("id").alias("order_id"), F.month("order_date").alias("month"))
+    units = (
+        m.typed_lines.join(items, "item_id", "inner")
+        .join(orders, "order_id", "inner")
+        .groupBy("crop", "month")
+        .agg(F.sum("quantity").alias("units"))
+        .filter(F.col("units").isNotNull())
+    )
+    total = F.sum("units").over(Window.partitionBy("crop"))
+    share = F.when(total != 0, F.col("units").cast("double") / total.cast("double"))
+    return units.select("crop", "month", "units", share.alias("share"))
+
+
+def order_fulfilment_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders created, dispatched, delivered and valid per month of creation,
+    over every order (NULL creation time is one NULL month), to watch the
+    shipping backlog."""
+    o = cleanse.conform_orders(read_raw(spark, raw_dir, "order_headers"))
+    agg = o.groupBy(month_key("created_on").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("dispatch_time").alias("dispatched"),
+        F.count("delivery_time").alias("delivered"),
+        F.count_if(~quality.order_is_invalid()).alias("valid_orders"),
+    )
+    return agg.withColumn("delivered_share", F.col("delivered").cast("double") / F.col("orders"))

@@ -195,3 +195,20 @@ SELECT customerId AS customer_id, count(*) AS orders, count(DISTINCT addressId)
 FROM order_headers
 WHERE customerId IN (SELECT id FROM customers) AND addressId IN (SELECT id FROM addresses)
 GROUP BY 1 HAVING count(DISTINCT addressId) > 1"""
+
+CROP_SEASONALITY_SQL = SILVER_CTES + """
+, items AS (SELECT id, nullif(lower(regexp_extract(item_name, '(?i)([a-z]+) seeds', 1)), '') AS crop FROM silver_items),
+u AS (SELECT i.crop, CAST(month(o.order_date) AS INTEGER) AS month, CAST(sum(l.quantity) AS BIGINT) AS units
+      FROM order_lines l JOIN items i ON l.item_id = i.id JOIN silver_orders o ON l.order_id = o.id
+      GROUP BY 1, 2)
+SELECT crop, month, units,
+       CASE WHEN sum(units) OVER (PARTITION BY crop) <> 0
+            THEN CAST(units AS DOUBLE) / CAST(sum(units) OVER (PARTITION BY crop) AS DOUBLE) END AS share
+FROM u WHERE units IS NOT NULL"""
+
+ORDER_FULFILMENT_FUNNEL_SQL = """
+SELECT strftime(createdOn, '%Y-%m') AS order_month, count(*) AS orders, count(deliveryDate) AS dispatched,
+       count(deliveredOn) AS delivered,
+       count(*) FILTER (WHERE coalesce(createdOn <= deliveryDate AND deliveryDate <= deliveredOn, false)) AS valid_orders,
+       CAST(count(deliveredOn) AS DOUBLE) / count(*) AS delivered_share
+FROM order_headers GROUP BY 1"""
