@@ -21,7 +21,8 @@ def available_jobs() -> dict[str, object]:
         for fn_name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not fn_name.startswith("_") and params[:2] == ["spark", "raw_dir"]:
-                jobs[fn_name] = fn
+                # A stored variant shares its name with the lazy job: qualify it.
+                jobs[fn_name if fn_name not in jobs else f"{name}.{fn_name}"] = fn
     return jobs
 
 
