@@ -205,11 +205,13 @@ def customer_running_value(spark: SparkSession, raw_dir: str) -> DataFrame:
         "id",
         "customer_id",
         "created_on",
-        "order_date",
+        F.date_trunc("hour", "created_on").alias("_hour"),
         F.coalesce("order_revenue", F.lit(0).cast("decimal(38,2)")).alias("revenue"),
     )
+    # Split by hour of creation: the largest window group is one customer's
+    # orders within one hour.
     run = sequences.running_totals(
-        o, "customer_id", "order_date", ["created_on", "id"], "revenue", "order_seq", "running_value"
+        o, "customer_id", "_hour", ["created_on", "id"], "revenue", "order_seq", "running_value"
     )
     return run.select("id", "customer_id", "created_on", "order_seq", "running_value")
 

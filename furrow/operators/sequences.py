@@ -2,14 +2,12 @@
 
 A window partitioned by customer sends all of a customer's orders to one task;
 a wholesale account with a third of all orders would then bound the whole job.
-These operators split the work by calendar day instead:
+These operators split the work by time bucket (hour or day) instead:
 
-* inside one (customer, day) a window orders that day's orders;
-* a per-customer window runs only over the customer's *daily totals*, whose
-  number is bounded by the days in the data, not by the order volume;
-* a join adds the totals of earlier days to each order.
-
-A (customer, day) group is bounded by one customer's orders on one day.
+* inside one (customer, bucket) a window orders that bucket's orders;
+* a per-customer window runs only over the customer's *bucket totals*, whose
+  number is bounded by the hours or days in the data, not by the order volume;
+* a join adds the totals of earlier buckets to each order.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from furrow.session import cut_lineage
 def running_totals(
     rows: DataFrame,
     key: str,
-    day: str,
+    bucket: str,
     order_by: list[str],
     value: str,
     seq_col: str = "seq",
@@ -31,32 +29,33 @@ def running_totals(
 ) -> DataFrame:
     """Position and running sum of ``value`` within ``key``, in ``order_by`` order.
 
-    ``day`` must be a non-decreasing function of ``order_by`` (for example the
-    calendar date of the first ordering column). NULL keys form one group.
+    ``bucket`` must be a non-decreasing function of ``order_by`` (for example
+    the calendar date or hour of the first ordering column); the finer it is,
+    the smaller the largest window group. NULL keys form one group.
 
-    The input is shuffled by (key, day) for the within-day window, whose output
-    is checkpointed to the shared folder and read twice: for each day's totals
-    (partially aggregated before their small shuffle) and for the final join;
-    the per-key window then runs over daily totals only, and joining its result
-    back on (key, day) is a plain equi-join because the key is carried as
-    (is NULL, value).
+    The input is shuffled by (key, bucket) for the within-bucket window, whose
+    output is checkpointed to the shared folder and read twice: for each
+    bucket's totals (partially aggregated before their small shuffle) and for
+    the final join; the per-key window then runs over bucket totals only, and
+    joining its result back on (key, bucket) is a plain equi-join because the
+    key is carried as (is NULL, value).
     """
     keyed = rows.withColumns({"_kn": F.col(key).isNull(), "_kv": F.coalesce(F.col(key), F.lit(0).cast(rows.schema[key].dataType))})
-    part = ["_kn", "_kv", day]
+    part = ["_kn", "_kv", bucket]
     within = Window.partitionBy(*part).orderBy(*order_by)
     running = within.rowsBetween(Window.unboundedPreceding, 0)
     # Checkpointed: both branches below read it, so the orders pipeline above
     # runs once; the daily branch then aggregates partially before its shuffle.
     local = cut_lineage(keyed.withColumns({"_in_n": F.row_number().over(within), "_in_v": F.sum(value).over(running)}))
     daily = local.groupBy(*part).agg(
-        F.max("_in_n").alias("_day_n"),
-        F.max_by("_in_v", "_in_n").alias("_day_v"),
+        F.max("_in_n").alias("_bucket_n"),
+        F.max_by("_in_v", "_in_n").alias("_bucket_v"),
     )
-    earlier = Window.partitionBy("_kn", "_kv").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_kn", "_kv").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     prior = daily.select(
         *part,
-        F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).alias("_prior_n"),
-        F.coalesce(F.sum("_day_v").over(earlier), F.lit(0)).alias("_prior_v"),
+        F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_prior_n"),
+        F.coalesce(F.sum("_bucket_v").over(earlier), F.lit(0)).alias("_prior_v"),
     )
     joined = local.join(prior, part, "inner")
     value_type = rows.schema[value].dataType
