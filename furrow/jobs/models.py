@@ -95,8 +95,8 @@ def inventory_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_features(orders: DataFrame, cutoff: Column) -> DataFrame:
-    """Per customer with a valid order on or before ``cutoff``: recency,
-    frequency, value and tenure features from orders up to the cutoff only."""
+    """Per customer with a valid order on or before ``cutoff``: order rates,
+    recency and recent order counts, from orders up to the cutoff only."""
     past = orders.filter(F.col("order_date") <= cutoff)
     days = F.datediff(cutoff, F.col("order_date"))
     agg = past.groupBy("customer_id").agg(
@@ -106,41 +106,24 @@ def customer_features(orders: DataFrame, cutoff: Column) -> DataFrame:
         F.count_if(days < 90).alias("n_90"),
         F.count_if(days < 180).alias("n_180"),
         F.count_if(days < 365).alias("n_365"),
-        F.count_if(days < 730).alias("n_730"),
-        F.sum(F.coalesce("order_revenue", F.lit(0))).cast("double").alias("value"),
-        F.sum("coupon_amount").cast("double").alias("coupons"),
     )
     return agg.select(
         "customer_id",
         F.log1p("n_orders").alias("f_orders"),
         F.log1p("recency").alias("f_recency"),
-        F.log1p("tenure").alias("f_tenure"),
         F.log1p("n_90").alias("f_90"),
         F.log1p("n_180").alias("f_180"),
         F.log1p("n_365").alias("f_365"),
-        F.log1p(F.greatest("value", F.lit(0.0))).alias("f_value"),
-        F.log1p("coupons").alias("f_coupons"),
-        F.log1p("n_730").alias("f_730"),
         F.log((F.col("n_orders") + 1) / (F.col("tenure") + 30)).alias("f_rate"),
         F.log((F.col("n_365") + 1) / (F.least(F.col("tenure"), F.lit(365)) + 30)).alias("f_rate_365"),
-        F.log1p(F.col("tenure") / F.greatest(F.col("n_orders") - 1, F.lit(1))).alias("f_gap"),
     )
 
 
-FEATURES = [
-    "f_orders",
-    "f_recency",
-    "f_tenure",
-    "f_90",
-    "f_180",
-    "f_365",
-    "f_730",
-    "f_value",
-    "f_coupons",
-    "f_rate",
-    "f_rate_365",
-    "f_gap",
-]
+# Model inputs: order rates over the customer's life and the last year,
+# recency and recent order counts. Lifetime value, coupons and tenure alone
+# were dropped: they shift between the training and scoring cutoffs and
+# lowered the ranking quality on held-out windows.
+FEATURES = ["f_rate", "f_rate_365", "f_recency", "f_90", "f_180", "f_365", "f_orders"]
 # Earlier windows stacked into the training set (1 = the window ending at C).
 TRAINING_WINDOWS = 4
 
@@ -162,10 +145,10 @@ def churn_prediction(spark: SparkSession, raw_dir: str, window_days: int = 180)
     it sees nothing dated after C. ``churned_actual`` is the observed outcome
     after C.
     """
-    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue.filter(F.col("customer_id").isNotNull())
+    o = OrderModel.from_raw(spark, raw_dir).silver_orders.filter(F.col("customer_id").isNotNull())
     # Every feature window and label reads this compact frame: materialise it
     # once in the shared checkpoint folder instead of re-deriving silver orders.
-    o = cut_lineage(o.select("customer_id", "order_date", "order_revenue", "coupon_amount"))
+    o = cut_lineage(o.select("customer_id", "order_date"))
     last = o.agg(F.max("order_date")).scalar()
     score_at = F.date_sub(last, window_days)
     train_at = F.date_sub(score_at, window_days)
