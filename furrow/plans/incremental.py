@@ -1,10 +1,13 @@
-"""Refresh gold KPIs after an orders extract, recomputing only what it touches.
+"""Refresh silver orders and gold KPIs after an orders extract, recomputing
+only what it touches.
 
 An extract changes a few months and customers out of many. The months and
 customers touched (through the new rows and the rows they replace) are found
-before the upsert, the extract is upserted into bronze orders once, and only
-the touched months of the monthly KPIs and the touched customers of the
-customer KPIs are recomputed; every other stored row is kept as it was.
+before the upsert; the extract is upserted into bronze orders once; only the
+extract's orders are judged and enriched again, replacing their rows in silver
+and dead-letter orders; and only the touched months of the monthly KPIs and
+the touched customers of the customer KPIs are recomputed from silver. Every
+other stored row is kept as it was.
 """
 
 from __future__ import annotations
@@ -47,54 +50,66 @@ def _null_safe_in(df: DataFrame, col: str, keys: DataFrame, how: str) -> DataFra
     return df.join(k, cond, how)
 
 
-def _valid_orders_with_revenue(lake: Lake, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valid, _ = quality.quarantine(
-        flag_orders(orders, lake.read("silver", "addresses"), lake.read("silver", "customers"))
-    )
-    ids = valid.select(F.col("id").alias("order_id"))
+def refresh_silver_orders(lake: Lake, batch: DataFrame) -> None:
+    """Judge and enrich the extract's orders and replace their rows in silver
+    and dead-letter orders (an order may move from one to the other)."""
+    flagged = flag_orders(batch, lake.read("silver", "addresses"), lake.read("silver", "customers"))
+    valid, rejected = quality.quarantine(flagged)
+    ids = batch.select("id")
+
+    def replace(layer: str, rows: DataFrame) -> None:
+        kept = lake.read(layer, "orders").join(ids, "id", "left_anti")
+        lake.overwrite(kept.unionByName(rows), layer, "orders")
+
+    run_together(lambda: replace("silver", valid), lambda: replace("dlq", rejected))
+
+
+def _revenue_of(lake: Lake, orders: DataFrame) -> DataFrame:
+    ids = orders.select(F.col("id").alias("order_id"))
     lines = lake.read("silver", "order_details").join(ids, "order_id", "left_semi")
-    return valid, kpis.order_revenue(lines, lake.read("silver", "items"))
+    return kpis.order_revenue(lines, lake.read("silver", "items"))
 
 
 def refresh_monthly(lake: Lake, months: DataFrame) -> None:
-    """Recompute the given months of gold monthly KPIs from bronze orders;
-    a month left with no valid order disappears."""
-    orders = lake.read("bronze", "orders").join(months, month_key("createdOn") == F.col("order_month"), "left_semi")
-    valid, revenue = _valid_orders_with_revenue(lake, orders)
-    fresh = kpis.monthly_kpis(valid, revenue)
+    """Recompute the given months of gold monthly KPIs from silver orders; a
+    month left with no valid order disappears."""
+    orders = lake.read("silver", "orders").join(months, month_key("order_date") == F.col("order_month"), "left_semi")
+    fresh = kpis.monthly_kpis(orders, _revenue_of(lake, orders))
     kept = lake.read("gold", "monthly_kpis").join(months, "order_month", "left_anti")
     lake.overwrite(kept.unionByName(fresh), "gold", "monthly_kpis")
 
 
 def refresh_customers(lake: Lake, customers: DataFrame) -> None:
-    """Recompute the given customers of gold customer KPIs from bronze orders;
+    """Recompute the given customers of gold customer KPIs from silver orders;
     a customer left with no valid order disappears."""
-    orders = _null_safe_in(lake.read("bronze", "orders"), "customerId", customers, "left_semi")
-    valid, revenue = _valid_orders_with_revenue(lake, orders)
-    fresh = kpis.customer_kpis(valid, revenue)
+    orders = _null_safe_in(lake.read("silver", "orders"), "customer_id", customers, "left_semi")
+    fresh = kpis.customer_kpis(orders, _revenue_of(lake, orders))
     kept = _null_safe_in(lake.read("gold", "customer_kpis"), "customer_id", customers, "left_anti")
     lake.overwrite(kept.unionByName(fresh), "gold", "customer_kpis")
 
 
 def apply_orders_extract(lake: Lake, batch: DataFrame) -> None:
-    """Upsert an orders extract into bronze and refresh the monthly and
-    customer KPIs it touches.
+    """Upsert an orders extract into bronze, replace its orders in silver and
+    dead-letter orders, and refresh the monthly and customer KPIs it touches.
 
     The touched sets are checkpointed before the upsert (they describe bronze
-    as it was); both refreshes then run side by side. Enrichment uses the
+    as it was); both KPI refreshes then run side by side. Enrichment uses the
     stored silver addresses, customers, items and order lines.
     """
     before = lake.read("bronze", "orders")
     months = cut_lineage(touched_months(before, batch))
     customers = cut_lineage(touched_customers(before, batch))
     upsert_orders(lake, batch)
+    refresh_silver_orders(lake, batch)
     run_together(lambda: refresh_monthly(lake, months), lambda: refresh_customers(lake, customers))
 
 
 def refresh_monthly_kpis(lake: Lake, batch: DataFrame) -> None:
-    """Upsert ``batch`` into bronze orders and rewrite gold monthly KPIs,
-    recomputing only the months it touches."""
+    """Upsert ``batch`` into bronze orders, replace its orders in silver and
+    dead-letter orders, and rewrite gold monthly KPIs, recomputing only the
+    months it touches."""
     before = lake.read("bronze", "orders")
     months = cut_lineage(touched_months(before, batch))
     upsert_orders(lake, batch)
+    refresh_silver_orders(lake, batch)
     refresh_monthly(lake, months)

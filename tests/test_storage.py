@@ -207,3 +207,19 @@ def test_incremental_refresh_keeps_untouched_rows(spark, scratch):
     untouched = [c for c in before if c not in touched]
     assert untouched
     assert all(after[c] == before[c] for c in untouched)
+
+
+def test_extract_keeps_silver_orders_current(spark, scratch):
+    from furrow.jobs.layers_sql import silver_ctes
+    from furrow.plans import gold, incremental, silver
+
+    raw_dir = data_dir("odd")
+    lake = Lake(spark, scratch)
+    raw = {name: read_raw(spark, raw_dir, name) for name, _, _, _ in bronze.BRONZE_TABLES}
+    bronze.bronze_ingest(lake, raw)
+    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    gold.gold_build(lake)
+    incremental.apply_orders_extract(lake, read_raw(spark, raw_dir, "order_updates"))
+    merged = silver_ctes(storage_sql.MERGED_ORDERS)
+    assert_same(lake.read("silver", "orders"), raw_dir, merged + "SELECT * FROM silver_orders")
+    assert_same(lake.read("dlq", "orders"), raw_dir, merged + "SELECT * FROM dlq_orders")
