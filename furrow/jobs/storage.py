@@ -1,5 +1,6 @@
-"""Jobs that write a lake: bronze loads, the silver and gold builds, the audit
-log, catalog registration and schema evolution.
+"""Jobs that write a lake: bronze loads, the silver and gold builds, single
+silver, dead-letter and gold tables, the audit log, catalog registration,
+incremental refreshes from an orders extract, and schema evolution.
 
 Each job creates a fresh lake under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or uses ``lake_root`` when given), runs, and
