@@ -136,3 +136,15 @@ def test_upsert_is_a_dict_update_and_idempotent(spark, first, second):
     lake.upsert_or_create(batch, "b", "t", ["id"])
     twice = dict(lake.read("b", "t").collect())
     assert once == {**first, **second} == twice
+
+
+def test_components_on_a_long_chain(spark):
+    import random
+
+    # A chain c0 - a0 - c1 - a1 - ... with customer ids in shuffled order, so
+    # the smallest id sits somewhere in the middle.
+    ids = list(range(1000, 1040))
+    random.Random(7).shuffle(ids)
+    edges = [(ids[i], 5000 + i) for i in range(40)] + [(ids[i + 1], 5000 + i) for i in range(39)]
+    got = dict(graph.bipartite_components(spark.createDataFrame(edges, "c long, a long"), "c", "a").collect())
+    assert got == {c: 1000 for c in ids}
