@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import cut_lineage
+
 MIN_DOCUMENTS = 5
 MIN_CHARS = 40
 
@@ -41,11 +43,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     ones return to their document. Distinct documents per hash are counted in
     two steps and a line that a third of all documents hold is never gathered in one task.
     """
-    held = (
-        docs.where("doc_id is not null")
-        .select("doc_id", F.explode(F.array_distinct(F.transform(_lines("text"), lambda x: _key(x, min_chars)))).alias("key"))
-        .where("key is not null")
-    )
+    keys = F.array_distinct(F.transform(_lines("text"), lambda x: _key(x, min_chars)))
+    held = docs.where("doc_id is not null").select("doc_id", F.explode(keys).alias("key")).where("key is not null")
+    held = cut_lineage(held)  # read twice below, and hashing the lines is most of the work
     shared = (
         held.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))

@@ -45,6 +45,9 @@ s2:100 a1:0+ s1:0 a2:0+ s15:0
 -1:100 -1:100 -12:0+ -45:0+ -14:0+ -80:0+ -3:100 -2:100 -2:100
 -5:80 -40:5+ -120:0+ -35:0+ -7:60 -4:100
 -150:0+
+-12:0+
+-25:0+
+-8:0+ -9:0+
 -60:0+ -8:0+ -70:0+
 -2:100 -3:100 -2:100 -3:100 -5:20
 -10:100 -12:90 -9:100 -11:100 -10:95
