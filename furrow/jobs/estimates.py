@@ -25,7 +25,7 @@ HEAVY_HITTER_TRACKED = 16_384
 
 def approx_distinct_customers_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month of valid orders."""
-    o = OrderModel.from_raw(spark, raw_dir).silver_orders
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders
     return o.groupBy(month_key("order_date").alias("order_month")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate")
     )
@@ -59,7 +59,7 @@ def approx_item_heavy_hitters(
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order revenue per month."""
-    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue.filter(F.col("order_revenue").isNotNull())
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue.filter(F.col("order_revenue").isNotNull())
     q = o.groupBy(month_key("order_date").alias("order_month")).agg(
         F.percentile_approx("order_revenue", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q")
     )

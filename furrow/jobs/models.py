@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ def _month_text(index: Column) -> Column:
 def monthly_units(m: OrderModel) -> DataFrame:
     """(item_id, order_month, units): non-NULL quantity of lines of valid
     orders, for catalogue items; pairs with no non-NULL quantity are left out."""
-    orders = m.silver_orders.select(F.col("id").alias("order_id"), month_key("order_date").alias("order_month"))
+    orders = m.valid_orders.select(F.col("id").alias("order_id"), month_key("order_date").alias("order_month"))
     items = m.silver_items.select(F.col("id").alias("item_id"))
     lines = m.typed_lines.join(items, "item_id", "left_semi").filter(F.col("quantity").isNotNull())
     return lines.join(orders, "order_id").groupBy("item_id", "order_month").agg(F.sum("quantity").alias("units"))
@@ -57,7 +58,7 @@ def inventory_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = OrderModel.from_raw(spark, raw_dir)
     # Checkpointed: read for the history and for the actuals.
     units = cut_lineage(monthly_units(m).withColumn("_mi", _month_index(F.col("order_month"))))
-    months = m.silver_orders.select(_month_index(month_key("order_date")).alias("_mi")).distinct()
+    months = m.valid_orders.select(_month_index(month_key("order_date")).alias("_mi")).distinct()
     horizon = months.orderBy(F.col("_mi").desc()).limit(HORIZON_MONTHS)
     h0 = horizon.agg(F.min("_mi")).scalar()
     first = months.agg(F.min("_mi")).scalar()
@@ -126,6 +127,8 @@ def customer_features(orders: DataFrame, cutoff: Column) -> DataFrame:
 FEATURES = ["f_rate", "f_rate_365", "f_recency", "f_90", "f_180", "f_365", "f_orders"]
 # Earlier windows stacked into the training set (1 = the window ending at C).
 TRAINING_WINDOWS = 4
+# Lead in area under the ROC curve that justifies more inputs than the order count.
+CLEAR_LEAD = 0.01
 
 
 def churn_labels(orders: DataFrame, cutoff: Column, window_days: int) -> DataFrame:
@@ -136,6 +139,15 @@ def churn_labels(orders: DataFrame, cutoff: Column, window_days: int) -> DataFra
     return active
 
 
+def _churn_model(inputs: list[str]) -> Pipeline:
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=inputs, outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        ]
+    )
+
+
 def churn_prediction(spark: SparkSession, raw_dir: str, window_days: int = 180) -> DataFrame:
     """Probability that each active customer places no valid order in the next
     ``window_days``, scored at C = last order date - ``window_days``.
@@ -145,7 +157,9 @@ def churn_prediction(spark: SparkSession, raw_dir: str, window_days: int = 180)
     it sees nothing dated after C. ``churned_actual`` is the observed outcome
     after C.
     """
-    o = OrderModel.from_raw(spark, raw_dir).silver_orders.filter(F.col("customer_id").isNotNull())
+    m = OrderModel.from_raw(spark, raw_dir)
+    known = m.customers.select(F.col("id").alias("customer_id"))
+    o = m.valid_orders.join(known, "customer_id", "left_semi")
     # Every feature window and label reads this compact frame: materialise it
     # once in the shared checkpoint folder instead of re-deriving silver orders.
     o = cut_lineage(o.select("customer_id", "order_date"))
@@ -160,17 +174,16 @@ def churn_prediction(spark: SparkSession, raw_dir: str, window_days: int = 180)
             "label", F.col("_active").isNull().cast("double")
         ).drop("_active")
 
-    train = labelled(train_at)
-    for k in range(2, TRAINING_WINDOWS + 1):
-        train = train.unionByName(labelled(F.date_sub(score_at, k * window_days)))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
-        ]
-    )
-    model = pipeline.fit(train)
-    scored = model.transform(labelled(score_at))
+    latest = labelled(train_at)
+    earlier = labelled(F.date_sub(score_at, 2 * window_days))
+    for k in range(3, TRAINING_WINDOWS + 1):
+        earlier = earlier.unionByName(labelled(F.date_sub(score_at, k * window_days)))
+    # The richer model is used only if it ranks the latest training window clearly better
+    # than order counts alone do; both are fitted on the windows before it.
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    areas = [ranking.evaluate(_churn_model(inputs).fit(earlier).transform(latest)) for inputs in (FEATURES, ["f_orders"])]
+    inputs = FEATURES if areas[0] >= areas[1] + CLEAR_LEAD else ["f_orders"]
+    scored = _churn_model(inputs).fit(latest.unionByName(earlier)).transform(labelled(score_at))
     return scored.select(
         "customer_id",
         vector_to_array("probability")[1].cast("double").alias("churn_probability"),

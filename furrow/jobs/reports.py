@@ -54,7 +54,7 @@ def top_products_by_revenue(spark: SparkSession, raw_dir: str, k: int = 10) -> D
 
 def monthly_item_units(m: OrderModel) -> DataFrame:
     """Units per (order_month, item) over lines of valid orders and known items."""
-    orders = m.silver_orders.select(F.col("id").alias("order_id"), month_key("order_date").alias("order_month"))
+    orders = m.valid_orders.select(F.col("id").alias("order_id"), month_key("order_date").alias("order_month"))
     items = m.silver_items.select(F.col("id").alias("item_id"))
     lines = m.typed_lines.join(items, "item_id", "left_semi")
     return (
@@ -155,7 +155,7 @@ def customer_churn_flags(
 ) -> DataFrame:
     """Customers whose last valid order lies more than ``gap_days`` before
     ``as_of`` (default: the last order date of the data)."""
-    o = OrderModel.from_raw(spark, raw_dir).silver_orders
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders
     ref = F.lit(as_of).cast("date") if as_of else o.agg(F.max("order_date")).scalar()
     per = o.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -173,7 +173,7 @@ def customer_churn_flags(
 
 def monthly_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Active customers per (first-order month, months since)."""
-    o = OrderModel.from_raw(spark, raw_dir).silver_orders.filter(F.col("customer_id").isNotNull())
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders.filter(F.col("customer_id").isNotNull())
     active = o.select("customer_id", month_key("order_date").alias("month")).distinct()
     cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -190,7 +190,7 @@ def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
     and the median is an exact, frequency-weighted percentile whose buffer holds
     one entry per distinct gap value.
     """
-    o = OrderModel.from_raw(spark, raw_dir).silver_orders.filter(F.col("customer_id").isNotNull())
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders.filter(F.col("customer_id").isNotNull())
     gaps = sequences.day_gaps(o, "customer_id", "order_date")
     medians = gaps.groupBy("customer_id").agg(
         F.expr("percentile(gap, 0.5, freq)").alias("median_gap_days"),
@@ -201,7 +201,7 @@ def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_running_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running lifetime value of each customer after each valid order."""
-    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue.select(
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue.select(
         "id",
         "customer_id",
         "created_on",
@@ -225,7 +225,7 @@ def rolling_28_day_revenue(spark: SparkSession, raw_dir: str, days: int = 28) ->
     instead of a window with no partition. A target day is kept when it
     received its own (offset 0) contribution, i.e. it has orders itself.
     """
-    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue
     daily = o.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("order_revenue").alias("_rev"),
@@ -252,7 +252,7 @@ def item_co_purchase_pairs(spark: SparkSession, raw_dir: str, min_orders: int =
     the number of pairs per order is bounded by the catalogue.
     """
     m = OrderModel.from_raw(spark, raw_dir)
-    orders = m.silver_orders.select(F.col("id").alias("order_id"))
+    orders = m.valid_orders.select(F.col("id").alias("order_id"))
     items = m.silver_items.select(F.col("id").alias("item_id"))
     # Checkpointed: the basket feeds the support count and both sides of the
     # pair join, so the lines are scanned and joined once.
@@ -285,7 +285,7 @@ def _value_band(revenue: Column) -> Column:
 
 def order_value_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Valid orders and revenue per order-value band."""
-    o = OrderModel.from_raw(spark, raw_dir).orders_with_revenue
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue
     return o.groupBy(_value_band(F.col("order_revenue")).alias("band")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_revenue").alias("revenue"),
@@ -312,7 +312,7 @@ def delivery_days_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     state of its accepted address (NULL if none)."""
     m = OrderModel.from_raw(spark, raw_dir)
     a = m.silver_addresses.select(F.col("id").alias("address_id"), "state")
-    o = m.silver_orders.join(a, "address_id", "left")
+    o = m.valid_orders.join(a, "address_id", "left")
     return o.select("id", "state", F.datediff(F.to_date("delivery_time"), F.to_date("dispatch_time")).alias("delivery_days"))
 
 
@@ -330,24 +330,29 @@ def revenue_reconciliation_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Why product revenue exceeds monthly revenue: the revenue of lines whose
     order is not a valid order counts only in product KPIs.
 
-    Prices are decimal(10,2) and quantities whole, so every line amount, and so
-    every per-item and per-month sum, is whole cents and the KPIs' rounding
-    changes nothing. The three totals therefore come from one pass: revenue
-    per order, split by whether the order is a valid order.
+    The first two totals are those of the KPI tables, the third is summed from
+    the lines themselves, so a difference between gap and outside revenue shows a fault.
     """
     m = OrderModel.from_raw(spark, raw_dir)
-    valid_ids = m.silver_orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_valid"))
-    per_order = m.order_revenue.join(valid_ids, "order_id", "left")
+    return revenue_gap(m.product_kpis, m.monthly_kpis, m.order_revenue, m.valid_orders)
+
+
+def revenue_gap(products: DataFrame, months: DataFrame, revenue: DataFrame, valid: DataFrame) -> DataFrame:
+    """One row: revenue of the product KPIs, of the monthly KPIs, of the orders in
+    ``revenue`` that are not in ``valid``, and the difference of the first two."""
     money = "decimal(38,2)"
-    is_valid = F.col("_valid").isNotNull()
-    sums = per_order.agg(
-        F.sum("order_revenue").cast(money).alias("product_revenue"),
-        F.sum(F.when(is_valid, F.col("order_revenue"))).cast(money).alias("monthly_revenue"),
-        F.sum(F.when(~is_valid, F.col("order_revenue"))).cast(money).alias("outside_revenue"),
-    )
-    return sums.withColumn(
-        "gap", (F.coalesce("product_revenue", F.lit(0)) - F.coalesce("monthly_revenue", F.lit(0))).cast(money)
+    outside = revenue.join(valid.select(F.col("id").alias("order_id")), "order_id", "left_anti")
+    parts = [
+        products.agg(F.sum("total_item_revenue").cast(money).alias("amount")).withColumn("part", F.lit("product")),
+        months.agg(F.sum("total_monthly_revenue").cast(money).alias("amount")).withColumn("part", F.lit("monthly")),
+        outside.agg(F.sum("order_revenue").cast(money).alias("amount")).withColumn("part", F.lit("outside")),
+    ]
+    one = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    sums = one.agg(
+        *[F.max(F.when(F.col("part") == p, F.col("amount"))).alias(f"{p}_revenue") for p in ("product", "monthly", "outside")]
     )
+    gap = F.coalesce("product_revenue", F.lit(0)) - F.coalesce("monthly_revenue", F.lit(0))
+    return sums.withColumn("gap", gap.cast(money))
 
 
 def address_duplicate_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -458,7 +463,7 @@ def crop_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     m = OrderModel.from_raw(spark, raw_dir)
     items = m.silver_items.select(F.col("id").alias("item_id"), crop_of(F.col("item_name")).alias("crop"))
-    orders = m.silver_orders.select(F.col("id").alias("order_id"), F.month("order_date").alias("month"))
+    orders = m.valid_orders.select(F.col("id").alias("order_id"), F.month("order_date").alias("month"))
     units = (
         m.typed_lines.join(items, "item_id", "inner")
         .join(orders, "order_id", "inner")

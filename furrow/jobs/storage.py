@@ -19,7 +19,7 @@ from furrow.plans import audit, bronze, gold, incremental, refresh, silver
 from furrow.plans.model import OrderModel
 from furrow.session import run_together, scratch_path
 from furrow.sources.lake import Lake
-from furrow.sources.raw import read_raw
+from furrow.sources.raw import read_export, read_postal_lookup
 
 # Catalog name -> bronze table, for registration.
 BRONZE_NAMES = {
@@ -36,13 +36,13 @@ def open_lake(spark: SparkSession, lake_root: str | None = None) -> Lake:
 
 
 def _raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, raw_dir, name) for name, _, _, _ in bronze.BRONZE_TABLES}
+    return {name: read_export(spark, raw_dir, name) for name, _, _, _ in bronze.BRONZE_TABLES}
 
 
 def _latest_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     raw = _raw(spark, raw_dir)
     extracts = {label: raw[name] for name, _, _, label in bronze.BRONZE_TABLES}
-    extracts["Orders"] = read_raw(spark, raw_dir, "order_updates")
+    extracts["Orders"] = read_export(spark, raw_dir, "order_updates")
     return extracts
 
 
@@ -56,16 +56,16 @@ def bronze_ingest(spark: SparkSession, raw_dir: str, lake_root: str | None = Non
 def bronze_orders_upsert(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Bronze orders after loading order_headers and upserting order_updates."""
     lake = open_lake(spark, lake_root)
-    bronze.upsert_orders(lake, read_raw(spark, raw_dir, "order_headers"))
-    bronze.upsert_orders(lake, read_raw(spark, raw_dir, "order_updates"))
+    bronze.upsert_orders(lake, read_export(spark, raw_dir, "order_headers"))
+    bronze.upsert_orders(lake, read_export(spark, raw_dir, "order_updates"))
     return lake.read("bronze", "orders")
 
 
 def bronze_order_lines_replace(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Bronze order lines after two replaces: the latest raw rows, repeats kept."""
     lake = open_lake(spark, lake_root)
-    lines = read_raw(spark, raw_dir, "order_details")
-    bronze.replace_order_lines(lake, lines.limit(1))
+    lines = read_export(spark, raw_dir, "order_details")
+    bronze.replace_order_lines(lake, lines)
     bronze.replace_order_lines(lake, lines)
     return lake.read("bronze", "order_details")
 
@@ -73,7 +73,7 @@ def bronze_order_lines_replace(spark: SparkSession, raw_dir: str, lake_root: str
 def _incremental_state(spark: SparkSession, raw_dir: str, lake_root: str | None) -> Lake:
     lake = open_lake(spark, lake_root)
     bronze.bronze_ingest(lake, _raw(spark, raw_dir))
-    bronze.upsert_orders(lake, read_raw(spark, raw_dir, "order_updates"))
+    bronze.upsert_orders(lake, read_export(spark, raw_dir, "order_updates"))
     return lake
 
 
@@ -112,11 +112,18 @@ def register_bronze_tables(
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def silver_build(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Bronze from the raw tables, then the seven silver and dead-letter tables."""
+def _postal_lookup(spark: SparkSession, raw_dir: str, csv: str | None) -> DataFrame:
+    return read_postal_lookup(spark, csv) if csv else read_export(spark, raw_dir, "zip_codes")
+
+
+def silver_build(
+    spark: SparkSession, raw_dir: str, lake_root: str | None = None, postal_csv: str | None = None
+) -> DataFrame:
+    """Bronze from the raw tables, then the seven silver and dead-letter tables. The
+    postal lookup comes from the CSV file ``postal_csv`` if one is named."""
     lake = open_lake(spark, lake_root)
     bronze.bronze_ingest(lake, _raw(spark, raw_dir))
-    written = silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    written = silver.silver_build(lake, _postal_lookup(spark, raw_dir, postal_csv))
     return bronze.table_counts(lake, written)
 
 
@@ -124,14 +131,17 @@ def gold_build(spark: SparkSession, raw_dir: str, lake_root: str | None = None)
     """Bronze and silver from the raw tables, then the four gold tables."""
     lake = open_lake(spark, lake_root)
     bronze.bronze_ingest(lake, _raw(spark, raw_dir))
-    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    silver.silver_build(lake, read_export(spark, raw_dir, "zip_codes"))
     written = gold.gold_build(lake)
     return bronze.table_counts(lake, written)
 
 
-def nightly_refresh(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+def nightly_refresh(
+    spark: SparkSession, raw_dir: str, lake_root: str | None = None, postal_csv: str | None = None
+) -> DataFrame:
     """Every layer, with the next orders extract; stored row counts."""
-    return refresh.nightly_refresh(spark, raw_dir, open_lake(spark, lake_root))
+    zips = _postal_lookup(spark, raw_dir, postal_csv)
+    return refresh.nightly_refresh(spark, raw_dir, open_lake(spark, lake_root), zips)
 
 
 def incremental_monthly_kpis(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -139,9 +149,9 @@ def incremental_monthly_kpis(spark: SparkSession, raw_dir: str, lake_root: str |
     months it touches."""
     lake = open_lake(spark, lake_root)
     bronze.bronze_ingest(lake, _raw(spark, raw_dir))
-    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    silver.silver_build(lake, read_export(spark, raw_dir, "zip_codes"))
     gold.gold_build(lake)
-    incremental.refresh_monthly_kpis(lake, read_raw(spark, raw_dir, "order_updates"))
+    incremental.refresh_monthly_kpis(lake, read_export(spark, raw_dir, "order_updates"))
     return lake.read("gold", "monthly_kpis")
 
 
@@ -150,9 +160,9 @@ def incremental_customer_kpis(spark: SparkSession, raw_dir: str, lake_root: str
     customers it touches (the monthly KPIs are refreshed alongside)."""
     lake = open_lake(spark, lake_root)
     bronze.bronze_ingest(lake, _raw(spark, raw_dir))
-    silver.silver_build(lake, read_raw(spark, raw_dir, "zip_codes"))
+    silver.silver_build(lake, read_export(spark, raw_dir, "zip_codes"))
     gold.gold_build(lake)
-    incremental.apply_orders_extract(lake, read_raw(spark, raw_dir, "order_updates"))
+    incremental.apply_orders_extract(lake, read_export(spark, raw_dir, "order_updates"))
     return lake.read("gold", "customer_kpis")
 
 
@@ -160,7 +170,7 @@ def schema_evolving_overwrite(spark: SparkSession, raw_dir: str, lake_root: str
     """Silver items overwritten by a version without ``description`` and with
     a new ``price_band``; the dropped column stays, as NULL."""
     lake = open_lake(spark, lake_root)
-    items = cleanse.conform_items(read_raw(spark, raw_dir, "products"))
+    items = cleanse.conform_items(read_export(spark, raw_dir, "products"))
     lake.overwrite(items, "silver", "items")
     band = F.when(F.col("price") >= 100, F.lit("bulk")).when(F.col("price").isNotNull(), F.lit("retail"))
     lake.overwrite(items.drop("description").withColumn("price_band", band), "silver", "items")

@@ -123,6 +123,12 @@ class OrderModel:
     def silver_orders(self) -> DataFrame:
         return quality.quarantine(self.orders_flagged)[0]
 
+    @cached_property
+    def valid_orders(self) -> DataFrame:
+        """The orders of silver without type and coupon, for what uses neither:
+        it reads only the orders, not the addresses and customers."""
+        return self.orders_conformed.filter(~quality.order_is_invalid())
+
     @cached_property
     def dlq_orders(self) -> DataFrame:
         return quality.quarantine(self.orders_flagged)[1]
@@ -138,13 +144,18 @@ class OrderModel:
         """Valid orders with their revenue (NULL when no priced line)."""
         return kpis.orders_with_revenue(self.silver_orders, self.order_revenue)
 
+    @cached_property
+    def valid_orders_with_revenue(self) -> DataFrame:
+        """As :attr:`orders_with_revenue`, without type and coupon."""
+        return kpis.orders_with_revenue(self.valid_orders, self.order_revenue)
+
     @cached_property
     def customer_kpis(self) -> DataFrame:
         return kpis.customer_kpis(self.silver_orders, self.order_revenue)
 
     @cached_property
     def regional_kpis(self) -> DataFrame:
-        return kpis.regional_kpis(self.silver_orders, self.silver_addresses)
+        return kpis.regional_kpis(self.valid_orders, self.silver_addresses)
 
     @cached_property
     def product_kpis(self) -> DataFrame:
@@ -157,4 +168,4 @@ class OrderModel:
     @cached_property
     def delivery_days(self) -> DataFrame:
         """Valid orders shipped to accepted addresses, with state and days."""
-        return kpis.delivery_days(self.silver_orders, self.silver_addresses)
+        return kpis.delivery_days(self.valid_orders, self.silver_addresses)

@@ -25,6 +25,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from pyspark.sql.types import StructType
 
 _ENTRY = re.compile(r"^([vs])(\d{8})-[0-9a-f]{8}$")
 _COMMIT_MARKER = "_SUCCESS"
+_NAMES = "names"  # folder of a table with one empty file for each catalog name
 
 
 class KeyViolation(ValueError):
@@ -177,6 +179,8 @@ class Lake:
     def _write(self, df: DataFrame, layer: str, table: str, kind: str) -> str:
         path = self._new_entry_path(layer, table, kind)
         df.write.mode("errorifexists").parquet(path)
+        for name in self._names(layer, table):
+            self._point(name, layer, table)
         return path
 
     def overwrite(self, df: DataFrame, layer: str, table: str, evolve: bool = True) -> str:
@@ -233,9 +237,9 @@ class Lake:
     def register(self, layer: str, names: Mapping[str, str], database: str | None = None) -> list[str]:
         """Make tables of a layer queryable by name.
 
-        ``names`` maps catalog name to table. A name that already exists keeps
-        its location. A registered name points at the snapshot current at
-        registration. Returns the qualified names.
+        ``names`` maps catalog name to table. Each name becomes a view of the table's
+        current rows and follows every later write through a lake of this folder. A name that
+        already exists is left as it is. Returns the qualified names.
         """
         out = []
         if database:
@@ -243,10 +247,35 @@ class Lake:
         for name, table in names.items():
             qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
             out.append(qualified)
-            location = self.snapshot_path(layer, table)
-            if location is None:
-                raise FileNotFoundError(f"no committed snapshot for {layer}.{table}")
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'"
-            )
+            if not self.spark.catalog.tableExists(qualified):
+                self._point(qualified, layer, table, new=True)
+                fs, p = self._hadoop_path(f"{self.table_path(layer, table)}/{_NAMES}/{quote(qualified, safe='')}")
+                fs.create(p, True).close()
         return out
+
+    def _names(self, layer: str, table: str) -> list[str]:
+        """Names registered for a table."""
+        fs, p = self._hadoop_path(f"{self.table_path(layer, table)}/{_NAMES}")
+        return [unquote(f.getPath().getName()) for f in fs.listStatus(p)] if fs.exists(p) else []
+
+    def _point(self, name: str, layer: str, table: str, new: bool = False) -> None:
+        """Let the view ``name`` read the table's current entries; a name that is
+        gone or was given to something else since is left alone."""
+        mark = f"current rows of {self.table_path(layer, table)}"
+        if not new:
+            catalog = self.spark.catalog
+            if not catalog.tableExists(name) or catalog.getTable(name).description != mark:
+                return
+        live = self._live(layer, table)
+        if not live:
+            raise FileNotFoundError(f"no committed data for {layer}.{table}")
+        columns = self.schema(layer, table).fields
+        parts = []
+        for entry in live:
+            own = set(self.spark.read.parquet(entry.path).columns)
+            listed = [
+                f"`{f.name}`" if f.name in own else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns
+            ]
+            parts.append(f"SELECT {', '.join(listed)} FROM parquet.`{entry.path}`")
+        how = "CREATE VIEW" if new else "CREATE OR REPLACE VIEW"
+        self.spark.sql(f"{how} {name} COMMENT '{mark}' AS {' UNION ALL '.join(parts)}")

@@ -38,8 +38,11 @@ def start_order_ingest(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["id"]).select(*ORDER_COLUMNS)
-        lake.upsert_or_create(latest, "bronze", "orders", ["id"])
+        latest = latest_per_key(batch, ["id"]).select(*ORDER_COLUMNS).persist()  # the upsert reads it more than once
+        try:
+            lake.upsert_or_create(latest, "bronze", "orders", ["id"])
+        finally:
+            latest.unpersist()
 
     return _start(orders, checkpoint, trigger).foreachBatch(merge).start()
 
@@ -146,12 +149,13 @@ def start_daily_order_counts(
 ) -> StreamingQuery:
     """Orders per creation day over one-day event-time windows.
 
-    Rows arriving later than ``delay`` behind the newest creation time seen are
+    An order that arrives again within ``delay`` counts once. Rows arriving later than ``delay`` behind the newest creation time seen are
     dropped, and finished days leave the state store, so state stays bounded
     on an endless stream. Counts of open days are upserted every batch.
     """
     timed = orders.filter(F.col("createdOn").isNotNull()).withColumn("_event", wall_clock_instant(F.col("createdOn")))
-    counts = timed.withWatermark("_event", delay).groupBy(F.window("_event", "1 day")).agg(
+    once = timed.withWatermark("_event", delay).dropDuplicatesWithinWatermark(["id"])
+    counts = once.groupBy(F.window("_event", "1 day")).agg(
         F.count(F.lit(1)).alias("orders")
     )
 

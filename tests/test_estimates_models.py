@@ -112,13 +112,13 @@ def _auc(score: pd.Series, label: pd.Series) -> float:
     return (ranks[label].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_churn_beats_order_count_baseline(spark, folder):
     raw = data_dir(folder)
     c = models.churn_prediction(spark, raw).toPandas()
     _, rows = duck_rows(raw, SILVER_CTES + """
         SELECT customer_id, count(*) FROM silver_orders
-        WHERE customer_id IS NOT NULL
+        WHERE customer_id IN (SELECT id FROM customers)
           AND order_date <= (SELECT max(order_date) FROM silver_orders) - 180
         GROUP BY 1""")
     before = dict(rows)

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
-from furrow.jobs.quality import order_change_log, profile_table
+from furrow.jobs.quality import balance, order_change_log, profile_table
+from furrow.jobs.reports import revenue_gap
+from furrow.operators import quality
 from furrow.sources.lake import Lake, SchemaConflict
 
 
@@ -67,3 +69,18 @@ def test_a_row_can_break_several_rules(spark):
         F.col("city").isNull().alias("no_city"),
     ).first()
     assert all(row)
+
+
+def test_balance_reports_a_lost_row(spark):
+    flagged = spark.createDataFrame([(1, True), (2, False), (3, None)], "id int, is_invalid boolean")
+    (row,) = balance("orders", flagged, *quality.quarantine(flagged)).collect()
+    assert (row.input_rows, row.valid_rows, row.rejected_rows, row.balanced) == (3, 1, 1, False)
+
+
+def test_revenue_gap_reports_a_difference(spark):
+    money = "decimal(38,2)"
+    products = spark.sql(f"select cast(10 as {money}) total_item_revenue")
+    months = spark.sql(f"select cast(7 as {money}) total_monthly_revenue")
+    revenue = spark.sql(f"select 1L order_id, cast(8 as {money}) order_revenue union all select 2L, cast(2 as {money})")
+    (row,) = revenue_gap(products, months, revenue, spark.sql("select 1L id")).collect()
+    assert (row.outside_revenue, row.gap) == (2, 3)

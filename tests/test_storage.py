@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from furrow.jobs import layers_sql, storage, storage_sql
 from furrow.plans import audit, bronze
+from furrow.plans.model import OrderModel
 from furrow.sources.lake import KeyViolation, Lake, SchemaConflict
-from furrow.sources.raw import read_raw
+from furrow.sources.raw import ExportChanged, check_export, read_raw
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -223,3 +224,29 @@ def test_extract_keeps_silver_orders_current(spark, scratch):
     merged = silver_ctes(storage_sql.MERGED_ORDERS)
     assert_same(lake.read("silver", "orders"), raw_dir, merged + "SELECT * FROM silver_orders")
     assert_same(lake.read("dlq", "orders"), raw_dir, merged + "SELECT * FROM dlq_orders")
+
+
+def test_registered_names_follow_later_writes(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.overwrite(spark.createDataFrame([(1, "a")], "id int, v string"), "bronze", "t")
+    (name,) = lake.register("bronze", {"t": "t"}, database="furrow_test_follow")
+    lake.upsert(spark.createDataFrame([(1, "b"), (2, "c")], "id int, v string"), "bronze", "t", ["id"])
+    assert sorted(spark.table(name).collect()) == [(1, "b"), (2, "c")]
+    lake.append(spark.createDataFrame([(3, "d", True)], "id int, v string, more boolean"), "bronze", "t")
+    assert sorted(spark.table(name).select("id", "more").collect()) == [(1, None), (2, None), (3, True)]
+
+
+def test_changed_exports_are_refused(spark):
+    lines = spark.createDataFrame([(1, 2, 3)], "ItemId bigint, OrderId bigint, Quantity bigint")
+    assert check_export(lines, "order_details").columns == ["OrderId", "ItemId", "Quantity"]
+    with pytest.raises(ExportChanged, match="Quantity.*Amount"):
+        check_export(lines.withColumnRenamed("Quantity", "Amount"), "order_details")
+
+
+def test_silver_build_takes_the_postal_lookup_as_csv(spark, scratch):
+    raw = data_dir("sf0.001")
+    read_raw(spark, raw, "zip_codes").write.option("header", True).csv(f"{scratch}/zips")
+    storage.silver_build(spark, raw, f"{scratch}/lake", f"{scratch}/zips").collect()
+    codes = Lake(spark, f"{scratch}/lake").read("silver", "addresses")
+    expected = OrderModel.from_raw(spark, raw).silver_addresses
+    assert codes.where("postal_code like '0%'").count() == expected.where("postal_code like '0%'").count() > 0
