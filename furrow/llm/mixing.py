@@ -174,7 +174,8 @@ def mix_sources(
     """
     sizes = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")))
     targets = cut_lineage(source_targets(sizes, weights, total_share, most_copies))
-    tilt = balance(sizes, targets, most_copies).withColumnRenamed("source", "s")
+    # The few rows of each source are written first: then Spark sees their size and can split or broadcast the joins.
+    tilt = cut_lineage(balance(sizes, targets, most_copies).withColumnRenamed("source", "s"))
     chance = (F.xxhash64("doc_id").bitwiseAND((1 << 40) - 1) + 0.5) / float(1 << 40)
     # The document's k-th copy has the priority first + k - 1.
     rated = cut_lineage(
@@ -189,8 +190,10 @@ def mix_sources(
         .select("source", "size", (F.col("first") + F.col("place")).alias("priority"))
     )
     cuts = _cut_offs(units, targets)
-    goals = targets.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        F.col("source").alias("s"), "source_size", "target", "cut"
+    goals = cut_lineage(
+        targets.join(cuts, F.col("source").eqNullSafe(F.col("s")), "left").select(
+            F.col("source").alias("s"), "source_size", "target", "cut"
+        )
     )
     taken = F.floor(F.col("cut") - F.col("first")) + 1
     copies = F.when(F.col("size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(most_copies), taken)))
