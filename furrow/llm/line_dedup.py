@@ -46,7 +46,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     keys = F.array_distinct(F.transform(_lines("text"), lambda x: _key(x, min_chars)))
     held = docs.where("doc_id is not null").select("doc_id", F.explode(keys).alias("key")).where("key is not null")
     held = cut_lineage(held)  # read twice below, and hashing the lines is most of the work
-    shared = (
+    # Written before the join, so that Spark can split the partition of a very common line.
+    shared = cut_lineage(
         held.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
         .where(F.col("n") >= min_documents)
