@@ -18,14 +18,30 @@ def _lines(text: Column | str) -> Column:
     return F.split(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), "\n")
 
 
+def _strip(line: Column) -> Column:
+    return F.btrim(line, F.lit(_SPACES))
+
+
+def _lower(line: Column) -> Column:
+    """A-Z in lower case; ``lower`` does the same to pure ASCII and is much faster than ``translate``."""
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    return F.when(ascii_only, F.lower(line)).otherwise(F.translate(line, _UPPER, _UPPER.lower()))
+
+
+def _digest(line: Column) -> Column:
+    """128-bit hash of a normalised line."""
+    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit("second"), line).alias("b"))
+
+
 def _key(line: Column, min_chars: int) -> Column:
-    """128-bit hash of the normalised line; NULL for lines too short to count."""
-    stripped = F.btrim(line, F.lit(_SPACES))
-    lowered = F.translate(stripped, _UPPER, _UPPER.lower())
-    return F.when(
-        F.char_length(stripped) >= min_chars,
-        F.struct(F.xxhash64(lowered).alias("a"), F.xxhash64(F.lit("second"), lowered).alias("b")),
-    )
+    """Hash of a line once normalised; NULL for lines too short to count."""
+    return F.when(F.char_length(_strip(line)) >= min_chars, _digest(_lower(_strip(line))))
+
+
+def _keys(text: str, min_chars: int) -> Column:
+    """The distinct keys of a text, normalised step by step so that no step runs twice on a line."""
+    long_lines = F.filter(F.transform(_lines(text), _strip), lambda x: F.char_length(x) >= min_chars)
+    return F.array_distinct(F.transform(F.transform(long_lines, _lower), _digest))
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -43,8 +59,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     ones return to their document. Distinct documents per hash are counted in
     two steps and a line that a third of all documents hold is never gathered in one task.
     """
-    keys = F.array_distinct(F.transform(_lines("text"), lambda x: _key(x, min_chars)))
-    held = docs.where("doc_id is not null").select("doc_id", F.explode(keys).alias("key")).where("key is not null")
+    held = docs.where("doc_id is not null").select("doc_id", F.explode(_keys("text", min_chars)).alias("key"))
     held = cut_lineage(held)  # read twice below, and hashing the lines is most of the work
     # Written before the join, so that Spark can split the partition of a very common line.
     shared = cut_lineage(
