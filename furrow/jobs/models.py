@@ -1,23 +1,26 @@
-"""Predictive jobs for inventory planning and retention campaigns.
+"""Predictive jobs for inventory planning, delivery promises and marketing.
 
-Both are plain Spark plans: features are grouped aggregations, the churn model
-is Spark ML's distributed logistic regression, and the demand forecast is an
-exact median per (item, month) over a small grid of reference months.
+All are plain Spark plans: features are grouped aggregations, the churn model
+and the segments are Spark ML's distributed logistic regression and k-means, and
+the forecasts are exact medians per group.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.functions import month_key
+from furrow.functions import days_between, month_key
 from furrow.plans.model import OrderModel
-from furrow.session import cut_lineage
+from furrow.session import cut_lineage, run_together
 
 # Months before the horizon that join the same-calendar-month history in the
 # demand forecast's reference set.
@@ -189,3 +192,80 @@ def churn_prediction(spark: SparkSession, raw_dir: str, window_days: int = 180)
         vector_to_array("probability")[1].cast("double").alias("churn_probability"),
         (F.col("label") == 1.0).alias("churned_actual"),
     )
+
+
+# Deliveries a state needs in the past before its own median is used.
+MIN_DELIVERIES = 5
+
+
+def delivery_days_forecast(spark: SparkSession, raw_dir: str, window_days: int = 180) -> DataFrame:
+    """Delivery days predicted at dispatch, for orders dispatched in the last
+    ``window_days`` of the data, with the actual days once delivered.
+
+    Distance decides how long a parcel takes, so the prediction is the median of
+    the valid orders delivered to the same state before that time. States with
+    few deliveries and unknown addresses get the median of all deliveries.
+    """
+    m = OrderModel.from_raw(spark, raw_dir)
+    cutoff = m.valid_orders.agg(F.date_sub(F.max("order_date"), window_days)).scalar()
+    states = m.addresses_flagged.select(F.col("id").alias("address_id"), "state")
+    days = days_between("delivery_time", "dispatch_time")
+
+    delivered = m.valid_orders.filter(F.to_date("delivery_time") <= cutoff).select("address_id", days.alias("days"))
+    past = cut_lineage(
+        delivered.join(states, "address_id", "left").groupBy("state", "days").agg(F.count(F.lit(1)).alias("n"))
+    )
+    usual = past.agg(F.percentile("days", 0.5, F.col("n"))).scalar()
+    by_state = (
+        past.groupBy("state")
+        .agg(F.percentile("days", 0.5, F.col("n")).alias("state_days"), F.sum("n").alias("deliveries"))
+        .filter(F.col("deliveries") >= MIN_DELIVERIES)
+    )
+    in_order = (F.col("created_on") <= F.col("dispatch_time")) & (
+        F.col("delivery_time").isNull() | (F.col("delivery_time") >= F.col("dispatch_time"))
+    )
+    asked = m.orders_conformed.filter(in_order & (F.to_date("dispatch_time") > cutoff))
+    return (
+        asked.select("id", "address_id", days.cast("int").alias("actual_days"))
+        .join(states, "address_id", "left")
+        .join(by_state, "state", "left")
+        .select("id", F.coalesce("state_days", usual, F.lit(0.0)).cast("double").alias("predicted_days"), "actual_days")
+    )
+
+
+SEGMENTS = 5
+# k-means ends in a local optimum; the best of several starts is kept.
+STARTS = 5
+
+
+def customer_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer the days since the last order, the orders and their value, and
+    ``point``: the logarithms of the three, each standardised over all customers."""
+    m = OrderModel.from_raw(spark, raw_dir)
+    last = m.valid_orders.agg(F.max("order_date")).scalar()
+    recency = m.valid_orders.groupBy("customer_id").agg(F.datediff(last, F.max("order_date")).alias("days_since_last"))
+    value = m.customer_kpis.select(
+        "customer_id", F.col("total_lifetime_orders").alias("orders"), F.col("total_lifetime_value").alias("value")
+    )
+    customers = cut_lineage(recency.join(value, "customer_id").select("customer_id", "days_since_last", "orders", "value"))
+    logs = [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))) for c in customers.columns[1:]]
+    moments = customers.agg(*[f(x).alias(f"{n}{i}") for i, x in enumerate(logs) for n, f in (("mean", F.mean), ("sd", F.stddev_pop))]).first()
+    scaled = [((x - moments[f"mean{i}"]) / (moments[f"sd{i}"] or 1.0)) for i, x in enumerate(logs)]
+    return customers.withColumn("point", array_to_vector(F.array(*scaled)))
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers in five groups by how recently, how often and for how much they
+    order; group 1 has the highest mean value."""
+    points = cut_lineage(customer_points(spark, raw_dir))
+    starts = [KMeans(k=SEGMENTS, featuresCol="point", seed=seed, maxIter=40, tol=1e-3) for seed in range(1, STARTS + 1)]
+    fits = run_together(*[partial(start.fit, points) for start in starts])
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    grouped = best.transform(points)
+    by_value = Window.orderBy(F.col("mean_value").desc(), "prediction")  # five rows
+    numbers = (
+        grouped.groupBy("prediction")
+        .agg(F.mean(F.coalesce("value", F.lit(0))).alias("mean_value"))
+        .select("prediction", F.row_number().over(by_value).alias("segment"))
+    )
+    return grouped.join(numbers, "prediction").select("customer_id", "days_since_last", "orders", "value", "segment")

@@ -166,6 +166,25 @@ def incremental_customer_kpis(spark: SparkSession, raw_dir: str, lake_root: str
     return lake.read("gold", "customer_kpis")
 
 
+def quarantined_orders_release(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Orders that the next extract moves: out of quarantine because it repairs
+    their times, or into it because it breaks them. ``moved_to`` names the layer."""
+    lake = _write_orders(spark, raw_dir, lake_root)
+    bronze.upsert_orders(lake, read_export(spark, raw_dir, "order_headers"))
+    before = {layer: lake.read(layer, "orders").select("id") for layer in ("silver", "dlq")}
+    batch = read_export(spark, raw_dir, "order_updates")
+    bronze.upsert_orders(lake, batch)
+    incremental.refresh_silver_orders(lake, batch)
+
+    def moved(source: str, target: str) -> DataFrame:
+        rows = lake.read(target, "orders").join(before[source], "id", "left_semi")
+        return rows.select("id", F.lit(target).alias("moved_to"), *[c for c in cleanse.ORDER_COLUMNS if c != "id"])
+
+    columns = ["id", "moved_to", "customer_id", "address_id", "order_type", "coupon_amount"]
+    out = moved("dlq", "silver").unionByName(moved("silver", "dlq"))
+    return out.select(*columns, "created_on", "dispatch_time", "delivery_time")
+
+
 def schema_evolving_overwrite(spark: SparkSession, raw_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver items overwritten by a version without ``description`` and with
     a new ``price_band``; the dropped column stays, as NULL."""

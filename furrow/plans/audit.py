@@ -1,10 +1,12 @@
-"""Row-count audit of raw extracts against bronze, appended to a log table."""
+"""Audits of raw extracts against bronze: row counts, appended to a log table, and contents."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furrow.operators import quality
 from furrow.plans.bronze import BRONZE_TABLES
@@ -28,6 +30,36 @@ def audit_bronze(lake: Lake, extracts: Mapping[str, DataFrame]) -> DataFrame:
     return lake.spark.read.parquet(path)
 
 
+def compare_rows(extract: DataFrame, stored: DataFrame) -> DataFrame:
+    """Match rows equal in all columns, each with at most one other: how many
+    match, how many of ``extract`` are left over and how many of ``stored``.
+
+    Both sides are counted per distinct row in one aggregation, so repeated
+    rows are combined before the shuffle and nothing is joined.
+    """
+    columns = extract.columns
+    sides = extract.select(F.struct(*columns).alias("row"), F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(
+        stored.select(F.struct(*columns).alias("row"), F.lit(0).alias("a"), F.lit(1).alias("b"))
+    )
+    counted = sides.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    sums = {
+        "matching_rows": F.least("a", "b"),
+        "missing_rows": F.greatest(F.col("a") - F.col("b"), F.lit(0)),
+        "extra_rows": F.greatest(F.col("b") - F.col("a"), F.lit(0)),
+    }
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for n, c in sums.items()])
+
+
+def audit_contents(lake: Lake, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`compare_rows` for each table of bronze; ``extracts`` as in :func:`audit_bronze`."""
+    tables = {label: table for _, table, _, label in BRONZE_TABLES}
+    parts = [
+        compare_rows(extract, lake.read("bronze", tables[label])).select(F.lit(label).alias("table_name"), "*")
+        for label, extract in extracts.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
 def read_audit_log(lake: Lake) -> DataFrame:
     """The whole audit log; columns added by later runs read as NULL before."""
     return lake.read(LOG_LAYER, LOG_TABLE)

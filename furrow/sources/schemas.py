@@ -53,6 +53,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
     "order_headers": _ORDERS,
     "order_updates": _ORDERS,
+    "order_exports": StructType(
+        [StructField("exportRow", LongType()), StructField("exportedOn", TimestampNTZType()), *_ORDERS.fields]
+    ),
     "order_details": _schema(
         ("OrderId", LongType()),
         ("ItemId", LongType()),

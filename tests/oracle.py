@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["customers", "addresses", "products", "order_headers", "order_updates", "order_details", "zip_codes"]
+RAW_TABLES = ["customers", "addresses", "products", "order_headers", "order_updates", "order_exports", "order_details", "zip_codes"]
 
 
 def duck_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -37,7 +37,10 @@ def _norm(v):
     return v
 
 
-def assert_same(df, raw_dir: str, sql: str) -> None:
+def assert_same(df, raw_dir: str, sql: str, columns: str | None = None) -> None:
+    """Same rows, repeats counted, and the names and types of ``columns`` if given."""
+    if columns:
+        assert ", ".join(f"{name} {kind}" for name, kind in df.dtypes) == columns
     cols, expected = duck_rows(raw_dir, sql)
     assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())

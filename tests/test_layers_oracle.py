@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from furrow.jobs import layers, layers_sql
+from tests.columns import COLUMNS
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -36,7 +37,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, name, folder):
     raw = data_dir(folder)
-    assert_same(getattr(layers, name)(spark, raw), raw, CASES[name])
+    assert_same(getattr(layers, name)(spark, raw), raw, CASES[name], COLUMNS.get(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
