@@ -12,7 +12,7 @@ other stored row is kept as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import month_key
@@ -44,24 +44,15 @@ def touched_customers(before: DataFrame, batch: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def _null_safe_in(df: DataFrame, col: str, keys: DataFrame, how: str) -> DataFrame:
-    k = keys.select(F.col(keys.columns[0]).alias("_touched"))
-    cond: Column = F.col(col).eqNullSafe(F.col("_touched"))
-    return df.join(k, cond, how)
-
-
 def refresh_silver_orders(lake: Lake, batch: DataFrame) -> None:
     """Judge and enrich the extract's orders and replace their rows in silver
     and dead-letter orders (an order may move from one to the other)."""
     flagged = flag_orders(batch, lake.read("silver", "addresses"), lake.read("silver", "customers"))
     valid, rejected = quality.quarantine(flagged)
-    ids = batch.select("id")
-
-    def replace(layer: str, rows: DataFrame) -> None:
-        kept = lake.read(layer, "orders").join(ids, "id", "left_anti")
-        lake.overwrite(kept.unionByName(rows), layer, "orders")
-
-    run_together(lambda: replace("silver", valid), lambda: replace("dlq", rejected))
+    run_together(
+        lambda: lake.replace_keys(batch, valid, "silver", "orders", ["id"]),
+        lambda: lake.replace_keys(batch, rejected, "dlq", "orders", ["id"]),
+    )
 
 
 def _revenue_of(lake: Lake, orders: DataFrame) -> DataFrame:
@@ -75,17 +66,16 @@ def refresh_monthly(lake: Lake, months: DataFrame) -> None:
     month left with no valid order disappears."""
     orders = lake.read("silver", "orders").join(months, month_key("order_date") == F.col("order_month"), "left_semi")
     fresh = kpis.monthly_kpis(orders, _revenue_of(lake, orders))
-    kept = lake.read("gold", "monthly_kpis").join(months, "order_month", "left_anti")
-    lake.overwrite(kept.unionByName(fresh), "gold", "monthly_kpis")
+    lake.replace_keys(months, fresh, "gold", "monthly_kpis", ["order_month"])
 
 
 def refresh_customers(lake: Lake, customers: DataFrame) -> None:
     """Recompute the given customers of gold customer KPIs from silver orders;
     a customer left with no valid order disappears."""
-    orders = _null_safe_in(lake.read("silver", "orders"), "customer_id", customers, "left_semi")
+    touched = customers.select(F.col("customer_id").alias("_touched"))
+    orders = lake.read("silver", "orders").join(touched, F.col("customer_id").eqNullSafe(F.col("_touched")), "left_semi")
     fresh = kpis.customer_kpis(orders, _revenue_of(lake, orders))
-    kept = _null_safe_in(lake.read("gold", "customer_kpis"), "customer_id", customers, "left_anti")
-    lake.overwrite(kept.unionByName(fresh), "gold", "customer_kpis")
+    lake.replace_keys(customers, fresh, "gold", "customer_kpis", ["customer_id"])
 
 
 def apply_orders_extract(lake: Lake, batch: DataFrame) -> None:

@@ -1,15 +1,20 @@
 """Layer tables stored as Parquet with crash-safe replace, upsert and append.
 
+An upsert writes only the rows that it brings; reading puts them in place of the older
+rows with the same keys. Once they have grown to a share of the table, the next upsert
+writes the whole table anew, so that a row is rewritten a few times at most.
+
 Layout of one table::
 
     <root>/<layer>/<table>/
         v00000001-3fa2c1d0/   snapshot written by an overwrite or an upsert
         s00000002-9b1e77aa/   segment appended after that snapshot
-        v00000003-51c0e2b4/   a later snapshot
+        u00000003-c4d0165e-id/   rows upserted on ``id`` after that
+        v00000004-51c0e2b4/   a later snapshot
 
 Every write goes to a new, uniquely named folder and is visible only once
 Spark's job commit has written its ``_SUCCESS`` marker. The current contents
-are the newest committed snapshot plus the committed segments after it. A
+are the newest committed snapshot plus what was committed after it. A
 write that stops part-way therefore leaves the previous contents readable and
 untouched, and a re-run simply writes another folder. Nothing is renamed, so
 the scheme also holds on object stores where rename is a copy.
@@ -25,13 +30,22 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import and_
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_ENTRY = re.compile(r"^([vs])(\d{8})-[0-9a-f]{8}$")
+# An upsert rewrites the table when the updates since its last snapshot have this share of the
+# snapshot's bytes, or are so many.
+FOLD_SHARE = 0.25
+FOLD_UPDATES = 100
+
+_ENTRY = re.compile(r"^([vsu])(\d{8})-[0-9a-f]{8}(?:-(.+))?$")
+_REMOVED = "_removed"  # true in an update for a key that has no row any more
 _COMMIT_MARKER = "_SUCCESS"
 _NAMES = "names"  # folder of a table with one empty file for each catalog name
 
@@ -46,10 +60,22 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class _Entry:
-    kind: str  # "v" snapshot or "s" appended segment
+    kind: str  # "v" snapshot, "s" appended segment or "u" upserted rows
     seq: int
     path: str
     committed: bool
+    keys: tuple[str, ...] = ()  # of an update
+
+
+def _same_keys(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """True where all keys are equal, NULL being equal to NULL."""
+    return reduce(and_, (a.eqNullSafe(b) for a, b in zip(left, right, strict=True)))
+
+
+def _without(rows: DataFrame, keys: Sequence[str], gone: DataFrame) -> DataFrame:
+    """The ``rows`` whose keys are not among those of ``gone``."""
+    other = gone.select(*[F.col(k).alias(f"_gone_{k}") for k in keys])
+    return rows.join(other, _same_keys([F.col(k) for k in keys], [F.col(f"_gone_{k}") for k in keys]), "left_anti")
 
 
 def check_keys(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
@@ -134,7 +160,8 @@ class Lake:
             if not m:
                 continue
             marker = status.getPath().suffix("/" + _COMMIT_MARKER)
-            out.append(_Entry(m.group(1), int(m.group(2)), status.getPath().toString(), fs.exists(marker)))
+            keys = tuple(unquote(k) for k in m.group(3).split("+")) if m.group(3) else ()
+            out.append(_Entry(m.group(1), int(m.group(2)), status.getPath().toString(), fs.exists(marker), keys))
         return sorted(out, key=lambda e: e.seq)
 
     def _live(self, layer: str, table: str) -> list[_Entry]:
@@ -143,30 +170,43 @@ class Lake:
         base = max((i for i, e in enumerate(committed) if e.kind == "v"), default=None)
         return committed if base is None else committed[base:]
 
-    def _new_entry_path(self, layer: str, table: str, kind: str) -> str:
+    def _new_entry_path(self, layer: str, table: str, kind: str, keys: Sequence[str] = ()) -> str:
         seq = max((e.seq for e in self._entries(layer, table)), default=0) + 1
-        return f"{self.table_path(layer, table)}/{kind}{seq:08d}-{uuid.uuid4().hex[:8]}"
+        suffix = "-" + "+".join(quote(k, safe="") for k in keys) if keys else ""
+        return f"{self.table_path(layer, table)}/{kind}{seq:08d}-{uuid.uuid4().hex[:8]}{suffix}"
+
+    def _fold_due(self, layer: str, table: str) -> bool:
+        """Whether the updates since the last snapshot have grown enough to write the table anew."""
+        sizes = {"v": 0, "s": 0, "u": 0}
+        live = self._live(layer, table)
+        for e in live:
+            fs, p = self._hadoop_path(e.path)
+            sizes[e.kind] += fs.getContentSummary(p).getLength()
+        return sizes["u"] > FOLD_SHARE * (sizes["v"] + sizes["s"]) or sum(e.kind == "u" for e in live) >= FOLD_UPDATES
 
     # -- reading -----------------------------------------------------------
 
     def exists(self, layer: str, table: str) -> bool:
         return bool(self._live(layer, table))
 
-    def snapshot_path(self, layer: str, table: str) -> str | None:
-        """Folder of the newest committed snapshot, or None."""
-        live = self._live(layer, table)
-        return live[0].path if live and live[0].kind == "v" else None
-
     def read(self, layer: str, table: str) -> DataFrame:
         """Current contents; columns added by later writes read as NULL."""
         live = self._live(layer, table)
         if not live:
             raise FileNotFoundError(f"no committed data for {layer}.{table} under {self.root}")
-        paths = [e.path for e in live]
-        reader = self.spark.read
-        if len(paths) > 1:
-            reader = reader.option("mergeSchema", True)
-        return reader.parquet(*paths)
+        rows = None
+        for keys, entries in groupby(live, lambda e: e.keys):
+            paths = [e.path for e in entries]
+            part = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+            if keys:
+                if len(paths) > 1:  # folders sort by the order of the updates
+                    latest = F.max_by(F.struct(*part.columns), F.col("_metadata.file_path")).alias("_latest")
+                    part = part.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(latest).select("_latest.*")
+                rows = _without(rows, keys, part)
+                if _REMOVED in part.columns:
+                    part = part.where(~F.coalesce(_REMOVED, F.lit(False))).drop(_REMOVED)
+            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        return rows
 
     def schema(self, layer: str, table: str) -> StructType | None:
         return self.read(layer, table).schema if self.exists(layer, table) else None
@@ -176,8 +216,8 @@ class Lake:
 
     # -- writing -----------------------------------------------------------
 
-    def _write(self, df: DataFrame, layer: str, table: str, kind: str) -> str:
-        path = self._new_entry_path(layer, table, kind)
+    def _write(self, df: DataFrame, layer: str, table: str, kind: str, keys: Sequence[str] = ()) -> str:
+        path = self._new_entry_path(layer, table, kind, keys)
         df.write.mode("errorifexists").parquet(path)
         for name in self._names(layer, table):
             self._point(name, layer, table)
@@ -209,19 +249,23 @@ class Lake:
         """
         keys = list(keys)
         check_keys(source, keys, allow_null=null_safe)
-        target = self.read(layer, table)
-        source = evolve_to(source, target.schema)
-        if null_safe:
-            src = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = F.col(k).eqNullSafe(F.col(f"_src_{k}"))
-                cond = c if cond is None else cond & c
-            kept = target.join(src, cond, "left_anti")
-        else:
-            kept = target.join(source.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(source, allowMissingColumns=True)
-        return self._write(merged, layer, table, "v")
+        return self._update(source, None, layer, table, keys)
+
+    def replace_keys(self, keys_of: DataFrame, rows: DataFrame, layer: str, table: str, keys: Sequence[str]) -> str:
+        """Put ``rows`` in place of all rows whose keys are in ``keys_of``; a key of
+        ``keys_of`` without new rows leaves the table. The keys of ``rows`` must be unique and in ``keys_of``."""
+        return self._update(rows, keys_of.select(*keys).distinct(), layer, table, list(keys))
+
+    def _update(self, rows: DataFrame, keys_of: DataFrame | None, layer: str, table: str, keys: list[str]) -> str:
+        old = self.schema(layer, table)
+        rows = evolve_to(rows, old)
+        if self._fold_due(layer, table):
+            kept = _without(self.read(layer, table), keys, rows if keys_of is None else keys_of)
+            return self._write(kept.unionByName(rows, allowMissingColumns=True), layer, table, "v")
+        if keys_of is not None:
+            gone = _without(keys_of, keys, rows).withColumn(_REMOVED, F.lit(True))
+            rows = rows.withColumn(_REMOVED, F.lit(False)).unionByName(gone, allowMissingColumns=True)
+        return self._write(rows, layer, table, "u", keys)
 
     def upsert_or_create(
         self, source: DataFrame, layer: str, table: str, keys: Sequence[str], null_safe: bool = False
@@ -269,13 +313,31 @@ class Lake:
         live = self._live(layer, table)
         if not live:
             raise FileNotFoundError(f"no committed data for {layer}.{table}")
-        columns = self.schema(layer, table).fields
-        parts = []
-        for entry in live:
+        how = "CREATE VIEW" if new else "CREATE OR REPLACE VIEW"
+        self.spark.sql(f"{how} {name} COMMENT '{mark}' AS {self._current_sql(live, self.schema(layer, table))}")
+
+    def _current_sql(self, live: Sequence[_Entry], schema: StructType) -> str:
+        """The query that :meth:`read` makes of the entries, as text for a view."""
+        names = ", ".join(f"`{f.name}`" for f in schema.fields)
+
+        def select(entry: _Entry) -> str:
             own = set(self.spark.read.parquet(entry.path).columns)
             listed = [
-                f"`{f.name}`" if f.name in own else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns
+                f"`{f.name}`" if f.name in own else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                for f in schema.fields
             ]
-            parts.append(f"SELECT {', '.join(listed)} FROM parquet.`{entry.path}`")
-        how = "CREATE VIEW" if new else "CREATE OR REPLACE VIEW"
-        self.spark.sql(f"{how} {name} COMMENT '{mark}' AS {' UNION ALL '.join(parts)}")
+            if entry.keys:
+                listed += [_REMOVED if _REMOVED in own else f"false AS {_REMOVED}", f"{entry.seq} AS _seq"]
+            return f"SELECT {', '.join(listed)} FROM parquet.`{entry.path}`"
+
+        query = ""
+        for keys, entries in groupby(live, lambda e: e.keys):
+            part = " UNION ALL ".join(select(e) for e in entries)
+            if keys:
+                by = ", ".join(f"`{k}`" for k in keys)
+                same = " AND ".join(f"o.`{k}` <=> n.`{k}`" for k in keys)
+                part = f"SELECT l.* FROM (SELECT max_by(struct({names}, {_REMOVED}), _seq) AS l FROM ({part}) GROUP BY {by})"
+                query = f"SELECT {names} FROM ({query}) o LEFT ANTI JOIN ({part}) n ON {same}"
+                part = f"SELECT {names} FROM ({part}) WHERE NOT {_REMOVED}"
+            query = f"{query} UNION ALL {part}" if query else part
+        return query

@@ -19,6 +19,7 @@ from furrow.plans.model import flag_orders
 from furrow.sources.lake import Lake
 from furrow.streaming.feeds import AVAILABLE_NOW, ARRIVAL, instant_day, latest_per_key, wall_clock_instant
 
+LINE_SUMS = "order_line_sums"
 ORDER_COLUMNS = ["id", "customerId", "addressId", "createdOn", "deliveryDate", "deliveredOn"]
 
 
@@ -50,20 +51,36 @@ def start_order_ingest(
 def start_line_consolidation(
     lines: DataFrame, lake: Lake, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep one row per (order, item) with summed quantity as lines stream in.
+    """Add up the quantity per (order, item) of each micro-batch as lines stream in.
 
-    The running sums live in the stream's state store (one entry per pair, the
-    size of the table itself); each batch merges the pairs it changed into
-    silver order lines, NULL ids matching NULL.
+    The sums are appended to silver ``order_line_sums`` with the stream (its checkpoint
+    folder) and the batch they come from; a batch that is replayed after a stop finds its
+    rows and adds nothing. No state grows with the stream. :func:`consolidated_lines`
+    adds the batches up.
     """
-    sums = lines.groupBy(F.col("OrderId").alias("order_id"), F.col("ItemId").alias("item_id")).agg(
-        F.sum("Quantity").alias("quantity")
-    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        lake.upsert_or_create(batch, "silver", "order_details", ["order_id", "item_id"], null_safe=True)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if lake.exists("silver", LINE_SUMS):
+            done = lake.read("silver", LINE_SUMS).where((F.col("stream") == checkpoint) & (F.col("batch") == batch_id))
+            if not done.isEmpty():
+                return
+        sums = batch.groupBy(F.col("OrderId").alias("order_id"), F.col("ItemId").alias("item_id")).agg(
+            F.sum("Quantity").alias("quantity")
+        )
+        origin = {"stream": F.lit(checkpoint), "batch": F.lit(batch_id).cast("long")}
+        lake.append(sums.withColumns(origin), "silver", LINE_SUMS)
+
+    return _start(lines, checkpoint, trigger).foreachBatch(add).start()
+
+
+def consolidated_lines(lake: Lake) -> DataFrame:
+    """One row per (order, item) with the quantity of all lines streamed so far; NULL is an id of its own."""
+    return lake.read("silver", LINE_SUMS).groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
+
 
-    return _start(sums, checkpoint, trigger, "update").foreachBatch(merge).start()
+def store_consolidated_lines(lake: Lake) -> None:
+    """Write the consolidated lines to silver order lines, for the jobs that read them there."""
+    lake.overwrite(consolidated_lines(lake), "silver", "order_details")
 
 
 def start_monthly_kpis(

@@ -250,3 +250,29 @@ def test_silver_build_takes_the_postal_lookup_as_csv(spark, scratch):
     codes = Lake(spark, f"{scratch}/lake").read("silver", "addresses")
     expected = OrderModel.from_raw(spark, raw).silver_addresses
     assert codes.where("postal_code like '0%'").count() == expected.where("postal_code like '0%'").count() > 0
+
+
+def test_updates_leave_stored_files_alone_until_they_are_many(spark, scratch):
+    lake = Lake(spark, scratch)
+    shape = "id long, part long, v string"
+    lake.overwrite(spark.range(5000).selectExpr("id", "cast(null as long) part", "uuid() v"), "t", "x")
+    (name,) = lake.register("t", {"x": "x"}, database="furrow_test_updates")
+    first = set(lake.read("t", "x").inputFiles())
+    keys = ["id", "part"]
+    lake.upsert(spark.createDataFrame([(1, None, "a"), (9000, None, "b")], shape), "t", "x", keys, null_safe=True)
+    lake.upsert(spark.createDataFrame([(1, None, "c"), (2, None, None)], shape), "t", "x", keys, null_safe=True)
+    ids = spark.createDataFrame([(2, None), (3, None), (4, None)], "id long, part long")
+    lake.replace_keys(ids, spark.createDataFrame([(3, None, "d")], shape), "t", "x", keys)
+    lake.append(spark.createDataFrame([(4, None, "e")], shape), "t", "x")
+    lake.upsert(spark.createDataFrame([(5, None, "f")], shape), "t", "x", keys, null_safe=True)
+    assert first < set(lake.read("t", "x").inputFiles())
+    for rows in (lake.read("t", "x"), spark.table(name)):
+        assert rows.count() == 5000
+        found = dict(rows.where("id < 6 or id = 9000").select("id", "v").collect())
+        assert found.pop(0)
+        assert found == {1: "c", 3: "d", 4: "e", 5: "f", 9000: "b"}
+    lake.upsert(spark.range(3000).selectExpr("id", "cast(null as long) part", "uuid() v"), "t", "x", keys, null_safe=True)
+    lake.upsert(spark.createDataFrame([(1, None, "h")], shape), "t", "x", keys, null_safe=True)
+    assert not first & set(lake.read("t", "x").inputFiles())
+    assert lake.read("t", "x").where("id = 1").select("v").collect() == [("h",)]
+    assert lake.row_count("t", "x") == 5001
