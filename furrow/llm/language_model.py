@@ -1,16 +1,10 @@
-"""Language-model scores by context-tree weighting.
-
-A byte is eight binary choices. For each choice, every recent context of up to
-``ORDER`` bytes has Krichevsky-Trofimov counts, and the tree mixes the estimates of all
-depths with the weights that the training texts earned them. The logarithms of the
-mixed probabilities, summed over a text, are its code length.
-"""
+"""Language-model scores: the probability of each text by a context tree of its bytes, beside
+that of its words by their smoothed counts."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,150 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import words as w
+from furrow.llm.context_tree import byte_runs, run_probabilities
 from furrow.session import cut_lineage
 
-ORDER = 5
-# Nodes of the tree that scoring keeps: the most visited one for each of so many slots (16 bytes each).
+# Runs of bytes that scoring looks up in memory: the most frequent one for each of so many
+# slots (12 bytes each). All others are joined.
 SLOTS = 2_097_143
 # Words with at least 1/FREQUENT of all tokens are looked up in memory: at most so many can exist.
 FREQUENT = 1 << 18
-CACHE = 1 << 21
-END = np.uint64(0)
-
-
-def byte_runs(block: w.Block, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each text, and a zero for its end, with the ``order`` bytes before it, packed
-    into an integer (the latest lowest), and its document. Nothing stands before a text but zeros."""
-    n = len(block)
-    size = np.diff(block.offsets)
-    offsets = np.concatenate([[0], np.cumsum(size + 1)])
-    doc = np.repeat(np.arange(n), size + 1)
-    data = np.zeros(offsets[-1], np.uint64)
-    inside = np.ones(len(data), bool)
-    inside[offsets[1:] - 1] = False
-    data[inside] = w.LOWER[block.data]
-    runs = data.copy()
-    for k in range(1, order + 1):
-        runs[k:] |= data[:-k] << np.uint64(8 * k)
-    for k in range(order):  # the first bytes of a text don't see the text before it
-        first = offsets[:-1][size >= k] + k
-        runs[first] &= np.uint64(256 ** (k + 1) - 1)
-    return runs, doc
-
-
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, four steps up where it is exact to about 1e-8."""
-    y = x + 4
-    series = (y - 0.5) * F.ln(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.ln(x * (x + 1) * (x + 2) * (x + 3))
-
-
-def _log_kt(zeros: Column, ones: Column) -> Column:
-    """Log probability that the Krichevsky-Trofimov estimator gives to the counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-
-
-def _node_key(depth: int) -> Column:
-    return F.col("context") * 2048 + F.col("choice") * 8 + depth
-
-
-def fit_tree(texts: DataFrame) -> DataFrame:
-    """The context tree of the column ``text``: for each node its ``key``, visits, the
-    probability of a one, and the weight of its own estimate against deeper ones.
-
-    Runs of bytes are counted over all texts; each depth sums the counts and weighted
-    probabilities of the one below.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in w.text_blocks(batch.column(0)):
-                runs, n = np.unique(byte_runs(block)[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
-
-    runs = texts.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    byte = F.col("run").bitwiseAND(255)
-    choices = [
-        F.struct(
-            (F.shiftright(byte, 8 - k) + (1 << k)).alias("choice"), F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit")
-        )
-        for k in range(8)
-    ]
-    level = (
-        runs.select(F.shiftright("run", 8).alias("context"), "n", F.explode(F.array(*choices)).alias("x"))
-        .groupBy("context", "x.choice")
-        .agg(F.sum(F.col("n") * (1 - F.col("x.bit"))).alias("zeros"), F.sum(F.col("n") * F.col("x.bit")).alias("ones"))
-        .select("*", _log_kt(F.col("zeros"), F.col("ones")).alias("weighted"), F.lit(1.0).alias("own"))
-    )
-    levels = []
-    for depth in range(ORDER, -1, -1):
-        level = cut_lineage(level)
-        visits = F.col("zeros") + F.col("ones")
-        levels.append(level.select(_node_key(depth).alias("key"), visits.alias("visits"), ((F.col("ones") + 0.5) / (visits + 1)).alias("one"), "own"))
-        if depth:
-            shorter = F.col("context").bitwiseAND(256 ** (depth - 1) - 1)
-            half = _log_kt(F.col("zeros"), F.col("ones")) + math.log(0.5)
-            deeper = F.col("deeper") + math.log(0.5)
-            mixed = F.greatest("half", "split") + F.log1p(F.exp(-F.abs(F.col("half") - F.col("split"))))
-            level = (
-                level.groupBy(shorter.alias("context"), "choice")
-                .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
-                .withColumns({"half": half, "split": deeper})
-                .withColumn("weighted", mixed)
-                .select("context", "choice", "zeros", "ones", "weighted", F.exp(F.col("half") - F.col("weighted")).alias("own"))
-            )
-    return reduce(DataFrame.union, levels)
-
-
-class Tree:
-    """The kept nodes in arrays, by slot."""
-
-    def __init__(self, nodes: DataFrame):
-        best = nodes.groupBy(F.pmod("key", F.lit(SLOTS)).alias("slot")).agg(F.max(F.struct("visits", "key", "one", "own")).alias("node"))
-        table = best.select("slot", "node.key", F.col("node.one").cast("float"), F.col("node.own").cast("float")).toArrow()
-        slot = table.column(0).to_numpy()
-        self.keys = np.full(SLOTS, -1, np.int64)
-        self.one, self.own = np.zeros(SLOTS, np.float32), np.zeros(SLOTS, np.float32)
-        for values, column in zip((self.keys, self.one, self.own), table.columns[1:], strict=True):
-            values[slot] = column.to_numpy()
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run after the bytes before it.
-
-        Runs recur all the time: a table of ``CACHE`` entries keeps what was worked out last.
-        """
-        if not hasattr(self, "seen"):
-            self.seen, self.known = np.full(CACHE, -1, np.int64).view(np.uint64), np.zeros(CACHE)
-        slot = (runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CACHE.bit_length() + 1)
-        out, new = self.known[slot], np.flatnonzero(self.seen[slot] != runs)
-        fresh, first, which = np.unique(runs[new], return_index=True, return_inverse=True)
-        values = self.mixed_log10(fresh)
-        out[new] = values[which]
-        self.seen[slot[new[first]]] = fresh
-        self.known[slot[new[first]]] = values
-        return out
-
-    def mixed_log10(self, runs: np.ndarray) -> np.ndarray:
-        runs = runs.view(np.int64)
-        byte, total = runs & 255, np.zeros(len(runs))
-        for k in range(8):
-            choice, bit = (1 << k) + (byte >> (8 - k)), (byte >> (7 - k)) & 1
-            mixed = np.full(len(runs), np.nan, np.float32)
-            for depth in range(ORDER, -1, -1):
-                key = ((runs >> 8) & (256**depth - 1)) * 2048 + choice * 8 + depth
-                slot = key % SLOTS
-                one, own = self.one[slot], self.own[slot]
-                here = np.where(np.isnan(mixed), one, own * one + (1 - own) * mixed)
-                mixed = np.where(self.keys[slot] == key, here, mixed)
-            one = np.nan_to_num(mixed, nan=0.5)
-            total += np.log10(np.where(bit == 1, one, 1 - one))
-        return total
+END, TOP_BIT = np.uint64(0), np.uint64(1 << 63)
 
 
 def _tokens(block: w.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and of one end per text, with their documents."""
+    """Hashes of all words and of one end per text, with their documents. The top bit is
+    set, so that no hash is equal to a run of bytes."""
     words, ends = block.spans(), np.arange(len(block))
-    return np.concatenate([words.hash, np.full(len(ends), END)]), np.concatenate([words.doc, ends])
+    return np.concatenate([words.hash, np.full(len(ends), END)]) | TOP_BIT, np.concatenate([words.doc, ends])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -177,34 +43,55 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _score(tree, frequent, smooth: float, total: int, distinct: int):
-    """Per text: both scores as far as memory holds the counts, and the other words."""
+def _frequent_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The runs kept in memory and their log10 probabilities, by slot."""
+    best = runs.groupBy(F.pmod("run", F.lit(SLOTS)).alias("slot")).agg(F.max(F.struct("n", "run", "log10")).alias("top"))
+    table = best.select("slot", "top.run", "top.log10").toArrow()
+    slot, run, value = (c.to_numpy() for c in table.columns)
+    keys, values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
+    keys[slot], values[slot] = run, value
+    return keys, values
+
+
+def _frequent_words(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.where(F.col("n") * FREQUENT >= total).toArrow()
+    word, n = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
+    order = np.argsort(word)
+    return word[order], n[order]
+
+
+def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: int):
+    """Per text: both scores as far as memory holds the values, and the other words and runs."""
     floor = math.log10(total + smooth * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
+        (keys, values), (known, counts) = frequent_runs.value, frequent_words.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             for block in w.text_blocks(batch.column(1)):
                 n = len(block)
-                runs, doc = byte_runs(block)
-                model = np.bincount(doc, tree.value.log10(runs), n)
+                runs, run_doc = byte_runs(block)
+                slot = runs % SLOTS
+                found = keys[slot] == runs
+                model = np.bincount(run_doc[found], values[slot[found]], n)
                 tokens, doc = _tokens(block)
                 at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
                 hit = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
                 n_tokens = np.bincount(doc, minlength=n)
                 base = np.bincount(doc[hit], np.log10(counts[at[hit]] + smooth), n) - n_tokens * floor
-                order = np.argsort(doc[~hit], kind="stable")
-                rare, begin = tokens[~hit][order], np.concatenate([[0], np.cumsum(np.bincount(doc[~hit], minlength=n))])
+                rare = np.concatenate([tokens[~hit].view(np.int64), runs[~found]])
+                rare_doc = np.concatenate([doc[~hit], run_doc[~found]])
+                begin = np.concatenate([[0], np.cumsum(np.bincount(rare_doc, minlength=n))])
+                rare = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(rare[np.argsort(rare_doc, kind="stable")]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row + np.arange(n)),
                         batch.column(0)[block.first : block.last],
                         pa.array(n_tokens),
                         pa.array(np.bincount(doc[hit], minlength=n)),
-                        pa.array(base),
-                        pa.array(model),
-                        pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(rare.view(np.int64))),
+                        pa.array(base, pa.float64()),
+                        pa.array(model, pa.float64()),
+                        rare,
                     ],
                     ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
@@ -222,31 +109,33 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
     ``train_tokens`` all of training. NULL reads as empty; without training rows every choice is even.
     Repeated rows count in training as often as they occur and are scored alike; other columns are ignored.
     """
-    rows = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = rows.where(~F.coalesce("held_out", F.lit(False)))
+    rows = docs.select("doc_id", "text", (~F.coalesce(held_out, F.lit(False))).alias("training"))
     context = docs.sparkSession.sparkContext
-    tree = context.broadcast(Tree(fit_tree(training)))
-    counts = cut_lineage(count_words(training))
+    runs = cut_lineage(run_probabilities(rows))
+    counts = cut_lineage(count_words(rows.where("training")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.where(F.col("n") * FREQUENT >= total).toArrow()
-    often = {k: often.column(k).to_numpy() for k in ("word", "n")}
-    order = np.argsort(often["word"].view(np.uint64))
-    frequent = context.broadcast((often["word"].view(np.uint64)[order], often["n"][order]))
+    frequent = context.broadcast(_frequent_runs(runs)), context.broadcast(_frequent_words(counts, total))
     schema = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
     texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    scored = cut_lineage(texts.mapInArrow(_score(tree, frequent, smooth, total, distinct), schema))
-    found = F.coalesce("n", F.lit(0))
+    scored = cut_lineage(texts.mapInArrow(_score(*frequent, smooth, total, distinct), schema))
+    values = counts.where(F.col("n") * FREQUENT < total).select("word", "n", F.log10(F.col("n") + smooth).alias("log10"))
+    values = values.union(runs.select("run", F.lit(None).cast("long"), "log10"))
+    is_run = F.col("key") >= 0
     rare = (
-        scored.select(F.col("row").alias("of_row"), F.explode("rare").alias("rare_word"))
-        .join(counts.where(F.col("n") * FREQUENT < total), F.col("rare_word") == F.col("word"), "left")
+        scored.select(F.col("row").alias("of_row"), F.explode("rare").alias("key"))
+        .join(values, F.col("key") == F.col("word"), "left")
         .groupBy("of_row")
-        .agg(F.count("n").alias("more_known"), F.sum(F.log10(found + smooth)).alias("more_score"))
+        .agg(
+            F.count("n").alias("more_known"),
+            F.sum(F.when(~is_run, F.coalesce("log10", F.lit(math.log10(smooth))))).alias("more_base"),
+            F.sum(F.when(is_run, F.col("log10"))).alias("more_score"),
+        )
     )
     return scored.join(rare, F.col("row") == F.col("of_row"), "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )

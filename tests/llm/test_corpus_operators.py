@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import (
     chunk_dedup,
+    context_tree,
     decontaminate,
     language_model,
     line_dedup,
@@ -257,3 +258,58 @@ def test_odd_rows_in_groups_and_mix(odd):
     assert len(groups) == 7 and all(r.component_id == r.doc_id for r in groups)
     mixed = mixing.mixed_documents(odd)
     assert mixed.columns == odd.columns and mixed.count() >= 3
+
+
+def plain_tree_score(training: list[bytes], text: bytes, order: int) -> float:
+    """log10 probability of a text by a context tree that is written out node by node."""
+    counts = Counter()
+
+    def choices(data: bytes):
+        for i, byte in enumerate(data + b"\0"):
+            before = data[max(0, i - order) : i].rjust(order, b"\0")
+            for k in range(8):
+                yield before, (1 << k) + (byte >> (8 - k)), byte >> (7 - k) & 1
+
+    for before, choice, bit in (x for data in training for x in choices(data)):
+        for depth in range(order + 1):
+            counts[before[order - depth :], choice, bit] += 1
+    below = {}
+    for context, choice in {(c, x) for c, x, _ in counts}:
+        below.setdefault((context[1:], choice), set()).add(context) if context else None
+
+    def estimate(context, choice):
+        zeros, ones = counts[context, choice, 0], counts[context, choice, 1]
+        log = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        return log, (ones + 0.5) / (zeros + ones + 1), zeros + ones
+
+    def weighted(context, choice):
+        own = estimate(context, choice)[0]
+        if len(context) == order:
+            return own
+        deeper = sum(weighted(c, choice) for c in below[context, choice])
+        return math.log(0.5 * math.exp(own) + 0.5 * math.exp(deeper))
+
+    def one(before, choice, depth):
+        context = before[order - depth :]
+        log, here, _ = estimate(context, choice)
+        if depth == order or not estimate(before[order - depth - 1 :], choice)[2]:
+            return here
+        share = 0.5 * math.exp(log - weighted(context, choice))
+        return share * here + (1 - share) * one(before, choice, depth + 1)
+
+    total = 0.0
+    for before, choice, bit in choices(text):
+        p = one(before, choice, 0) if estimate(b"", choice)[2] else 0.5
+        total += math.log10(p if bit else 1 - p)
+    return total
+
+
+@pytest.mark.parametrize("slots", [language_model.SLOTS, 7])
+def test_context_tree_equals_plain_one(spark, monkeypatch, slots):
+    monkeypatch.setattr(language_model, "SLOTS", slots)  # with few slots, nearly all runs are joined
+    monkeypatch.setattr(context_tree, "CHUNK", 10)
+    texts = {1: "the cat sat on the mat", 2: "the hat of the cat", 3: "ä cat", 4: "", 10: "that cat sat", 11: "über 7 mats"}
+    got = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, texts), F.col("doc_id") >= 10).collect()}
+    training = [t.encode() for k, t in texts.items() if k < 10]
+    for k, text in texts.items():
+        assert got[k] == pytest.approx(plain_tree_score(training, text.encode(), context_tree.ORDER), rel=1e-5)
