@@ -148,7 +148,7 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flags = batch.column(1).to_numpy(zero_copy_only=False)
-            for block in w.text_blocks(batch.column(0)):
+            for block in w.text_blocks(batch.column(0), 4 * w.BLOCK_BYTES):
                 runs, doc = byte_runs(block)
                 training = flags[block.first : block.last][doc]
                 for part, learns in ((runs[training], 1), (runs[~training], 0)):
@@ -162,8 +162,10 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
 
     suffix = F.shiftright("run", 8).bitwiseAND(256**SPLIT - 1)
     counted = texts.select("text", "training").mapInArrow(count, "run bigint, n bigint, seen bigint")
-    counted = counted.groupBy("run").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
-    runs = cut_lineage(counted.repartition(suffix).sortWithinPartitions(suffix))
+    # One shuffle, by the end of the context, serves both the sums and the subtrees.
+    counted = counted.withColumn("suffix", suffix).repartition("suffix").groupBy("suffix", "run")
+    counted = counted.agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+    runs = cut_lineage(counted.sortWithinPartitions("suffix").drop("suffix"))
     sums = runs.mapInArrow(gather, "key bigint, zeros double, ones double, deeper double").groupBy("key")
     # At most 255 choices after each pair of bytes.
     table = sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toArrow()
