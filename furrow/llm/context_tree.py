@@ -24,6 +24,7 @@ from furrow.session import cut_lineage
 
 ORDER = 6
 SPLIT = 3
+HELD = 1 << 22  # counts that a task adds up before it passes them on
 CHUNK = 1 << 18  # runs of bytes that a task works on at a time, or one subtree if that is larger
 
 
@@ -141,11 +142,28 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         yield tuple(np.concatenate(held, axis=1))
 
 
+def _add_up(rows: np.ndarray) -> np.ndarray:
+    """One column per run of (run, n, seen), with the sums of its counts."""
+    run, place = np.unique(rows[0], return_inverse=True)
+    return np.stack([run, *(np.bincount(place, x, len(run)).astype(np.int64) for x in rows[1:])])
+
+
 def run_probabilities(texts: DataFrame) -> DataFrame:
     """log10 probability of the last byte of every run of bytes (``run``, ``n`` times in all)
     in the column ``text``, by the tree of the rows whose column ``training`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.int64)
+        for part in count_blocks(batches):
+            held = np.concatenate([held, part], axis=1)
+            if held.shape[1] > HELD:
+                held = _add_up(held)
+                if held.shape[1] > HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["run", "n", "seen"])
+                    held = held[:, :0]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(held)], ["run", "n", "seen"])
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             flags = batch.column(1).to_numpy(zero_copy_only=False)
             for block in w.text_blocks(batch.column(0), 4 * w.BLOCK_BYTES):
@@ -153,7 +171,7 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
                 training = flags[block.first : block.last][doc]
                 for part, learns in ((runs[training], 1), (runs[~training], 0)):
                     run, n = np.unique(part, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (run, n, n * learns)], ["run", "n", "seen"])
+                    yield np.stack([run, n, n * learns])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, _, seen in _chunks(batches):
