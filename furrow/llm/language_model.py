@@ -18,7 +18,7 @@ from furrow.session import cut_lineage, scratch_path
 
 # Runs of bytes that scoring looks up in memory: the most frequent one for each of so many
 # slots (12 bytes each). All others are joined.
-SLOTS = 2_097_143
+SLOTS = 4_194_301
 # Words with at least 1/FREQUENT of all tokens are looked up in memory: at most so many can exist.
 FREQUENT = 1 << 18
 END, TOP_BIT = np.uint64(0), np.uint64(1 << 63)
