@@ -1,9 +1,10 @@
 """Repeated passages by content-defined chunking.
 
-A gear hash rolls over the bytes of each text and cuts it where the hash has a
-given form. The cuts depend on the last 32 bytes only, so a passage is cut alike wherever
-it stands, whatever was inserted before it. Chunks with the same
-digest in several documents, joined where they follow each other, are the repeated passages.
+A gear hash rolls over the bytes of each text and cuts it where the hash is the smallest
+around. The cuts depend on nearby bytes only, so a passage is cut alike wherever
+it stands, whatever was inserted before it. Each chunk is known by a digest that runs on over the
+next ones up to the shortest length that counts. Chunks with the same digest in several
+documents, joined where they overlap, are the repeated passages.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from furrow.llm import words as w
 
-CUT_BITS = 5  # one cut in 2**CUT_BITS bytes on average
+REACH = 16  # bytes that decide whether a place is a candidate for a cut
+LONGEST = 48  # longest chunk; the average one has half of it
 MIN_CHARS = 120  # shortest passage that counts, in bytes of UTF-8 without the white space
 
 _GEAR = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
-SCHEMA = "doc_id bigint, start bigint, length bigint, digest bigint"
+SCHEMA = "doc_id bigint, start bigint, digest bigint"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -37,79 +39,102 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunk_block(block: w.Block, cut_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, first byte, length and digest of each chunk of a block.
+def _over(best: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest or largest of each ``length`` values in a row."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        values = best(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where chunks start: the places with the smallest hash of any ``LONGEST`` places in a row within a document.
+
+    The low bits of the gear hash know the last ``REACH`` bytes only. Neighbouring documents have no influence.
+    """
+    if len(data) < LONGEST:
+        return np.zeros(0, np.int64)
+    hashes = (gear_hashes(data) & np.uint32(2**REACH - 1)).astype(np.int32)
+    into = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    hashes[into < REACH - 1] = 2**REACH
+    least = _over(np.minimum, hashes, LONGEST)
+    least[into[LONGEST - 1 :] < LONGEST - 1] = -1  # these places lie in two documents
+    edge = np.full(LONGEST - 1, -1, np.int32)
+    return np.flatnonzero(hashes == _over(np.maximum, np.concatenate([edge, least, edge]), LONGEST))
+
+
+def chunk_block(block: w.Block, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and first byte of each chunk of a block, and the digest of ``min_chars`` bytes from there.
 
     White space and the case of A-Z don't count: they are taken out first,
-    and the positions refer to what is left.
+    and the positions refer to what is left. Chunks nearer to the end of their text are left out.
     """
     solid = ~w.WHITE_SPACE[block.data]
     data, offsets = w.LOWER[block.data[solid]], np.concatenate([[0], np.cumsum(block.count(solid))])
-    if not len(data):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
-    cut = (gear_hashes(data) >> np.uint32(32 - cut_bits)) == 0
-    cut[offsets[1:][np.diff(offsets) > 0] - 1] = True
-    end = np.flatnonzero(cut) + 1
-    start = np.concatenate([[0], end[:-1]])
+    start = cuts(data, offsets)
     doc = np.searchsorted(offsets, start, "right") - 1
-    digest = w.span_hashes(data, start, end) + (end - start).astype(np.uint64)
-    return doc, start - offsets[doc], end - start, digest.view(np.int64)
+    whole = start + min_chars <= offsets[doc + 1]
+    start, doc = start[whole], doc[whole]
+    if not len(start):
+        none = np.zeros(0, np.int64)
+        return none, none, none
+    return doc, start - offsets[doc], w.span_hashes(data, start, start + min_chars).view(np.int64)
 
 
-def chunks(docs: DataFrame, cut_bits: int = CUT_BITS) -> DataFrame:
-    """The chunks of each text: ``doc_id``, ``start``, ``length`` (bytes without white space), ``digest``."""
+def chunks(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The chunks of each text: ``doc_id``, ``start`` (in bytes without white space), ``digest``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in w.text_blocks(batch.column(1)):
-                doc, *columns = chunk_block(block, cut_bits)
+                doc, *columns = chunk_block(block, min_chars)
                 ids = batch.column(0)[block.first : block.last].take(pa.array(doc))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, *(pa.array(x) for x in columns)], ["doc_id", "start", "length", "digest"]
-                )
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(x) for x in columns)], ["doc_id", "start", "digest"])
 
     texts = docs.where("doc_id is not null and text is not null")
     return texts.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(cut, SCHEMA)
 
 
-def repeated_passages(docs: DataFrame, cut_bits: int = CUT_BITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Passages that a document shares with another one: ``doc_id``, ``start``, ``length``,
     ``n_chunks``, ``first_doc_id`` and ``kept``.
 
-    A passage is a run of chunks that each occur in at least two documents and
-    measure ``min_chars`` together; positions count bytes of UTF-8 without white space.
-    ``first_doc_id`` is the smallest id that holds a chunk of it, ``kept`` tells that this is the document
-    itself, whose copy would stay. NULL and empty texts have no chunks, rows without an id are left
+    Positions count bytes of UTF-8 without white space. Every passage has at least ``min_chars``
+    of them, all found in ``first_doc_id``, the smallest id that holds them; ``kept`` tells that this is the
+    document itself, whose copy stays. Where the first document changes, a new passage
+    begins, which may overlap the one before. Dropping all that lies in a passage that isn't kept
+    leaves each repeated text in exactly one document.
+
+    Shared texts of ``min_chars + LONGEST + REACH`` bytes are always found, shorter ones if a cut
+    falls early enough; up to ``LONGEST + REACH`` bytes at either end may be missing from a passage.
+    NULL and empty texts have no chunks, rows without an id are left
     out, rows that repeat an id are one document with its passages given once.
 
     Only the smallest and the largest holder of each digest are gathered, which
-    combine before the shuffle: no task sees all copies of a frequent passage. The digest
-    has 64 bits; a chance match would have to cover ``min_chars`` to show.
+    combine before the shuffle: no task sees all copies of a frequent passage.
     """
-    found = chunks(docs, cut_bits)
+    found = chunks(docs, min_chars)
     shared = (
         found.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_holder"), F.max("doc_id").alias("last_holder"))
-        .where("first_holder < last_holder")
-        .select("digest", "first_holder")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_holder"))
+        .where("first_doc_id < last_holder")
+        .select("digest", "first_doc_id")
     )
-    again = found.join(shared, "digest").select("doc_id", "start", "length", "first_holder").distinct()
-    before = F.max(F.col("start") + F.col("length")).over(
-        Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    again = found.join(shared, "digest").select("doc_id", "start", "first_doc_id").distinct()
+    in_order = Window.partitionBy("doc_id").orderBy("start", "first_doc_id")
+    goes_on = (F.col("start") <= F.lag("start").over(in_order) + min_chars) & (
+        F.col("first_doc_id") == F.lag("first_doc_id").over(in_order)
     )
-    broken = F.when(F.col("start") <= before, 0).otherwise(1)
-    passage = F.sum("broken").over(Window.partitionBy("doc_id").orderBy("start", "length"))
     return (
-        again.withColumn("broken", broken)
-        .withColumn("passage", passage)
-        .groupBy("doc_id", "passage")
+        again.withColumn("begins", F.when(goes_on, 0).otherwise(1))
+        .withColumn("passage", F.sum("begins").over(in_order))
+        .groupBy("doc_id", "passage", "first_doc_id")
         .agg(
             F.min("start").alias("start"),
-            (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("length"),
+            (F.max("start") + min_chars - F.min("start")).alias("length"),
             F.count("*").alias("n_chunks"),
-            F.min("first_holder").alias("first_doc_id"),
         )
-        .where(F.col("length") >= min_chars)
         .select("doc_id", "start", "length", "n_chunks", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept"))
     )

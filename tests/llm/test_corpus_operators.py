@@ -170,6 +170,17 @@ def test_repeated_passages_resist_shifts(spark, odd):
     assert chunk_dedup.gear_hashes(data).tolist() == plain
 
 
+def test_one_copy_of_each_repeated_text_stays(spark):
+    rng = random.Random(16)
+    a, b = prose(rng, 120), prose(rng, 120)
+    solid = b.replace(" ", "")
+    # Document 0 holds short pieces of b, document 1 all of a.
+    pieces = " ".join(prose(rng, 5) + solid[k : k + 40] for k in range(0, len(solid), 20))
+    texts = {0: pieces, 1: f"{prose(rng, 50)} {a}", 5: f"{a} {b}", 7: f"{prose(rng, 30)} {b}"}
+    found = {(r.doc_id, r.first_doc_id, r.kept) for r in chunk_dedup.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False)}
+
+
 def test_language_model_prefers_what_it_knows(spark, odd):
     rng = random.Random(7)
     vocabulary = prose(rng, 60).split()
