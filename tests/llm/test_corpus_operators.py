@@ -181,6 +181,16 @@ def test_one_copy_of_each_repeated_text_stays(spark):
     assert found == {(1, 1, True), (5, 1, False), (5, 5, True), (7, 5, False)}
 
 
+def test_all_passages_of_51_words_are_found(spark):
+    rng = random.Random(17)
+    texts = {}
+    for k in range(0, 1000, 2):
+        shared = " ".join("".join(rng.choices("abcdefghij", k=rng.choice([4, 5, 5, 6, 6]))) for _ in range(51))
+        texts |= {k + i: f"{prose(rng, rng.randint(0, 60))} {shared} {prose(rng, rng.randint(0, 60))}" for i in (0, 1)}
+    found = {(r.doc_id, r.first_doc_id) for r in chunk_dedup.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(k, k - k % 2) for k in texts}
+
+
 def test_language_model_prefers_what_it_knows(spark, odd):
     rng = random.Random(7)
     vocabulary = prose(rng, 60).split()
