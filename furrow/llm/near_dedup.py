@@ -5,7 +5,8 @@ class at once. Classes are then branched by minwise tokens: a tree sends each
 class down the path that its own minimum shingle hashes choose, so that similar
 sets tend to stay together and others part. Small nodes are compared
 exhaustively, large ones branch on; independent trees repeat this until a pair
-at the threshold is missed with negligible probability.
+at the threshold is missed with negligible probability. What a large node still holds apart
+after that is compared with all of the node.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ TOKENS = 60  # minwise tokens per document
 TREES = 10
 DEPTH = 3  # tokens that choose the first nodes of a tree
 LEVELS = 2  # times that a large node branches on, by DEPTH - 1 more tokens each
-SMALL = 24  # largest node that is compared exhaustively
+SMALL = 24  # largest node that is compared exhaustively at once
+BLOCK = 512  # members of a large node that one comparison takes from either side
 
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -123,13 +126,18 @@ def _members() -> Column:
     return F.collect_list(F.struct("rep", "tokens")).alias("members")
 
 
+def _roots(classes: DataFrame, *columns: str) -> DataFrame:
+    """The first node of each class in every tree: ``columns``, ``tree`` and ``node``."""
+    roots = [F.struct(F.lit(t).alias("tree"), _node(t, 0, DEPTH).alias("node")) for t in range(TREES)]
+    return classes.select(*columns, F.explode(F.array(*roots)).alias("root")).select(*columns, "root.*")
+
+
 def _candidates(classes: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of classes that share a node and whose tokens allow the similarity:
     first members of large nodes with all others, and pairs of small nodes."""
     stars, pairs = [], []
-    roots = [F.struct(F.lit(t).alias("tree"), _node(t, 0, DEPTH).alias("node")) for t in range(TREES)]
     tokens = classes.select(F.col("rep").alias("owner"), "tokens")
-    at = classes.select("rep", F.explode(F.array(*roots)).alias("root")).select("rep", "root.*")
+    at = _roots(classes, "rep")
     edge = "a bigint, b bigint"
     for level in range(LEVELS + 1):
         nodes = at.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1")
@@ -144,7 +152,7 @@ def _candidates(classes: DataFrame, threshold: int) -> tuple[DataFrame, DataFram
         spokes = spokes.join(hubs, F.col("first") == F.col("owner")).select("first", "rep", "of_first", "tokens")
         stars.append(spokes.mapInArrow(_compare_with_first(threshold), edge))
         if level == LEVELS:
-            # What still shares a node has nearly equal tokens: compare within parts of it, other ones in each tree.
+            # What still shares a node has nearly equal tokens: parts of it, other ones in each tree, link most of it.
             part = F.pmod(F.xxhash64("rep", "node"), F.ceil(F.col("n") / (SMALL // 2)))
             rest = large.groupBy("node", part.alias("part")).agg(_members())
             pairs.append(rest.select("members").mapInArrow(_compare_nodes(threshold), edge))
@@ -194,6 +202,86 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(_confirm(threshold), "a bigint, b bigint")
 
 
+def _count_shared(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each of ``b``; ``of_a`` and ``of_b`` tell the set of each value."""
+    values, column, often = np.unique(b, return_inverse=True, return_counts=True)
+    at = np.minimum(np.searchsorted(values, a), len(values) - 1)
+    known = values[at] == a
+    at, of_a = at[known], of_a[known]
+    owner = np.zeros(len(values), np.int64)
+    owner[column] = of_b
+    once = often[at] == 1
+    shared = np.bincount(of_a[once] * shape[1] + owner[at[once]], minlength=shape[0] * shape[1])
+    shared = shared.reshape(shape).astype(np.float32)
+    place = np.where(often > 1, np.cumsum(often > 1) - 1, -1)
+    for first in range(0, int((often > 1).sum()), 4096):
+        sides = []
+        for rows, columns, n in ((of_a, place[at], shape[0]), (of_b, place[column], shape[1])):
+            here = (columns >= first) & (columns < first + 4096)
+            side = np.zeros((n, 4096), np.float32)
+            side[rows[here], columns[here] - first] = 1
+            sides.append(side)
+        shared += sides[0] @ sides[1].T
+    return shared
+
+
+def _link_groups(threshold: int):
+    def link(table: pa.Table) -> pa.Table:
+        sides = []
+        for left in (True, False):
+            part = table.filter(pc.equal(table["left"], left))
+            sets = [np.frombuffer(x, np.uint64) for x in part["shingles"].to_pylist()]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            values = np.concatenate([np.zeros(0, np.uint64), *sets])
+            sides.append((part["label"].to_numpy(), sizes, values, np.repeat(np.arange(len(sets)), sizes)))
+        (a, n_a, x, of_x), (b, n_b, y, of_y) = sides
+        found = np.zeros((0, 2), np.int64)
+        if len(x) and len(y):
+            shared = _count_shared(x, of_x, y, of_y, (len(a), len(b)))
+            i, j = np.nonzero(100 * shared >= threshold * (n_a[:, None] + n_b - shared))
+            found = np.unique(np.stack([a[i], b[j]], axis=1)[a[i] != b[j]], axis=0)
+        return pa.table({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+
+    return link
+
+
+def _links_in_large_nodes(texts: DataFrame, classes: DataFrame, labels: DataFrame, threshold: int) -> DataFrame:
+    """Links between different groups (``labels``) that share a large node, given by the groups' labels.
+
+    All members outside the node's largest group are compared with all members of the node, on full sets. Where
+    most are linked already, that is little; where many similar texts are no near duplicates, it
+    grows with the square of their number, dealt out in blocks.
+    """
+    grouped = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
+        "rep", "tokens", F.coalesce("label", "rep").alias("label")
+    )
+    at = _roots(grouped, "rep", "label")
+    nodes = (
+        at.groupBy("node", "label")
+        .agg(F.count("*").alias("n"))
+        .groupBy("node")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("largest"))
+        .where((F.col("n") > SMALL) & (F.col("largest.n") < F.col("n")))
+        .select("node", F.col("largest.label").alias("main"), "n", (F.col("n") - F.col("largest.n")).alias("n_apart"))
+    )
+    members = cut_lineage(at.join(cut_lineage(nodes), "node"))
+    needed = members.select(F.col("rep").alias("doc_id")).distinct()
+    sets = cut_lineage(
+        texts.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, "doc_id bigint, shingles binary")
+    )
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK)
+    own = lambda count: F.pmod(F.xxhash64("rep", "node"), blocks(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+    left = members.where("label <> main").select(
+        "node", "rep", "label", F.lit(True).alias("left"), own("n_apart").alias("i"), every("n").alias("j")
+    )
+    right = members.select(
+        "node", "rep", "label", F.lit(False).alias("left"), every("n_apart").alias("i"), own("n").alias("j")
+    )
+    both = left.union(right).join(sets, F.col("rep") == F.col("doc_id")).select("node", "i", "j", "left", "label", "shingles")
+    return both.groupBy("node", "i", "j").applyInArrow(_link_groups(threshold), "a bigint, b bigint").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it reaches over ``links`` (``a``, ``b``), for every node with a link.
 
@@ -253,6 +341,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     )
     links = links.union(_confirmed(texts, cut_lineage(apart), threshold))
     labels = components(links)
+    more = cut_lineage(_links_in_large_nodes(texts, classes, labels, threshold))
+    if not more.isEmpty():
+        labels = components(links.union(more))
     groups = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
         *digest, F.coalesce("label", "rep").alias("component_id")
     )

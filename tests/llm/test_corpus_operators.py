@@ -141,6 +141,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in near_dedup.one_of_each(frame(spark, texts)).collect()) == sorted(set(group.values()))
 
 
+def test_thousands_of_copies_are_linked_by_their_original(spark):
+    rng = random.Random(14)
+    original = prose(rng, 200).split()
+    texts = {}
+    for k in range(2000):
+        copy = list(original)
+        for at in rng.sample(range(200), 2) if k != 1000 else ():
+            copy[at] = f"other{k}"
+        texts[k] = " ".join(copy)
+    # Original and copy share 186 of 206 shingles, two copies mostly 176 of 216.
+    assert {r.component_id for r in near_dedup.near_duplicates(frame(spark, texts)).collect()} == {0}
+
+
 def test_leaks_are_found_despite_a_changed_word(spark, odd):
     rng = random.Random(5)
     items = [(k, prose(rng, 60)) for k in range(20)] + [(98, None), (99, "too short")]
