@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.llm import decontaminate, line_dedup, mixing, near_dedup, quality_rules
 from furrow.session import scratch_path
 
+SIMILARITY = 80  # percent of shared word runs from which one of two documents is enough for training
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -24,7 +26,7 @@ def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_dedup.one_of_each(docs)
+    return near_dedup.one_of_each(docs, SIMILARITY)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

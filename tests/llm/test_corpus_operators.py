@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from furrow.llm import (
     chunk_dedup,
     context_tree,
@@ -154,6 +155,14 @@ def test_thousands_of_copies_are_linked_by_their_original(spark):
     assert {r.component_id for r in near_dedup.near_duplicates(frame(spark, texts)).collect()} == {0}
 
 
+def test_training_mix_takes_one_of_texts_that_share_four_fifths(spark):
+    rng = random.Random(15)
+    words = prose(rng, 100).split()
+    changed = [f"other{k}" if k in (30, 60) else word for k, word in enumerate(words)]
+    docs = frame(spark, {1: " ".join(words), 2: " ".join(changed), 3: prose(rng, 100)})  # 86 of 106 shingles
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_leaks_are_found_despite_a_changed_word(spark, odd):
     rng = random.Random(5)
     items = [(k, prose(rng, 60)) for k in range(20)] + [(98, None), (99, "too short")]
