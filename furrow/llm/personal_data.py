@@ -21,6 +21,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_SPELT_AT = re.compile(r"\(at\)")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -55,11 +56,13 @@ def _from(starts: list[int], pattern: re.Pattern, text: str) -> Iterator[re.Matc
 
 
 def sign_places(text: str) -> tuple[np.ndarray, list[int]]:
-    """Where a text has a digit or an @, one of which every kind contains, and where its numbers begin."""
+    """Where a text has a digit, an @ or an (at), one of which every kind contains, and where its numbers begin."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     digit = codes - np.uint32(48) < 10
     places = np.flatnonzero(digit | (codes == 64))
     numbers = places[digit[places]]
+    if spelt := [m.start() for m in _SPELT_AT.finditer(text)]:
+        places = np.concatenate([places, spelt])
     return places, numbers[np.diff(numbers, prepend=-2) > 1].tolist()
 
 
@@ -158,7 +161,7 @@ def _plausible(kind: int, found: str) -> bool:
 def tagged_spans(texts: list[str], signs: list[np.ndarray], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds. Overlapping windows cover each text; every character takes its tag from the
     window in whose middle it stands, and spans are read from the tags of the whole text. Windows without a
-    digit or an @ are skipped: no kind does without."""
+    digit, an @ or an (at) nearby are skipped: no kind does without."""
     codes, places = [], []
     for row, text in enumerate(texts):
         near = np.unique(signs[row] // STEP).tolist()

@@ -253,6 +253,14 @@ def test_personal_data_patterns(spark, odd):
     assert {r.spans for r in personal_data.find_personal_data(odd).collect()} == {""}
 
 
+def test_spelt_addresses_are_found_without_digits(spark):
+    # Made-up addresses.
+    before = "the people of the old town went to the market and bought bread and apples for the winter " * 2
+    texts = {k: f"{before}{name} (at) example.com {before}" for k, name in enumerate(["jane.doe", "tom.miller", "carla.singer"])}
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(frame(spark, texts)).collect()}
+    assert got == {k: f"email:{len(before)}:{len(text) - len(before) - 1}" for k, text in texts.items()}
+
+
 def test_tagger_gradients():
     codes, tags = personal_data.labelled_windows(3)
     tagger = Tagger(9, 3)
