@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from furrow.llm import words as w
 from furrow.session import cut_lineage
 
-ORDER = 5
+ORDER = 6
 SPLIT = 3
 HELD = 1 << 22  # counts that a task adds up before it passes them on
 CHUNK = 1 << 18  # runs of bytes that a task works on at a time, or one subtree if that is larger
