@@ -29,6 +29,13 @@ SURROUNDING_NAME = re.compile(
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Surroundings that hold articles of their own, such as comments and teasers.
+OWN_ARTICLES = frozenset("aside dialog footer menu nav".split())
+OWN_ARTICLES_NAME = re.compile(
+    r"(?:^|[\s_-])(?:advert\w*|comments?|disqus|newsletter|promo\w*|related|repl(?:y|ies)|sponsor\w*)(?:$|[\s_-])", re.I
+)
+# Names that tell what a layout has or lacks, such as has-sidebar, not what the element is.
+LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no)[_-]\S*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MARKUP = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""")
 
@@ -67,6 +74,7 @@ class TextBlock:
 
 def text_blocks(page: str) -> list[TextBlock]:
     """The page's text in blocks, each with its place, words and words in links."""
+    # Places: a in an article, s in surroundings, o in surroundings with articles of their own, - elsewhere.
     blocks, open_tags = [], []  # open_tags: (name, place before it)
     place, link, at = "-", 0, 0
     block = TextBlock(place)
@@ -82,7 +90,7 @@ def text_blocks(page: str) -> list[TextBlock]:
         if words:
             block.text, block.words = " ".join(words), len(words)
             blocks.append(block)
-        return TextBlock(place)
+        return TextBlock("s" if place == "o" else place)
 
     while (found := MARKUP.search(page, at)) is not None:
         text(found.start())
@@ -115,12 +123,14 @@ def text_blocks(page: str) -> list[TextBlock]:
                     place = open_tags.pop()[1]
                 open_tags.append((name, place))
                 called = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
+                called = LAYOUT_NAME.sub("", called)
                 heads_article = name == "header" and place == "a"
                 if (name in SURROUNDINGS and not heads_article) or (
                     called and name not in ("body", "html", *ARTICLE) and SURROUNDING_NAME.search(called)
                 ):
-                    place = "s"
-                elif name in ARTICLE and place != "s":
+                    own = name in OWN_ARTICLES or OWN_ARTICLES_NAME.search(called)
+                    place = "o" if own or place == "o" else "s"
+                elif name in ARTICLE and place != "o" and not (place == "s" and OWN_ARTICLES_NAME.search(called)):
                     place = "a"
             block = end_block()
     text(len(page))

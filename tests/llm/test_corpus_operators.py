@@ -286,6 +286,15 @@ def test_main_text_leaves_surroundings_out(spark):
     assert (got[2].text, got[3].text, got[5].text) == ("", "", "") and got[4].n_chars == len(rows[3][2])
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="widget"', "form id=page"])
+def test_main_text_inside_a_marked_wrapper(wrapper):
+    tree, words = main_text.fit_tree(*main_text.labelled_table()), "Words of the article go on and on. " * 5
+    teaser = "<article><p>Another article that you may want to read after this one.</article>"
+    page = f"""<{wrapper}><nav><a>Home</a></nav><main><article><p>{words}</article></main><aside>{teaser}</aside>
+    <div class=comments>{teaser}</div></{wrapper.split()[0]}>"""
+    assert main_text.main_text(page, tree) == words.strip()
+
+
 def test_empty_tables(spark):
     docs = frame(spark, []).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
