@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm import words as w
+from furrow.session import cut_lineage
 
 REACH = 16  # bytes that decide whether a place is a candidate for a cut
 LONGEST = 48  # longest chunk; the average one has half of it
@@ -116,7 +117,8 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     combine before the shuffle: no task sees all copies of a frequent passage.
     """
     found = chunks(docs, min_chars)
-    shared = (
+    # Written before the join, so that Spark can split the chunks of a very common passage.
+    shared = cut_lineage(
         found.groupBy("digest")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_holder"))
         .where("first_doc_id < last_holder")
