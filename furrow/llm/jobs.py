@@ -11,6 +11,7 @@ from furrow.llm import (
     chunk_dedup,
     decontaminate,
     language_model,
+    lexical_search,
     line_dedup,
     main_text,
     mixing,
@@ -85,3 +86,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts, and all spans."""
     return personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best by their terms."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
