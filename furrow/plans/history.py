@@ -37,16 +37,20 @@ def order_versions(states: DataFrame) -> DataFrame:
 
 def add_exports(lake: Lake, exports: DataFrame) -> None:
     """Bring exports into the stored history, in any order. Exports that it
-    already holds change nothing."""
+    already holds change nothing.
+
+    Archive and history are divided by ranges of order ids; only the ranges that the exports
+    touch are read and written.
+    """
     lake.append(exports.select("exportRow", "exportedOn", "id", *STATE), "bronze", "order_exports")
-    archive = lake.read("bronze", "order_exports")
     if not lake.exists("silver", "order_history"):
+        archive = lake.read("bronze", "order_exports")
         lake.overwrite(order_versions(states_by_export(archive)), "silver", "order_history")
         return
     touched = exports.select("id").distinct()
-    kept = lake.read("silver", "order_history").join(touched, "id", "left_anti")
+    archive = lake.read("bronze", "order_exports", lake.parts_of(touched, "bronze", "order_exports"))
     again = order_versions(states_by_export(archive.join(touched, "id", "left_semi")))
-    lake.overwrite(kept.unionByName(again), "silver", "order_history")
+    lake.replace_keys(touched, again, "silver", "order_history", ["id"])
 
 
 def backlog(versions: DataFrame, exports: DataFrame) -> DataFrame:

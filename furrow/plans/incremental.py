@@ -64,7 +64,9 @@ def _revenue_of(lake: Lake, orders: DataFrame) -> DataFrame:
 def refresh_monthly(lake: Lake, months: DataFrame) -> None:
     """Recompute the given months of gold monthly KPIs from silver orders; a
     month left with no valid order disappears."""
-    orders = lake.read("silver", "orders").join(months, month_key("order_date") == F.col("order_month"), "left_semi")
+    days = months.select(F.to_date(F.concat("order_month", F.lit("-01"))).alias("order_date"))
+    stored = lake.read("silver", "orders", lake.parts_of(days, "silver", "orders"))
+    orders = stored.join(months, month_key("order_date") == F.col("order_month"), "left_semi")
     fresh = kpis.monthly_kpis(orders, _revenue_of(lake, orders))
     lake.replace_keys(months, fresh, "gold", "monthly_kpis", ["order_month"])
 

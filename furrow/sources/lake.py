@@ -1,37 +1,27 @@
 """Layer tables stored as Parquet with crash-safe replace, upsert and append.
 
-An upsert writes only the rows that it brings; reading puts them in place of the older
-rows with the same keys. Once they have grown to a share of the table, the next upsert
-writes the whole table anew, so that a row is rewritten a few times at most.
-
-Layout of one table::
+Every write goes to a new, uniquely named folder of the table, which counts from the moment
+when Spark has written its ``_SUCCESS`` marker. A write that stops part-way therefore
+leaves the previous rows readable and untouched, and a re-run simply writes another folder::
 
     <root>/<layer>/<table>/
-        v00000001-3fa2c1d0/   snapshot written by an overwrite or an upsert
-        s00000002-9b1e77aa/   segment appended after that snapshot
-        u00000003-c4d0165e-id/   rows upserted on ``id`` after that
-        v00000004-51c0e2b4/   a later snapshot
-
-Every write goes to a new, uniquely named folder and is visible only once
-Spark's job commit has written its ``_SUCCESS`` marker. The current contents
-are the newest committed snapshot plus what was committed after it. A
-write that stops part-way therefore leaves the previous contents readable and
-untouched, and a re-run simply writes another folder. Nothing is renamed, so
-the scheme also holds on object stores where rename is a copy.
-
-Older snapshots are kept, which allows reading an earlier state; removing them
-is a retention task for the operator, not for a job. The lake assumes one
-writer per table at a time.
+        v00000001-3fa2c1d0/   all rows
+        s00000002-9b1e77aa/   rows appended after that
+        p00000003-51c0e2b4/   parts that an upsert wrote anew
+
+The tables in ``PARTS`` are divided, orders by the quarter of their creation: within each folder Spark
+partitions the rows, and an upsert writes only the parts that lose or gain a row. All others
+are written whole. Older folders are kept; removing them is a retention task for the
+operator, not for a job. The lake assumes one writer per table at a time.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from operator import and_
 from urllib.parse import quote, unquote
 
@@ -39,13 +29,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# An upsert rewrites the table when the updates since its last snapshot have this share of the
-# snapshot's bytes, or are so many.
-FOLD_SHARE = 0.25
-FOLD_UPDATES = 100
+IDS_PER_PART = 1_000_000
+
+
+# A part's name begins with a letter, so that Spark reads it as text.
+def _quarter(c: str) -> Column:
+    return F.concat(F.lit("q"), F.year(c), F.lit("-"), F.quarter(c))
+
 
-_ENTRY = re.compile(r"^([vsu])(\d{8})-[0-9a-f]{8}(?:-(.+))?$")
-_REMOVED = "_removed"  # true in an update for a key that has no row any more
+def _id_range(c: str) -> Column:
+    return F.concat(F.lit("r"), F.floor(F.col(c) / IDS_PER_PART))
+
+
+# Divided tables: the column that decides on a row's part, and how.
+PARTS: dict[tuple[str, str], tuple[str, Callable[[str], Column]]] = {
+    ("bronze", "orders"): ("createdOn", _quarter),
+    ("silver", "orders"): ("order_date", _quarter),
+    ("dlq", "orders"): ("order_date", _quarter),
+    ("bronze", "order_exports"): ("id", _id_range),
+    ("silver", "order_history"): ("id", _id_range),
+}
+
+_ENTRY = re.compile(r"^([vsp])(\d{8})-[0-9a-f]{8}$")
+_PART = "_part"
+_REPLACED = "_replaced-"  # begins the name of an empty folder for each part written anew, also if no row is left
+_SCHEMA = "schema"  # a part without rows, so that an empty table still has columns
 _COMMIT_MARKER = "_SUCCESS"
 _NAMES = "names"  # folder of a table with one empty file for each catalog name
 
@@ -60,22 +68,17 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class _Entry:
-    kind: str  # "v" snapshot, "s" appended segment or "u" upserted rows
+    kind: str  # "v" all rows, "s" appended ones or "p" parts written anew
     seq: int
     path: str
-    committed: bool
-    keys: tuple[str, ...] = ()  # of an update
-
+    parts: tuple[str, ...]  # those with rows, or "" if the table isn't divided
+    replaced: tuple[str, ...]  # parts of earlier folders that no longer count
 
-def _same_keys(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """True where all keys are equal, NULL being equal to NULL."""
-    return reduce(and_, (a.eqNullSafe(b) for a, b in zip(left, right, strict=True)))
 
-
-def _without(rows: DataFrame, keys: Sequence[str], gone: DataFrame) -> DataFrame:
-    """The ``rows`` whose keys are not among those of ``gone``."""
+def _without(rows: DataFrame, keys: Sequence[str], gone: DataFrame, how: str = "left_anti") -> DataFrame:
+    """The ``rows`` whose keys are not among those of ``gone``, NULL being equal to NULL."""
     other = gone.select(*[F.col(k).alias(f"_gone_{k}") for k in keys])
-    return rows.join(other, _same_keys([F.col(k) for k in keys], [F.col(f"_gone_{k}") for k in keys]), "left_anti")
+    return rows.join(other, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in keys)), how)
 
 
 def check_keys(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
@@ -148,65 +151,61 @@ class Lake:
         return p.getFileSystem(conf), p
 
     def _entries(self, layer: str, table: str) -> list[_Entry]:
+        """Committed folders since the last one with all rows, in order."""
         fs, p = self._hadoop_path(self.table_path(layer, table))
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            m = _ENTRY.match(name)
-            if not m:
-                continue
-            marker = status.getPath().suffix("/" + _COMMIT_MARKER)
-            keys = tuple(unquote(k) for k in m.group(3).split("+")) if m.group(3) else ()
-            out.append(_Entry(m.group(1), int(m.group(2)), status.getPath().toString(), fs.exists(marker), keys))
-        return sorted(out, key=lambda e: e.seq)
-
-    def _live(self, layer: str, table: str) -> list[_Entry]:
-        """Committed entries that make up the current contents."""
-        committed = [e for e in self._entries(layer, table) if e.committed]
-        base = max((i for i, e in enumerate(committed) if e.kind == "v"), default=None)
-        return committed if base is None else committed[base:]
-
-    def _new_entry_path(self, layer: str, table: str, kind: str, keys: Sequence[str] = ()) -> str:
-        seq = max((e.seq for e in self._entries(layer, table)), default=0) + 1
-        suffix = "-" + "+".join(quote(k, safe="") for k in keys) if keys else ""
-        return f"{self.table_path(layer, table)}/{kind}{seq:08d}-{uuid.uuid4().hex[:8]}{suffix}"
-
-    def _fold_due(self, layer: str, table: str) -> bool:
-        """Whether the updates since the last snapshot have grown enough to write the table anew."""
-        sizes = {"v": 0, "s": 0, "u": 0}
-        live = self._live(layer, table)
-        for e in live:
-            fs, p = self._hadoop_path(e.path)
-            sizes[e.kind] += fs.getContentSummary(p).getLength()
-        return sizes["u"] > FOLD_SHARE * (sizes["v"] + sizes["s"]) or sum(e.kind == "u" for e in live) >= FOLD_UPDATES
+        found = [(_ENTRY.match(f.getPath().getName()), f.getPath()) for f in fs.listStatus(p)] if fs.exists(p) else []
+        entries = []
+        for m, path in sorted(((m, path) for m, path in found if m), key=lambda x: int(x[0].group(2)), reverse=True):
+            names = [f.getPath().getName() for f in fs.listStatus(path)]
+            if _COMMIT_MARKER in names:
+                parts, replaced = (
+                    tuple(n.removeprefix(start) for n in names if n.startswith(start)) for start in (f"{_PART}=", _REPLACED)
+                )
+                parts = parts if (layer, table) in PARTS else ("",)
+                entries.append(_Entry(m.group(1), int(m.group(2)), path.toString(), parts, replaced))
+                if m.group(1) == "v":
+                    break
+        return entries[::-1]
+
+    def _current(self, layer: str, table: str) -> dict[str, list[str]]:
+        """Folders with current rows, and the parts in each that count."""
+        current: dict[str, list[str]] = {}
+        replaced: set[str] = set()
+        for e in reversed(self._entries(layer, table)):
+            found = [p for p in e.parts if p not in replaced]
+            if found:
+                current[e.path] = found
+            replaced.update(e.replaced)
+        return dict(reversed(current.items()))
+
+    def _new_path(self, layer: str, table: str, kind: str) -> str:
+        fs, p = self._hadoop_path(self.table_path(layer, table))
+        used = [_ENTRY.match(f.getPath().getName()) for f in fs.listStatus(p)] if fs.exists(p) else []
+        seq = max((int(m.group(2)) for m in used if m), default=0) + 1
+        return f"{self.table_path(layer, table)}/{kind}{seq:08d}-{uuid.uuid4().hex[:8]}"
 
     # -- reading -----------------------------------------------------------
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self._live(layer, table))
-
-    def read(self, layer: str, table: str) -> DataFrame:
-        """Current contents; columns added by later writes read as NULL."""
-        live = self._live(layer, table)
-        if not live:
+        return bool(self._entries(layer, table))
+
+    def read(self, layer: str, table: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """Current rows, or those of some ``parts`` (see ``PARTS``) of a divided table; columns
+        added by later writes read as NULL."""
+        rows = self._rows(layer, table)
+        if (layer, table) not in PARTS:
+            return rows
+        return (rows if parts is None else rows.where(F.col(_PART).isin(list(parts)))).drop(_PART)
+
+    def _rows(self, layer: str, table: str) -> DataFrame:
+        """Current rows, with the part of each if the table is divided."""
+        current = self._current(layer, table)
+        if not current:
             raise FileNotFoundError(f"no committed data for {layer}.{table} under {self.root}")
-        rows = None
-        for keys, entries in groupby(live, lambda e: e.keys):
-            paths = [e.path for e in entries]
-            part = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
-            if keys:
-                if len(paths) > 1:  # folders sort by the order of the updates
-                    latest = F.max_by(F.struct(*part.columns), F.col("_metadata.file_path")).alias("_latest")
-                    part = part.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(latest).select("_latest.*")
-                rows = _without(rows, keys, part)
-                if _REMOVED in part.columns:
-                    part = part.where(~F.coalesce(_REMOVED, F.lit(False))).drop(_REMOVED)
-            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-        return rows
+        if (layer, table) not in PARTS:
+            return self.spark.read.option("mergeSchema", len(current) > 1).parquet(*current)
+        folders = (self.spark.read.parquet(path).where(F.col(_PART).isin(found)) for path, found in current.items())
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), folders)
 
     def schema(self, layer: str, table: str) -> StructType | None:
         return self.read(layer, table).schema if self.exists(layer, table) else None
@@ -216,9 +215,27 @@ class Lake:
 
     # -- writing -----------------------------------------------------------
 
-    def _write(self, df: DataFrame, layer: str, table: str, kind: str, keys: Sequence[str] = ()) -> str:
-        path = self._new_entry_path(layer, table, kind, keys)
-        df.write.mode("errorifexists").parquet(path)
+    def parts_of(self, df: DataFrame, layer: str, table: str) -> list[str]:
+        """The parts of a divided table that rows like those of ``df`` are in; they are quarters or ranges of ids, so few."""
+        return [r[0] for r in df.select(self._part(layer, table)).distinct().collect()]
+
+    def _part(self, layer: str, table: str) -> Column:
+        column, part = PARTS[layer, table]
+        return F.coalesce(part(column), F.lit("none")).alias(_PART)
+
+    def _write(self, df: DataFrame, layer: str, table: str, kind: str, parts: Sequence[str] = ()) -> str:
+        path = self._new_path(layer, table, kind)
+        if (layer, table) in PARTS:
+            if kind == "v":
+                self.spark.createDataFrame([], df.schema).write.parquet(f"{path}/{_PART}={_SCHEMA}")
+            for part in parts:
+                fs, p = self._hadoop_path(f"{path}/{_REPLACED}{part}")
+                fs.mkdirs(p)
+            # Spark deals the rows by part, splitting large parts and joining small ones.
+            divided = df.select("*", self._part(layer, table)).hint("rebalance", F.col(_PART))
+            divided.write.mode("append").partitionBy(_PART).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         for name in self._names(layer, table):
             self._point(name, layer, table)
         return path
@@ -234,7 +251,7 @@ class Lake:
         """Add rows without touching earlier ones; new columns are allowed."""
         old = self.schema(layer, table)
         if old is not None:
-            evolve_to(df, old)  # type check only; segments keep their own shape
+            evolve_to(df, old)  # type check only; appended rows keep their own shape
         return self._write(df, layer, table, "s" if old is not None else "v")
 
     def upsert(
@@ -247,25 +264,25 @@ class Lake:
         key, or a NULL key unless ``null_safe`` (NULL then matches NULL), is
         refused before anything is written.
         """
-        keys = list(keys)
         check_keys(source, keys, allow_null=null_safe)
-        return self._update(source, None, layer, table, keys)
+        return self.replace_keys(source, source, layer, table, keys)
 
     def replace_keys(self, keys_of: DataFrame, rows: DataFrame, layer: str, table: str, keys: Sequence[str]) -> str:
         """Put ``rows`` in place of all rows whose keys are in ``keys_of``; a key of
-        ``keys_of`` without new rows leaves the table. The keys of ``rows`` must be unique and in ``keys_of``."""
-        return self._update(rows, keys_of.select(*keys).distinct(), layer, table, list(keys))
-
-    def _update(self, rows: DataFrame, keys_of: DataFrame | None, layer: str, table: str, keys: list[str]) -> str:
-        old = self.schema(layer, table)
-        rows = evolve_to(rows, old)
-        if self._fold_due(layer, table):
-            kept = _without(self.read(layer, table), keys, rows if keys_of is None else keys_of)
-            return self._write(kept.unionByName(rows, allowMissingColumns=True), layer, table, "v")
-        if keys_of is not None:
-            gone = _without(keys_of, keys, rows).withColumn(_REMOVED, F.lit(True))
-            rows = rows.withColumn(_REMOVED, F.lit(False)).unionByName(gone, allowMissingColumns=True)
-        return self._write(rows, layer, table, "u", keys)
+        ``keys_of`` without new rows leaves the table. The keys of ``rows`` must be in ``keys_of``."""
+        table_rows = self._rows(layer, table)
+        if (layer, table) not in PARTS:
+            merged = _without(table_rows, keys, keys_of).unionByName(evolve_to(rows, table_rows.schema), allowMissingColumns=True)
+            return self._write(merged, layer, table, "v")
+        rows = evolve_to(rows, table_rows.drop(_PART).schema)
+        touched = rows.select(self._part(layer, table))
+        if PARTS[layer, table][0] in keys:
+            touched = touched.union(keys_of.select(self._part(layer, table)))
+        else:
+            touched = touched.union(_without(table_rows, keys, keys_of, "left_semi").select(_PART))
+        parts = [r[0] for r in touched.distinct().collect()]
+        kept = _without(table_rows.where(F.col(_PART).isin(parts)).drop(_PART), keys, keys_of)
+        return self._write(kept.unionByName(rows, allowMissingColumns=True), layer, table, "p", parts)
 
     def upsert_or_create(
         self, source: DataFrame, layer: str, table: str, keys: Sequence[str], null_safe: bool = False
@@ -303,41 +320,21 @@ class Lake:
         return [unquote(f.getPath().getName()) for f in fs.listStatus(p)] if fs.exists(p) else []
 
     def _point(self, name: str, layer: str, table: str, new: bool = False) -> None:
-        """Let the view ``name`` read the table's current entries; a name that is
+        """Let the view ``name`` read the table's current folders; a name that is
         gone or was given to something else since is left alone."""
         mark = f"current rows of {self.table_path(layer, table)}"
         if not new:
             catalog = self.spark.catalog
             if not catalog.tableExists(name) or catalog.getTable(name).description != mark:
                 return
-        live = self._live(layer, table)
-        if not live:
-            raise FileNotFoundError(f"no committed data for {layer}.{table}")
+        columns = self.schema(layer, table).fields
+
+        def select(path: str, parts: list[str]) -> str:
+            own = set(self.spark.read.parquet(path).columns)
+            listed = (f"`{f.name}`" if f.name in own else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
+            only = f" WHERE {_PART} IN ({', '.join(repr(p) for p in parts)})" if parts != [""] else ""
+            return f"SELECT {', '.join(listed)} FROM parquet.`{path}`{only}"
+
+        folders = self._current(layer, table).items()
         how = "CREATE VIEW" if new else "CREATE OR REPLACE VIEW"
-        self.spark.sql(f"{how} {name} COMMENT '{mark}' AS {self._current_sql(live, self.schema(layer, table))}")
-
-    def _current_sql(self, live: Sequence[_Entry], schema: StructType) -> str:
-        """The query that :meth:`read` makes of the entries, as text for a view."""
-        names = ", ".join(f"`{f.name}`" for f in schema.fields)
-
-        def select(entry: _Entry) -> str:
-            own = set(self.spark.read.parquet(entry.path).columns)
-            listed = [
-                f"`{f.name}`" if f.name in own else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                for f in schema.fields
-            ]
-            if entry.keys:
-                listed += [_REMOVED if _REMOVED in own else f"false AS {_REMOVED}", f"{entry.seq} AS _seq"]
-            return f"SELECT {', '.join(listed)} FROM parquet.`{entry.path}`"
-
-        query = ""
-        for keys, entries in groupby(live, lambda e: e.keys):
-            part = " UNION ALL ".join(select(e) for e in entries)
-            if keys:
-                by = ", ".join(f"`{k}`" for k in keys)
-                same = " AND ".join(f"o.`{k}` <=> n.`{k}`" for k in keys)
-                part = f"SELECT l.* FROM (SELECT max_by(struct({names}, {_REMOVED}), _seq) AS l FROM ({part}) GROUP BY {by})"
-                query = f"SELECT {names} FROM ({query}) o LEFT ANTI JOIN ({part}) n ON {same}"
-                part = f"SELECT {names} FROM ({part}) WHERE NOT {_REMOVED}"
-            query = f"{query} UNION ALL {part}" if query else part
-        return query
+        self.spark.sql(f"{how} {name} COMMENT '{mark}' AS {' UNION ALL '.join(select(*f) for f in folders)}")

@@ -9,6 +9,8 @@ storage and a trigger, and returns the started query (or queries).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,29 +55,25 @@ def start_line_consolidation(
 ) -> StreamingQuery:
     """Add up the quantity per (order, item) of each micro-batch as lines stream in.
 
-    The sums are appended to silver ``order_line_sums`` with the stream (its checkpoint
-    folder) and the batch they come from; a batch that is replayed after a stop finds its
-    rows and adds nothing. No state grows with the stream. :func:`consolidated_lines`
-    adds the batches up.
+    The sums of each batch go to a folder of their own, named for the stream (its checkpoint folder)
+    and the batch, so that a batch that is replayed after a stop replaces itself. No state grows
+    with the stream, and no batch reads an earlier one. :func:`consolidated_lines` adds the batches up.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        if lake.exists("silver", LINE_SUMS):
-            done = lake.read("silver", LINE_SUMS).where((F.col("stream") == checkpoint) & (F.col("batch") == batch_id))
-            if not done.isEmpty():
-                return
         sums = batch.groupBy(F.col("OrderId").alias("order_id"), F.col("ItemId").alias("item_id")).agg(
             F.sum("Quantity").alias("quantity")
         )
-        origin = {"stream": F.lit(checkpoint), "batch": F.lit(batch_id).cast("long")}
-        lake.append(sums.withColumns(origin), "silver", LINE_SUMS)
+        sums.write.mode("overwrite").parquet(f"{lake.table_path('silver', LINE_SUMS)}/{stream}/{batch_id:09d}")
 
     return _start(lines, checkpoint, trigger).foreachBatch(add).start()
 
 
 def consolidated_lines(lake: Lake) -> DataFrame:
     """One row per (order, item) with the quantity of all lines streamed so far; NULL is an id of its own."""
-    return lake.read("silver", LINE_SUMS).groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
+    sums = lake.spark.read.parquet(f"{lake.table_path('silver', LINE_SUMS)}/*/*")
+    return sums.groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
 
 
 def store_consolidated_lines(lake: Lake) -> None:

@@ -252,27 +252,50 @@ def test_silver_build_takes_the_postal_lookup_as_csv(spark, scratch):
     assert codes.where("postal_code like '0%'").count() == expected.where("postal_code like '0%'").count() > 0
 
 
-def test_updates_leave_stored_files_alone_until_they_are_many(spark, scratch):
+def _orders(spark, *rows):
+    return spark.createDataFrame(
+        [(i, m and f"{m}-05 10:00:00", v) for i, m, v in rows], "id long, createdOn string, v string"
+    ).withColumn("createdOn", F.col("createdOn").cast("timestamp_ntz"))
+
+
+def _files(rows):
+    """Files that the rows come from, by id."""
+    return dict(rows.select("id", F.input_file_name()).collect())
+
+
+def test_upsert_writes_only_the_quarters_that_change(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.upsert_or_create(_orders(spark, (1, "2024-01", "a"), (2, "2024-04", "a"), (3, "2024-07", "a"), (4, None, "a")), "bronze", "orders", ["id"])
+    (name,) = lake.register("bronze", {"o": "orders"}, database="furrow_test_quarters")
+    before = _files(lake.read("bronze", "orders"))
+    # Order 2 moves to the third quarter, which leaves the second without any row.
+    lake.upsert(_orders(spark, (2, "2024-08", "b"), (5, "2024-12", "b")), "bronze", "orders", ["id"])
+    after = _files(lake.read("bronze", "orders"))
+    assert {k for k in before if before[k] == after[k]} == {1, 4}
+    for rows in (lake.read("bronze", "orders"), spark.table(name)):
+        assert sorted(rows.select("id", "v").collect()) == [(1, "a"), (2, "b"), (3, "a"), (4, "a"), (5, "b")]
+    assert [r.id for r in lake.read("bronze", "orders", parts=["q2024-1"]).collect()] == [1]
+    nobody = _orders(spark)
+    lake.replace_keys(_orders(spark, *((k, None, "") for k in range(1, 6))), nobody, "bronze", "orders", ["id"])
+    for rows in (lake.read("bronze", "orders"), spark.table(name)):
+        assert rows.collect() == [] and rows.columns == ["id", "createdOn", "v"]
+
+
+def test_stopped_upsert_leaves_all_parts(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.upsert_or_create(_orders(spark, (1, "2024-01", "a"), (2, "2024-02", "a")), "bronze", "orders", ["id"])
+    batch = _orders(spark, (1, "2024-02", "b"), (3, "2024-03", "b"))
+    fails = batch.withColumn("v", F.when(F.col("id") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        lake.upsert(fails, "bronze", "orders", ["id"])
+    assert sorted(lake.read("bronze", "orders").select("id", "v").collect()) == [(1, "a"), (2, "a")]
+    lake.upsert(batch, "bronze", "orders", ["id"])
+    assert sorted(lake.read("bronze", "orders").select("id", "v").collect()) == [(1, "b"), (2, "a"), (3, "b")]
+
+
+def test_upsert_takes_null_as_a_key(spark, scratch):
     lake = Lake(spark, scratch)
     shape = "id long, part long, v string"
-    lake.overwrite(spark.range(5000).selectExpr("id", "cast(null as long) part", "uuid() v"), "t", "x")
-    (name,) = lake.register("t", {"x": "x"}, database="furrow_test_updates")
-    first = set(lake.read("t", "x").inputFiles())
-    keys = ["id", "part"]
-    lake.upsert(spark.createDataFrame([(1, None, "a"), (9000, None, "b")], shape), "t", "x", keys, null_safe=True)
-    lake.upsert(spark.createDataFrame([(1, None, "c"), (2, None, None)], shape), "t", "x", keys, null_safe=True)
-    ids = spark.createDataFrame([(2, None), (3, None), (4, None)], "id long, part long")
-    lake.replace_keys(ids, spark.createDataFrame([(3, None, "d")], shape), "t", "x", keys)
-    lake.append(spark.createDataFrame([(4, None, "e")], shape), "t", "x")
-    lake.upsert(spark.createDataFrame([(5, None, "f")], shape), "t", "x", keys, null_safe=True)
-    assert first < set(lake.read("t", "x").inputFiles())
-    for rows in (lake.read("t", "x"), spark.table(name)):
-        assert rows.count() == 5000
-        found = dict(rows.where("id < 6 or id = 9000").select("id", "v").collect())
-        assert found.pop(0)
-        assert found == {1: "c", 3: "d", 4: "e", 5: "f", 9000: "b"}
-    lake.upsert(spark.range(3000).selectExpr("id", "cast(null as long) part", "uuid() v"), "t", "x", keys, null_safe=True)
-    lake.upsert(spark.createDataFrame([(1, None, "h")], shape), "t", "x", keys, null_safe=True)
-    assert not first & set(lake.read("t", "x").inputFiles())
-    assert lake.read("t", "x").where("id = 1").select("v").collect() == [("h",)]
-    assert lake.row_count("t", "x") == 5001
+    lake.overwrite(spark.createDataFrame([(1, None, "a"), (None, 2, "a"), (3, 3, "a")], shape), "t", "x")
+    lake.upsert(spark.createDataFrame([(1, None, "b"), (None, None, "b")], shape), "t", "x", ["id", "part"], null_safe=True)
+    assert _rows(lake.read("t", "x")) == _rows(spark.createDataFrame([(1, None, "b"), (None, None, "b"), (None, 2, "a"), (3, 3, "a")], shape))
