@@ -11,7 +11,7 @@ import inspect
 
 from furrow.session import build_session
 
-JOB_MODULES = ["layers", "reports", "quality", "storage", "estimates", "models"]
+JOB_MODULES = ["layers", "reports", "quality", "storage", "history", "estimates", "models", "insights", "suggestions"]
 
 
 def available_jobs() -> dict[str, object]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.jobs.storage import open_lake
 from furrow.plans import history
+from furrow.plans.model import OrderModel
 from furrow.session import cut_lineage
 from furrow.sources.raw import read_export
 
@@ -34,3 +35,16 @@ def order_backlog_by_night(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders awaiting dispatch, in transit and delivered as known after each nightly export."""
     exports = read_export(spark, raw_dir, "order_exports")
     return history.backlog(history.order_versions(history.states_by_export(exports)), exports)
+
+
+def orders_as_known_at_dispatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Parcels with the address known when they left and the one known now, to find those corrected too late."""
+    exports = read_export(spark, raw_dir, "order_exports")
+    return history.known_at_dispatch(cut_lineage(history.order_versions(history.states_by_export(exports))))
+
+
+def month_close_restatement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How far orders and revenue of each month have moved since it closed."""
+    exports = read_export(spark, raw_dir, "order_exports")
+    versions = history.order_versions(history.states_by_export(exports))
+    return history.month_close(versions, exports, OrderModel.from_raw(spark, raw_dir).order_revenue)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import cut_lineage
 from furrow.sources.lake import Lake
 
 STATE = ["customerId", "addressId", "createdOn", "deliveryDate", "deliveredOn"]
@@ -78,3 +79,49 @@ def backlog(versions: DataFrame, exports: DataFrame) -> DataFrame:
     )
     so_far = Window.orderBy("exported_on")  # one row per export, whose number doesn't grow with the orders
     return per_night.select("exported_on", *[F.sum(name).over(so_far).alias(name) for name in names])
+
+
+def known_at_dispatch(versions: DataFrame) -> DataFrame:
+    """Each dispatched order with its address as known when it left and as known now.
+
+    The version known at a time is the one valid then; an export at that very moment counts.
+    """
+    latest = versions.where("valid_to is null and deliveryDate is not null").select(
+        "id", F.col("deliveryDate").alias("dispatched_on"), F.col("addressId").alias("address_now")
+    )
+    known = versions.select(F.col("id").alias("of"), "valid_from", "valid_to", F.col("addressId").alias("address_then"))
+    then = (F.col("valid_from") <= F.col("dispatched_on")) & F.coalesce(F.col("valid_to") > F.col("dispatched_on"), F.lit(True))
+    changed = F.col("known_since").isNotNull() & ~F.col("address_then").eqNullSafe(F.col("address_now"))
+    found = latest.join(known, (F.col("id") == F.col("of")) & then, "left").withColumnRenamed("valid_from", "known_since")
+    return found.select("id", "dispatched_on", "known_since", "address_then", "address_now", changed.alias("corrected_late"))
+
+
+def month_close(versions: DataFrame, exports: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Valid orders and revenue of each month as known by the first export after it, and by the latest one.
+
+    ``revenue`` has the present one per ``order_id``; lines and prices have no history.
+    """
+    nights = cut_lineage(exports.select("exportedOn").distinct())  # one row per export
+    end_of = lambda c: F.add_months(F.trunc(c, "month"), 1).cast("timestamp_ntz")
+    span = nights.agg(F.min("exportedOn").alias("first"), F.max("exportedOn").alias("last")).where("first is not null")
+    months = span.select(
+        F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))).alias("month"), "last"
+    ).where(F.col("month") < F.trunc("last", "month"))
+    closed = months.join(nights, F.col("exportedOn") >= end_of("month")).groupBy("month", "last").agg(F.min("exportedOn").alias("closed_on"))
+    closed = cut_lineage(closed)  # one row per month, which Spark broadcasts
+    valid = versions.where("createdOn <= deliveryDate and deliveryDate <= deliveredOn").withColumn("month", F.trunc("createdOn", "month"))
+    counted = valid.join(revenue, F.col("id") == F.col("order_id"), "left").join(closed, "month")
+    at = lambda t: (F.col("valid_from") <= F.col(t)) & F.coalesce(F.col("valid_to") > F.col(t), F.lit(True))
+    sums = counted.groupBy("month").agg(
+        *[F.count_if(at(t)).alias(f"orders_{name}") for name, t in (("at_close", "closed_on"), ("now", "last"))],
+        *[F.sum(F.when(at(t), F.col("order_revenue"))).alias(f"revenue_{name}") for name, t in (("at_close", "closed_on"), ("now", "last"))],
+    )
+    none = F.lit(0).cast("long")
+    return closed.join(sums, "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("order_month"),
+        "closed_on",
+        F.coalesce("orders_at_close", none).alias("orders_at_close"),
+        F.col("revenue_at_close").cast("decimal(38,2)").alias("revenue_at_close"),
+        F.coalesce("orders_now", none).alias("orders_now"),
+        F.col("revenue_now").cast("decimal(38,2)").alias("revenue_now"),
+    )

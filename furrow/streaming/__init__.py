@@ -9,17 +9,23 @@ replayed.
 
 from furrow.streaming.feeds import AVAILABLE_NOW, latest_per_key, read_export_stream, run_to_completion
 from furrow.streaming.jobs import (
+    orders_with_lines,
+    overdue_deliveries,
     start_address_quarantine,
     start_daily_order_counts,
     start_delivery_sla_alerts,
     start_line_consolidation,
     start_monthly_kpis,
     start_order_ingest,
+    start_orders_with_lines,
+    start_overdue_alerts,
 )
 
 __all__ = [
     "AVAILABLE_NOW",
     "latest_per_key",
+    "orders_with_lines",
+    "overdue_deliveries",
     "read_export_stream",
     "run_to_completion",
     "start_address_quarantine",
@@ -28,4 +34,6 @@ __all__ = [
     "start_line_consolidation",
     "start_monthly_kpis",
     "start_order_ingest",
+    "start_orders_with_lines",
+    "start_overdue_alerts",
 ]

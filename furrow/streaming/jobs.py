@@ -11,17 +11,20 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions import days_between, month_key, round_half_up
 from furrow.operators import cleanse, kpis, quality
+from furrow.plans.history import states_by_export
 from furrow.plans.model import flag_orders
 from furrow.sources.lake import Lake
 from furrow.streaming.feeds import AVAILABLE_NOW, ARRIVAL, instant_day, latest_per_key, wall_clock_instant
 
 LINE_SUMS = "order_line_sums"
+OPEN_DELIVERIES = "open_deliveries"
+OVERDUE = "overdue_deliveries"
 ORDER_COLUMNS = ["id", "customerId", "addressId", "createdOn", "deliveryDate", "deliveredOn"]
 
 
@@ -30,6 +33,11 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "ap
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def _stream_name(checkpoint: str) -> str:
+    """Name for the folders of a stream, which its checkpoint folder tells from others."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
 def start_order_ingest(
     orders: DataFrame, lake: Lake, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -59,7 +67,7 @@ def start_line_consolidation(
     and the batch, so that a batch that is replayed after a stop replaces itself. No state grows
     with the stream, and no batch reads an earlier one. :func:`consolidated_lines` adds the batches up.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    stream = _stream_name(checkpoint)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sums = batch.groupBy(F.col("OrderId").alias("order_id"), F.col("ItemId").alias("item_id")).agg(
@@ -179,3 +187,85 @@ def start_daily_order_counts(
         lake.upsert_or_create(rows, "gold", "daily_order_counts", ["order_date"])
 
     return _start(counts, checkpoint, trigger, "update").foreachBatch(merge).start()
+
+
+def start_overdue_alerts(
+    exports: DataFrame, lake: Lake, checkpoint: str, max_days: int = 10, trigger: dict | None = None
+) -> StreamingQuery:
+    """Alert, once per order, on parcels whose delivery no export has reported more than ``max_days``
+    calendar days after dispatch.
+
+    ``exports`` brings whole nightly exports in the order of their time; a micro-batch may hold any number. What is
+    awaited is the absence of news, so every export counts for every open delivery, also those
+    that it doesn't mention. Each batch therefore keeps the open deliveries, which are no more than the parcels under way, and
+    finds for each the first of its nights on which it was overdue. State and alerts of a batch go to folders
+    named for it: a batch that is replayed after a stop starts from the same state and replaces itself.
+    """
+    stream = _stream_name(checkpoint)
+    open_path, alert_path = (f"{lake.table_path(*t)}/{stream}" for t in (("silver", OPEN_DELIVERIES), ("gold", OVERDUE)))
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            nights = [r[0] for r in batch.select("exportedOn").distinct().collect()]
+            states = states_by_export(batch).select("id", "exportedOn", "deliveryDate", "deliveredOn")
+            if batch_id:
+                none = F.lit(None).cast("timestamp_ntz")
+                before = spark.read.parquet(f"{open_path}/{batch_id - 1}")
+                states = states.union(before.select("id", none, "deliveryDate", none))
+            until = F.lead("exportedOn").over(Window.partitionBy("id").orderBy("exportedOn"))
+            under_way = states.withColumn("until", until).where("deliveryDate is not null and deliveredOn is null")
+
+            def overdue(night):
+                valid = F.coalesce(night >= F.col("exportedOn"), F.lit(True)) & F.coalesce(night < F.col("until"), F.lit(True))
+                return valid & (days_between(night, F.col("deliveryDate")) > max_days)
+
+            times = F.array(*[F.lit(str(t)).cast("timestamp_ntz") for t in nights]).cast("array<timestamp_ntz>")
+            late = under_way.withColumn("night", F.array_min(F.filter(times, overdue))).where("night is not null")
+            found = late.groupBy("id").agg(F.min_by("deliveryDate", "night").alias("dispatched_on"))
+            if batch_id:
+                earlier = spark.read.parquet(alert_path).where(F.col("batch") < batch_id)
+                found = found.join(earlier, "id", "left_anti")
+                under_way = under_way.join(earlier, "id", "left_anti")
+            due = F.date_add(F.to_date("dispatched_on"), max_days)
+            found.withColumn("due_on", due).write.mode("overwrite").parquet(f"{alert_path}/batch={batch_id}")
+            alerted = spark.read.parquet(f"{alert_path}/batch={batch_id}")
+            still = under_way.where("until is null").join(alerted, "id", "left_anti").select("id", "deliveryDate")
+            still.write.mode("overwrite").parquet(f"{open_path}/{batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _start(exports, checkpoint, trigger).foreachBatch(watch).start()
+
+
+def overdue_deliveries(lake: Lake) -> DataFrame:
+    """All alerts so far: the order, its dispatch as known then, and the day by which it should have arrived."""
+    return lake.spark.read.parquet(f"{lake.table_path('gold', OVERDUE)}/*/*")
+
+
+def start_orders_with_lines(
+    orders: DataFrame, lines: DataFrame, path: str, checkpoint: str, hours: int = 168, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Join orders with their lines while both stream in.
+
+    A line (``OrderId``, ``Quantity``, ``addedOn``) belongs to its order if it comes within ``hours`` of ``createdOn``. Either
+    stream may run ahead; both are in order of time, give or take an hour. The join keeps a row only until its
+    time has passed in both streams. Matches are written as they are found, and so are the orders,
+    so that :func:`orders_with_lines` also knows those without any line.
+    """
+    placed = orders.where("createdOn is not null").select("id", wall_clock_instant(F.col("createdOn")).alias("created"))
+    added = lines.where("OrderId is not null").select("OrderId", "Quantity", wall_clock_instant(F.col("addedOn")).alias("added"))
+    in_time = f"id = OrderId and added >= created and added <= created + interval {hours} hours"
+    matched = placed.withWatermark("created", "1 hour").join(added.withWatermark("added", "1 hour"), F.expr(in_time))
+    sinks = {"orders": placed.select("id"), "lines": matched.select("id", "Quantity")}
+    return [
+        _start(df, f"{checkpoint}/{name}", trigger).format("parquet").option("path", f"{path}/{name}").start()
+        for name, df in sinks.items()
+    ]
+
+
+def orders_with_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each order so far with the number and units of its lines; units are NULL if no line has a quantity."""
+    sums = spark.read.parquet(f"{path}/lines").groupBy("id").agg(F.count("*").alias("lines"), F.sum("Quantity").alias("units"))
+    return spark.read.parquet(f"{path}/orders").join(sums, "id", "left").fillna(0, ["lines"])

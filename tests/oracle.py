@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        return round(float(f"{v:.10g}"), 9)  # the engines' logarithms differ in the last digits
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):

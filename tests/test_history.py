@@ -16,7 +16,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["order_status_history", "order_backlog_by_night"])
+@pytest.mark.parametrize("name", ["order_status_history", "order_backlog_by_night", "orders_as_known_at_dispatch", "month_close_restatement"])
 def test_matches_duckdb(spark, name, folder):
     raw = data_dir(folder)
     assert_same(getattr(history, name)(spark, raw), raw, getattr(history_sql, name.upper() + "_SQL"), COLUMNS[name])

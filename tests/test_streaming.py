@@ -66,3 +66,26 @@ def test_order_stream_upserts_and_survives_restart(spark, scratch):
     )
     got = {r["id"]: r["deliveredOn"] for r in lake.read("bronze", "orders").collect()}
     assert got == {1: None, 2: t, 3: t}
+
+
+def test_overdue_parcels_are_alerted_once(spark, scratch):
+    """Made-up exports, one micro-batch each or all in one: silence after dispatch is what counts."""
+    day = lambda n: dt.datetime(2025, 7, 1, 20) + dt.timedelta(days=n)
+    sent = day(0)
+    order = lambda row, night, key, delivered=None, dispatched=sent: (row, day(night), key, 1, 1, sent, dispatched, delivered)
+    nights = [
+        [order(1, 0, 1), order(2, 0, 2), order(3, 0, 3), order(4, 0, 4)],
+        [order(5, 10, 2, day(9))],  # tenth day: not late yet
+        [order(6, 11, 3, day(11)), order(7, 11, 9, None, None)],  # order 3 arrives late, but is reported in time
+        [order(8, 12, 1, day(12)), order(9, 12, 4, None, None)],  # after the alerts
+        [order(10, 30, 4), order(11, 30, 5, None, day(5)), order(12, 30, 5, None, day(25))],
+    ]
+    want = {(1, sent, day(10).date()), (4, sent, day(10).date())}
+    for name, files in (("each", nights), ("all", [[r for night in nights for r in night]])):
+        lake = Lake(spark, f"{scratch}/{name}")
+        for number, rows in enumerate(files):
+            df = spark.createDataFrame(rows, RAW_SCHEMAS["order_exports"]).coalesce(1)
+            df.write.parquet(f"{scratch}/{name}/landing/{number}")
+            stream = feeds.read_export_stream(spark, f"{scratch}/{name}/landing/*", "order_exports")
+            feeds.run_to_completion(jobs.start_overdue_alerts(stream, lake, f"{scratch}/{name}/checkpoint"))
+        assert sorted(map(tuple, jobs.overdue_deliveries(lake).collect())) == sorted(want)
