@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,58 +66,40 @@ def _rate(multiplier: str, most_copies: int) -> Column:
     return F.lit(float(most_copies)) / (1 + F.exp(-F.col(multiplier) * F.col("x")))
 
 
+def _newton(sizes: np.ndarray, n: np.ndarray, target: float, most_copies: int, tolerance: float) -> tuple[float, float]:
+    """Multiplier of one source and the mean size that it is scaled by. A step that leaves the interval known to
+    hold the root halves the interval instead, so that the iteration always ends."""
+    mean = float((n * sizes).sum() / n.sum())
+    x, goal = sizes / mean, target / mean
+    m, low, high = 0.0, -60.0, 60.0
+    while high - low >= 1e-6:
+        rate = most_copies / (1 + np.exp(-m * x))
+        got, slope = (n * x * rate).sum(), (n * x * x * rate * (1 - rate / most_copies)).sum()
+        if abs(got - goal) <= tolerance * goal:
+            break
+        low, high = (low, m) if got > goal else (m, high)
+        step = m - (got - goal) / slope if slope > 0 else low
+        m = float(step) if low < step < high else (low + high) / 2
+    return m, mean
+
+
 def balance(sizes: DataFrame, targets: DataFrame, most_copies: int = MOST_COPIES, tolerance: float = TOLERANCE) -> DataFrame:
     """The multiplier of each source, by Newton's method on the convex dual.
 
-    Every iteration sums gradient and curvature over documents of equal size in
-    Spark. A step that leaves the interval known to hold the root halves the
-    interval instead, so that the iteration always ends.
+    The dual falls apart by source, so the iterations of all sources run side by side. What one needs of its
+    documents is how many have each size, which Spark sums up first. A source of T words has at most sqrt(2T)
+    different sizes, a few million for the largest corpora, however many documents it has.
     """
+
+    def solve(key: tuple, points: pa.Table) -> pa.Table:
+        size, n = (points[c].to_numpy() for c in ("size", "n"))
+        m, mean = _newton(size.astype(float), n.astype(float), points["target"][0].as_py(), most_copies, tolerance)
+        return pa.table({"source": pa.array([key[0].as_py()], pa.string()), "m": [m], "mean": [mean]})
+
     equal = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
-    mean = equal.groupBy(F.col("source").alias("s")).agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    mean = cut_lineage(mean)
-    same = F.col("source").eqNullSafe(F.col("s"))
-    points = cut_lineage(equal.join(mean, same).select("source", (F.col("size") / F.col("mean")).alias("x"), "n"))
-    goals = targets.where("source_size > 0").select("source", "target")
-    state = cut_lineage(
-        goals.join(mean, same).select(
-            "source",
-            (F.col("target") / F.col("mean")).alias("goal"),
-            F.lit(0.0).alias("m"),
-            F.lit(-60.0).alias("low"),
-            F.lit(60.0).alias("high"),
-            F.lit(False).alias("done"),
-        )
-    )
-    while state.where("not done").limit(1).count():
-        rate = _rate("m", most_copies)
-        sums = (
-            points.join(state.select(F.col("source").alias("s"), "m"), same)
-            .groupBy("s")
-            .agg(
-                F.sum(F.col("n") * F.col("x") * rate).alias("got"),
-                F.sum(F.col("n") * F.col("x") * F.col("x") * rate * (1 - rate / most_copies)).alias("slope"),
-            )
-        )
-        over = F.col("got") > F.col("goal")
-        low, high = F.when(over, F.col("low")).otherwise(F.col("m")), F.when(over, F.col("m")).otherwise(F.col("high"))
-        step = F.col("m") - F.try_divide(F.col("got") - F.col("goal"), F.col("slope"))
-        inside = F.coalesce((step > F.col("low")) & (step < F.col("high")), F.lit(False))
-        near = F.abs(F.col("got") - F.col("goal")) <= tolerance * F.col("goal")
-        done = F.col("done") | near | (F.col("high") - F.col("low") < 1e-6)
-        state = cut_lineage(
-            state.join(sums, same)
-            .withColumns({"low": low, "high": high})
-            .select(
-                "source",
-                "goal",
-                F.when(done, F.col("m")).when(inside, step).otherwise((F.col("low") + F.col("high")) / 2).alias("m"),
-                "low",
-                "high",
-                done.alias("done"),
-            )
-        )
-    return state.select("source", "m").join(mean, same).drop("s")
+    goals = targets.select(F.col("source").alias("s"), "target")
+    points = equal.join(goals, F.col("source").eqNullSafe(F.col("s"))).select("source", "size", "n", "target")
+    return points.groupBy("source").applyInArrow(solve, "source string, m double, mean double")
 
 
 def _cut_offs(units: DataFrame, targets: DataFrame) -> DataFrame:

@@ -135,34 +135,35 @@ def _roots(classes: DataFrame, *columns: str) -> DataFrame:
 def _candidates(classes: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """Pairs of classes that share a node and whose tokens allow the similarity:
     first members of large nodes with all others, and pairs of small nodes."""
-    stars, pairs = [], []
+    stars, compared = [], []
     tokens = classes.select(F.col("rep").alias("owner"), "tokens")
     at = _roots(classes, "rep")
     edge = "a bigint, b bigint"
     for level in range(LEVELS + 1):
-        nodes = at.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1")
+        # Written first, so that Spark can split or broadcast the join of a node with very many members.
+        nodes = cut_lineage(at.groupBy("node").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1"))
         members = cut_lineage(at.join(nodes, "node").join(tokens, F.col("rep") == F.col("owner")).drop("owner"))
-        small = members.where(F.col("n") <= SMALL).groupBy("node").agg(_members())
-        pairs.append(small.select("members").mapInArrow(_compare_nodes(threshold), edge))
+        compared.append(members.where(F.col("n") <= SMALL).select("node", "rep", "tokens"))
         large = members.where(F.col("n") > SMALL)
         if large.limit(1).count() == 0:
             break
-        spokes = large.where("rep <> first").select("first", "rep", "tokens").distinct()
-        hubs = tokens.select("owner", F.col("tokens").alias("of_first"))
-        spokes = spokes.join(hubs, F.col("first") == F.col("owner")).select("first", "rep", "of_first", "tokens")
-        stars.append(spokes.mapInArrow(_compare_with_first(threshold), edge))
+        stars.append(large.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b")))
         if level == LEVELS:
             # What still shares a node has nearly equal tokens: parts of it, other ones in each tree, link most of it.
             part = F.pmod(F.xxhash64("rep", "node"), F.ceil(F.col("n") / (SMALL // 2)))
-            rest = large.groupBy("node", part.alias("part")).agg(_members())
-            pairs.append(rest.select("members").mapInArrow(_compare_nodes(threshold), edge))
+            compared.append(large.select(F.xxhash64("node", part).alias("node"), "rep", "tokens"))
             break
         branch = F.lit(None)
         for t in range(TREES):
             branch = F.when(F.col("tree") == t, _node(t, level + 1, DEPTH - 1)).otherwise(branch)
         at = large.select("rep", "tree", F.xxhash64("node", branch).alias("node"))
-    none = classes.sparkSession.createDataFrame([], edge)
-    return reduce(DataFrame.union, stars, none).distinct(), reduce(DataFrame.union, pairs, none).distinct()
+    spokes = reduce(DataFrame.union, stars, classes.sparkSession.createDataFrame([], edge)).distinct()
+    for side in ("a", "b"):
+        own = tokens.select(F.col("owner").alias(side), F.col("tokens").alias(f"of_{side}"))
+        spokes = spokes.join(own, side)
+    spokes = spokes.select("a", "b", "of_a", "of_b").mapInArrow(_compare_with_first(threshold), edge)
+    small = reduce(DataFrame.union, compared).groupBy("node").agg(_members())
+    return spokes, small.select("members").mapInArrow(_compare_nodes(threshold), edge).distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +265,10 @@ def _links_in_large_nodes(texts: DataFrame, classes: DataFrame, labels: DataFram
         .where((F.col("n") > SMALL) & (F.col("largest.n") < F.col("n")))
         .select("node", F.col("largest.label").alias("main"), "n", (F.col("n") - F.col("largest.n")).alias("n_apart"))
     )
-    members = cut_lineage(at.join(cut_lineage(nodes), "node"))
+    nodes = cut_lineage(nodes)
+    if nodes.isEmpty():
+        return texts.sparkSession.createDataFrame([], "a bigint, b bigint")
+    members = cut_lineage(at.join(nodes, "node"))
     needed = members.select(F.col("rep").alias("doc_id")).distinct()
     sets = cut_lineage(
         texts.join(needed, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, "doc_id bigint, shingles binary")
@@ -288,9 +292,12 @@ def components(links: DataFrame) -> DataFrame:
     Each round every node takes the smallest label among its neighbours' and
     then its label's label, until none changes.
     """
-    edges = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = cut_lineage(links.select(both_ways).distinct())
     labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.min("a")).alias("label"))
     labels = cut_lineage(labels)
+    total = lambda found: found.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    before = total(labels)
     while True:
         offered = edges.join(labels, F.col("b") == F.col("node")).select(F.col("a").alias("node"), "label")
         nearest = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -298,11 +305,11 @@ def components(links: DataFrame) -> DataFrame:
         moved = nearest.join(hop, F.col("label") == F.col("via"), "left").select(
             "node", F.least("label", "further").alias("label")
         )
-        moved = cut_lineage(moved)
-        before = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels, after = moved, moved.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        labels = cut_lineage(moved)
+        after = total(labels)
         if after == before:  # labels only ever fall
             return labels
+        before = after
 
 
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -331,7 +338,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     )
     stars, pairs = _candidates(classes, threshold)
     links = cut_lineage(_confirmed(texts, cut_lineage(stars), threshold))
-    known = components(links)
+    # Texts linked to the same first member need no further comparison.
+    of_first = F.inline(F.array(F.struct(F.col("a").alias("node"), "a"), F.struct(F.col("b").alias("node"), "a")))
+    known = links.select(of_first).groupBy("node").agg(F.min("a").alias("label"))
     at = lambda side: known.select(F.col("node").alias(f"{side}_node"), F.col("label").alias(f"{side}_label"))
     apart = (
         pairs.join(at("a"), F.col("a") == F.col("a_node"), "left")
@@ -339,11 +348,13 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         .where("a_label is null or b_label is null or a_label <> b_label")
         .select("a", "b")
     )
-    links = links.union(_confirmed(texts, cut_lineage(apart), threshold))
-    labels = components(links)
+    labels = components(links.union(_confirmed(texts, cut_lineage(apart), threshold)))
     more = cut_lineage(_links_in_large_nodes(texts, classes, labels, threshold))
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    if not more.isEmpty():  # these link whole groups, by their labels
+        joined = components(more).select(F.col("node").alias("label"), F.col("label").alias("further"))
+        others = joined.select(F.col("label").alias("node"), "label")  # groups of a single text have no label yet
+        labels = labels.union(others).groupBy("node").agg(F.min("label").alias("label"))
+        labels = labels.join(joined, "label", "left").select("node", F.coalesce("further", "label").alias("label"))
     groups = classes.join(labels, F.col("rep") == F.col("node"), "left").select(
         *digest, F.coalesce("label", "rep").alias("component_id")
     )
