@@ -18,21 +18,28 @@ BLOCKS = frozenset(
     "table tbody td textarea tfoot th thead tr ul".split()
 )
 # Elements whose content is no text of the page.
-HIDDEN = frozenset("canvas head iframe math noscript object script style svg template title video audio".split())
+HIDDEN = frozenset("canvas head iframe noscript object script style svg template title video audio".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 SURROUNDINGS = frozenset("aside button dialog footer form header menu nav search select textarea".split())
 # Names in class, id or role that mark what surrounds an article.
-SURROUNDING_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|dialog|footer|login|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+SURROUNDING = (
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|dialog|footer|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|responses|search|share|sharing|sidebar|signup|"
+    r"social|sponsor\w*|subscribe|toolbar|widget"
 )
+SURROUNDING_NAME = re.compile(rf"(?:^|[\s_-])(?:{SURROUNDING})(?:$|[\s_-])", re.I)
+# Such a name beside words that don't describe a part of a layout may mean anything, as in social-science or ads-free.
+LAYOUT_PART = (
+    r"area|bar|block|body|bottom|box|button|buttons|card|col|column|container|content|cta|entry|field|footer|form|global|header|icons?|inner|"
+    r"input|item|items|left|links?|list|main|message|mobile|outer|page|panel|post|posts|primary|right|row|secondary|section|site|"
+    r"slot|text|thread|title|top|unit|wrap|wrapper|\d+"
+)
+PLAIN_NAME = re.compile(rf"(?:^|\s)(?:(?:{SURROUNDING}|{LAYOUT_PART})[_-]+)*(?:{SURROUNDING})(?:[_-]+(?:{SURROUNDING}|{LAYOUT_PART}))*(?=$|\s)", re.I)
 # Surroundings that hold articles of their own, such as comments and teasers.
 OWN_ARTICLES = frozenset("aside dialog footer menu nav".split())
 OWN_ARTICLES_NAME = re.compile(
-    r"(?:^|[\s_-])(?:advert\w*|comments?|disqus|newsletter|promo\w*|related|repl(?:y|ies)|sponsor\w*)(?:$|[\s_-])", re.I
+    r"(?:^|[\s_-])(?:advert\w*|comments?|disqus|newsletter|promo\w*|related|repl(?:y|ies)|responses|sponsor\w*)(?:$|[\s_-])", re.I
 )
 # Names that tell what a layout has or lacks, such as has-sidebar, not what the element is.
 LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no)[_-]\S*", re.I)
@@ -41,7 +48,8 @@ MARKUP = re.compile(r"""<!--|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*
 
 # Blocks of typical pages, labelled by hand: one page a line, one block per entry as
 # place, words, percent of words in links, and + for main text. Places: a inside an
-# article, s in surroundings such as menus or comments, - anywhere else.
+# article, s in surroundings such as menus or comments, - anywhere else; m and n are a and - under
+# a name that may mean surroundings.
 LABELLED_PAGES = """
 s6:100 s9:10 a8:0+ a90:0+ a60:3+ a12:0+ a1:0+ s20:10
 s4:100 s4:100 a5:0+ a3:0+ a140:8+ a40:0+ s25:0 s12:80 s6:50
@@ -60,6 +68,26 @@ s2:100 a1:0+ s1:0 a2:0+ s15:0
 -10:100 -12:90 -9:100 -11:100 -10:95
 -30:70 -25:80 -28:75 -4:0
 s40:0 s60:0 -50:0+ -55:2+ s50:0 s30:5
+s3:100 a8:0+ a70:0+ a40:4+ a5:100 a6:100 a4:100 a7:100 s20:0
+a9:0+ a120:2+ a60:0+ a3:0+ a9:100 a8:100 a8:100
+a90:0+ a4:100+ a60:2+ a6:100+ a75:0+
+a50:0+ a10:20+ a45:0+ a12:30+ a60:0+ a8:100+ a50:0+ a20:15+ a18:12+ a22:40+
+a30:0+ a9:60+ a8:50+ a10:60+ a40:0+ a15:70+ a12:80+ a30:60+ a5:40+ a3:0+
+a5:0+ a6:100+ a7:0+ a4:25+ a3:33+ a2:50+ a8:12+
+s2:100 s3:100 a4:100+ a60:0+ a40:0+ a5:100 a6:100 a4:100 s50:0
+a5:100+ a33:2+ a80:0+ a7:100+ a45:0+ a6:100 a5:100 s3:100
+a3:100+ a12:0+ a20:0+
+a66:0+ a5:100 a5:100 a5:100
+a40:1+ a4:100 a3:100 a4:100
+a70:0+ a2:100 a4:100 a6:100 a5:100 a4:100
+-2:100 -3:100 -9:0+ -60:0+ -3:0+ -80:2+ -4:0+ -55:0+ -2:0+ -70:0+ -6:100 -5:100
+-70:0+ -2:0+ -45:0+ -4:0+ -90:5+
+n8:0+ n70:0+ n3:0+ n85:2+ n60:0+ s4:100
+n6:0+ n40:0+ n50:3+ n4:0+ n90:0+
+-60:0+ n3:100 n4:100 n6:90 n2:100 -70:0+
+n5:100 n4:100 n6:80 -9:0+ -65:0+ -80:0+
+a60:0+ m80:2+ m4:0+ m55:0+ a40:0+
+a60:0+ m3:100 m4:100 m5:100 a70:0+
 """
 
 
@@ -74,7 +102,7 @@ class TextBlock:
 
 def text_blocks(page: str) -> list[TextBlock]:
     """The page's text in blocks, each with its place, words and words in links."""
-    # Places: a in an article, s in surroundings, o in surroundings with articles of their own, - elsewhere.
+    # Places: a in an article, s in surroundings, o in surroundings with articles of their own, - elsewhere; m and n: see above.
     blocks, open_tags = [], []  # open_tags: (name, place before it)
     place, link, at = "-", 0, 0
     block = TextBlock(place)
@@ -92,7 +120,8 @@ def text_blocks(page: str) -> list[TextBlock]:
             blocks.append(block)
         return TextBlock("s" if place == "o" else place)
 
-    while (found := MARKUP.search(page, at)) is not None:
+    last = page.rfind(">") + 1  # nothing after it is markup, however many tags it opens
+    while (found := MARKUP.search(page, at, last)) is not None:
         text(found.start())
         at = found.end()
         if found[0] == "<!--":
@@ -125,13 +154,14 @@ def text_blocks(page: str) -> list[TextBlock]:
                 called = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
                 called = LAYOUT_NAME.sub("", called)
                 heads_article = name == "header" and place == "a"
-                if (name in SURROUNDINGS and not heads_article) or (
-                    called and name not in ("body", "html", *ARTICLE) and SURROUNDING_NAME.search(called)
-                ):
+                named = called and name not in ("body", "html", *ARTICLE) and SURROUNDING_NAME.search(called)
+                if (name in SURROUNDINGS and not heads_article) or (named and PLAIN_NAME.search(called)):
                     own = name in OWN_ARTICLES or OWN_ARTICLES_NAME.search(called)
                     place = "o" if own or place == "o" else "s"
                 elif name in ARTICLE and place != "o" and not (place == "s" and OWN_ARTICLES_NAME.search(called)):
                     place = "a"
+                elif named:
+                    place = {"a": "m", "-": "n"}.get(place, place)
             block = end_block()
     text(len(page))
     end_block()
@@ -139,9 +169,9 @@ def text_blocks(page: str) -> list[TextBlock]:
 
 
 def features(places: list[str], words: np.ndarray, link_share: np.ndarray) -> np.ndarray:
-    """Per block: in an article, in surroundings, then words and link share of it, the one before and the one after."""
+    """Per block: in an article, in surroundings, under a doubtful name, then words and link share of it, the one before and the one after."""
     near = lambda x: [x, np.concatenate([[0], x[:-1]]), np.concatenate([x[1:], [0]])]
-    inside = [np.array([p == kind for p in places], float) for kind in "as"]
+    inside = [np.array([p in kind for p in places], float) for kind in ("am", "s", "mn")]
     return np.stack([*inside, *near(words.astype(float)), *near(link_share)], axis=1)
 
 
@@ -161,7 +191,7 @@ class Tree:
         return out
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> Tree:
+def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 9) -> Tree:
     """Split where the labels' Gini impurity falls most, up to ``depth`` times."""
     leaf = Tree(main=bool(2 * labels.sum() >= len(labels)))
     if depth == 0 or labels.all() or not labels.any():
@@ -185,7 +215,7 @@ def labelled_table(pages: str = LABELLED_PAGES) -> tuple[np.ndarray, np.ndarray]
     """Features and labels of the labelled blocks."""
     rows, labels = [], []
     for line in pages.split("\n"):
-        blocks = re.findall(r"([as-])(\d+):(\d+)(\+?)", line)
+        blocks = re.findall(r"([asmn-])(\d+):(\d+)(\+?)", line)
         if blocks:
             place, words, links, main = zip(*blocks, strict=True)
             rows.append(features(list(place), np.array(words, float), np.array(links, float) / 100))

@@ -373,3 +373,55 @@ def test_context_tree_equals_plain_one(spark, monkeypatch, slots):
     training = [t.encode() for k, t in texts.items() if k < 10]
     for k, text in texts.items():
         assert got[k] == pytest.approx(plain_tree_score(training, text.encode(), context_tree.ORDER), rel=1e-5)
+
+
+LONG = "Words of the article go on and on with much to say. " * 6
+
+
+def _main(page: str) -> list[str]:
+    return main_text.main_text(page, main_text.fit_tree(*main_text.labelled_table())).split("\n")
+
+
+@pytest.mark.parametrize("name", ["content ads-free", "article search-result", "social-science", "post"])
+def test_names_that_only_look_like_surroundings(name):
+    page = f'<nav><a href="/">Home</a></nav><div class="{name}"><h1>The title</h1><p>{LONG}</p><p>So what?</p><p>{LONG}</p></div>'
+    assert _main(page) == ["The title", LONG.strip(), "So what?", LONG.strip()]
+
+
+@pytest.mark.parametrize("name", ["comments", "responses", "sidebar left", "ad-box", "share-buttons", "site-footer"])
+def test_names_of_surroundings(name):
+    assert _main(f'<article><p>{LONG}</p></article><div class="{name}"><p>{LONG}</p></div>') == [LONG.strip()]
+
+
+def test_links_in_an_article():
+    """A list of links at its end is no part of the text; a linked heading or word is, and so is a formula."""
+    links = "".join(f"<li><a href=x>Read more about {k}</a></li>" for k in ("trees", "flowers", "seeds", "soil"))
+    page = f"<article><h2><a href=x>A linked title</a></h2><p>{LONG}</p><p>See the <a>manual</a> for <math><mi>x</mi></math>.</p><p>{LONG}</p><ul>{links}</ul></article>"
+    assert _main(page) == ["A linked title", LONG.strip(), "See the manual for x.", LONG.strip()]
+
+
+def test_tree_looks_at_neighbours():
+    columns, trees = set(), [main_text.fit_tree(*main_text.labelled_table())]
+    while trees:
+        tree = trees.pop()
+        if tree.low is not None:
+            columns.add(tree.column)
+            trees += [tree.low, tree.high]
+    assert columns & {4, 5, 7, 8}
+
+
+def test_many_open_tags_are_read_in_linear_time():
+    import time
+
+    start = time.monotonic()
+    assert _main(f"<p>{LONG}</p>" + "<a " * 100_000)[0] == LONG.strip()
+    assert time.monotonic() - start < 1
+
+
+def test_pages_with_odd_rows(spark):
+    schema = "page_id bigint, url string, html string, text string, n_chars string"
+    rows = [(1, None, None, "x", "y"), (2, "u", "", "x", "y"), (3, "u", f"<p>{LONG}</p>", "x", "y"), (3, "u", f"<p>{LONG}</p>", "x", "y"), (None, "u", "<nav>a</nav>", "x", "y")]
+    got = [(r.page_id, r.text, r.n_chars) for r in main_text.extract_main_text(spark.createDataFrame(rows, schema)).collect()]
+    text = LONG.strip()
+    assert sorted(got, key=str) == sorted([(1, "", 0), (2, "", 0), (3, text, len(text)), (3, text, len(text)), (None, "", 0)], key=str)
+    assert main_text.extract_main_text(spark.createDataFrame([], schema)).collect() == []
