@@ -125,21 +125,44 @@ def _top(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarra
     return keys, state
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Join batches of (run, n, seen), ordered by the last bytes of the context, into chunks of whole subtrees."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Join batches of (run, n, seen), ordered by the last bytes of the context and then by run, into chunks of whole
+    subtrees. Counts of equal runs are added up as they arrive, so that a chunk has each run once."""
     held, due = [], CHUNK
     for batch in batches:
         held.append(np.stack([c.to_numpy() for c in batch.columns]))
         if sum(x.shape[1] for x in held) >= due:
-            rows = np.concatenate(held, axis=1)
+            rows = _add_neighbours(np.concatenate(held, axis=1))
             context = (rows[0] >> 8) & (256**SPLIT - 1)
             cut = int(np.searchsorted(context, context[-1]))
             if cut:
-                yield tuple(rows[:, :cut])
+                yield rows[:, :cut]
             held = [rows[:, cut:]]
             due = max(CHUNK, 2 * held[0].shape[1])
     if any(x.shape[1] for x in held):
-        yield tuple(np.concatenate(held, axis=1))
+        yield _add_neighbours(np.concatenate(held, axis=1))
+
+
+def _add_neighbours(rows: np.ndarray) -> np.ndarray:
+    """One column for each run of equal values in the first row, with the sums of the others."""
+    first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+    return np.concatenate([rows[:1, first], np.add.reduceat(rows[1:], first, axis=1)])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk: the numbers of its runs, as differences, and of their counts, compressed to a few bytes each."""
+    for rows in _chunks(batches):
+        rows = rows[:, np.argsort(rows[0])]
+        rows[0] = np.diff(rows[0], prepend=0)
+        data = pa.compress(rows.tobytes(), codec="zstd", asbytes=True)
+        yield pa.RecordBatch.from_arrays([pa.array([rows.shape[1]]), pa.array([data], pa.binary())], ["size", "data"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for size, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows = np.frombuffer(pa.decompress(data.as_buffer(), 24 * size, codec="zstd"), np.int64).reshape(3, size)
+            yield np.concatenate([np.cumsum(rows[:1], axis=1), rows[1:]])
 
 
 def _add_up(rows: np.ndarray) -> np.ndarray:
@@ -174,24 +197,23 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
                     yield np.stack([run, n, n * learns])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, seen in _chunks(batches):
+        for runs, _, seen in _unpack(batches):
             trees = Subtrees(runs, seen)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trees.above, *trees.sums)], ["key", "zeros", "ones", "deeper"])
 
     suffix = F.shiftright("run", 8).bitwiseAND(256**SPLIT - 1)
     counted = texts.select("text", "training").mapInArrow(count, "run bigint, n bigint, seen bigint")
     # One shuffle, by the end of the context, serves both the sums and the subtrees.
-    counted = counted.withColumn("suffix", suffix).repartition("suffix").groupBy("suffix", "run")
-    counted = counted.agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
-    runs = cut_lineage(counted.sortWithinPartitions("suffix").drop("suffix"))
+    dealt = counted.repartition(suffix).sortWithinPartitions(suffix, "run")
+    runs = cut_lineage(dealt.mapInArrow(_pack, "size bigint, data binary"))
     sums = runs.mapInArrow(gather, "key bigint, zeros double, ones double, deeper double").groupBy("key")
     # At most 255 choices after each pair of bytes.
     table = sums.agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "deeper")]).toArrow()
     top = texts.sparkSession.sparkContext.broadcast(_top(*(c.to_numpy() for c in table.columns)))
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, n, seen in _chunks(batches):
+        for runs, n, seen in _unpack(batches):
             value = Subtrees(runs, seen).log10(*top.value)
-            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n), pa.array(value)], ["run", "n", "log10"])
+            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n), pa.array(value, pa.float32())], ["run", "n", "log10"])
 
-    return runs.mapInArrow(mix, "run bigint, n bigint, log10 double")
+    return runs.mapInArrow(mix, "run bigint, n bigint, log10 float")

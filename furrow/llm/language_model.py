@@ -87,13 +87,14 @@ def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: i
                     [
                         pa.array(row + np.arange(n)),
                         batch.column(0)[block.first : block.last],
+                        pa.array(np.bincount(run_doc, minlength=n)),
                         pa.array(n_tokens),
                         pa.array(np.bincount(doc[hit], minlength=n)),
                         pa.array(base, pa.float64()),
                         pa.array(model, pa.float64()),
                         rare,
                     ],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["row", "doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"],
                 )
                 row += n
 
@@ -105,7 +106,7 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
 
     ``score`` is the log10 probability that the context tree gives to the text's
     bytes and its end, ``base_score`` that of its words by their smoothed counts, both with A-Z in lower
-    case. ``n_tokens`` counts words and one end, ``n_known`` those seen in training,
+    case; ``bits_per_byte`` is the code length that the former amounts to, the end being a byte of its own. ``n_tokens`` counts words and one end, ``n_known`` those seen in training,
     ``train_tokens`` all of training. NULL reads as empty; without training rows every choice is even.
     Repeated rows count in training as often as they occur and are scored alike; other columns are ignored.
     """
@@ -117,7 +118,7 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
     counts = cut_lineage(count_words(rows.where("training")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = context.broadcast(_frequent_runs(runs)), context.broadcast(_frequent_words(counts, total))
-    schema = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
+    schema = "row bigint, doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
     texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
     scored = cut_lineage(texts.mapInArrow(_score(*frequent, smooth, total, distinct), schema))
     values = counts.where(F.col("n") * FREQUENT < total).select("word", "n", F.log10(F.col("n") + smooth).alias("log10"))
@@ -133,11 +134,13 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
             F.sum(F.when(is_run, F.col("log10"))).alias("more_score"),
         )
     )
+    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return scored.join(rare, F.col("row") == F.col("of_row"), "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
+        score.alias("score"),
+        (-score * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )

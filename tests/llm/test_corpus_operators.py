@@ -369,7 +369,9 @@ def test_context_tree_equals_plain_one(spark, monkeypatch, slots):
     monkeypatch.setattr(language_model, "SLOTS", slots)  # with few slots, nearly all runs are joined
     monkeypatch.setattr(context_tree, "CHUNK", 10)
     texts = {1: "the cat sat on the mat", 2: "the hat of the cat", 3: "ä cat", 4: "", 10: "that cat sat", 11: "über 7 mats"}
-    got = {r.doc_id: r.score for r in language_model.score_texts(frame(spark, texts), F.col("doc_id") >= 10).collect()}
+    rows = language_model.score_texts(frame(spark, texts), F.col("doc_id") >= 10).collect()
+    got = {r.doc_id: r.score for r in rows}
+    assert all(r.bits_per_byte == pytest.approx(-r.score * math.log2(10) / (len(texts[r.doc_id].encode()) + 1)) for r in rows)
     training = [t.encode() for k, t in texts.items() if k < 10]
     for k, text in texts.items():
         assert got[k] == pytest.approx(plain_tree_score(training, text.encode(), context_tree.ORDER), rel=1e-5)
