@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import words as w
 from furrow.llm.context_tree import byte_runs, run_probabilities
-from furrow.session import cut_lineage, scratch_path
+from furrow.session import cut_lineage, release_shuffles, scratch_path
 
 # Runs of bytes that scoring looks up in memory: the most frequent one for each of so many
 # slots (12 bytes each). All others are joined.
@@ -114,6 +114,7 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
     context = docs.sparkSession.sparkContext
     path = scratch_path(docs.sparkSession, "byte-runs")
     run_probabilities(rows).write.parquet(path)
+    release_shuffles(docs.sparkSession)
     runs = docs.sparkSession.read.parquet(path)
     counts = cut_lineage(count_words(rows.where("training")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
