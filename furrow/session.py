@@ -55,15 +55,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of frames that nothing refers to any more.
-
-    It does so only when the driver collects garbage, which a driver with little to do may not for a long time,
-    while the executors' disks fill up. Worth a call after a large intermediate table is written.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def run_together(*actions) -> list:
     """Run independent Spark actions from separate driver threads so their
     jobs share the executors; returns their results in order and re-raises the
