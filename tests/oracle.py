@@ -10,14 +10,13 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["customers", "addresses", "products", "order_headers", "order_updates", "order_exports", "order_details", "zip_codes"]
-
 
 def duck_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
-        path = os.path.join(raw_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(raw_dir):
+        table, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(raw_dir, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
