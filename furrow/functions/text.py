@@ -14,7 +14,7 @@ from furrow.functions._col import ColumnOrName, as_col
 # First run of ASCII digits, with everything before it.
 _LEADING_NUMBER = r"^[^0-9]*([0-9]+)"
 # The same prefix plus spaces, tabs, dots and commas that follow the number.
-_LEADING_NUMBER_AND_SEPARATORS = r"^[^0-9]*[0-9]+[\s.,]*"
+_LEADING_NUMBER_AND_SEPARATORS = r"^[^0-9]*[0-9]+[ \t.,]*"
 # Characters allowed in a place name; any other becomes a space.
 _NOT_PLACE_CHAR = r"[^a-zA-Z \-]"
 

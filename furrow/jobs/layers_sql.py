@@ -24,7 +24,7 @@ WITH addr_clean AS (
         createdOn AS created_on,
         TRY_CAST(NULLIF(regexp_extract(addressline, '^[^0-9]*([0-9]+)', 1), '') AS BIGINT) AS house_number,
         list_aggr(list_transform(string_split(lower(trim(regexp_replace(
-            regexp_replace(addressline, '^[^0-9]*[0-9]+[\s.,]*', ''), '\s+', ' ', 'g'))), ' '),
+            regexp_replace(addressline, '^[^0-9]*[0-9]+[ \t.,]*', ''), '\s+', ' ', 'g'))), ' '),
             lambda w: upper(w[1:1]) || w[2:]), 'string_agg', ' ') AS street
     FROM addresses
 ),

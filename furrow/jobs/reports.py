@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.functions import mean_half_up, month_key, round_half_up
+from furrow.functions import mean_half_up, month_key, round_half_up, value_tier
 from furrow.operators import cleanse, graph, quality, ranking, sequences
 from furrow.operators.kpis import priced_lines
 from furrow.plans.model import OrderModel
@@ -32,9 +32,9 @@ def monthly_revenue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     bridged to an older one. The lag runs over the monthly aggregate, one row
     per calendar month, so its single window partition stays tiny.
     """
-    m = OrderModel.from_raw(spark, raw_dir).monthly_kpis.select(
-        "order_month", F.col("total_monthly_revenue").alias("revenue"), _month_index(F.col("order_month")).alias("_idx")
-    )
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue
+    monthly = o.groupBy(month_key("order_date").alias("order_month")).agg(round_half_up(F.sum("order_revenue"), 2).alias("revenue"))
+    m = monthly.withColumn("_idx", _month_index(F.col("order_month")))
     w = Window.orderBy("_idx")
     prev = F.when(F.lag("_idx").over(w) == F.col("_idx") - 1, F.lag("revenue").over(w))
     with_prev = m.withColumn("prev_revenue", prev)
@@ -100,8 +100,9 @@ def late_delivery_rate_by_state(spark: SparkSession, raw_dir: str, max_days: int
 
 def customer_value_tier_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers and their total lifetime value per value tier."""
-    c = OrderModel.from_raw(spark, raw_dir).customer_kpis
-    return c.groupBy("value_tier").agg(
+    o = OrderModel.from_raw(spark, raw_dir).valid_orders_with_revenue
+    value = o.groupBy("customer_id").agg(round_half_up(F.sum("order_revenue"), 2).alias("total_lifetime_value"))
+    return value.groupBy(value_tier("total_lifetime_value").alias("value_tier")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("total_lifetime_value").alias("total_value"),
     )
