@@ -22,6 +22,7 @@ SLOTS = 4_194_301
 # Words with at least 1/FREQUENT of all tokens are looked up in memory: at most so many can exist.
 FREQUENT = 1 << 18
 END, TOP_BIT = np.uint64(0), np.uint64(1 << 63)
+NO_KEY = 1 << 62  # with a text's number, a key that no word and no run has
 
 
 def _tokens(block: w.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,8 @@ def _frequent_words(counts: DataFrame, total: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: int):
-    """Per text: both scores as far as memory holds the values, and the other words and runs."""
+    """One row per text (``known``) with both scores as far as memory holds the values, and
+    one for each other word and run (``key``) of the text."""
     floor = math.log10(total + smooth * (distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,22 +81,25 @@ def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: i
                 hit = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
                 n_tokens = np.bincount(doc, minlength=n)
                 base = np.bincount(doc[hit], np.log10(counts[at[hit]] + smooth), n) - n_tokens * floor
-                rare = np.concatenate([tokens[~hit].view(np.int64), runs[~found]])
-                rare_doc = np.concatenate([doc[~hit], run_doc[~found]])
-                begin = np.concatenate([[0], np.cumsum(np.bincount(rare_doc, minlength=n))])
-                rare = pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(rare[np.argsort(rare_doc, kind="stable")]))
-                yield pa.RecordBatch.from_arrays(
+                rows = row + np.arange(n)
+                texts = pa.StructArray.from_arrays(
                     [
-                        pa.array(row + np.arange(n)),
                         batch.column(0)[block.first : block.last],
                         pa.array(np.bincount(run_doc, minlength=n)),
                         pa.array(n_tokens),
                         pa.array(np.bincount(doc[hit], minlength=n)),
                         pa.array(base, pa.float64()),
                         pa.array(model, pa.float64()),
-                        rare,
                     ],
-                    ["row", "doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rare"],
+                    ["doc_id", "n_bytes", "n_tokens", "n_known", "base_score", "score"],
+                )
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(rows | NO_KEY), texts], ["row", "key", "known"])
+                rare = np.concatenate([tokens[~hit].view(np.int64), runs[~found]])
+                rare_doc = np.concatenate([doc[~hit], run_doc[~found]])
+                order = np.argsort(rare_doc, kind="stable")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows[rare_doc[order]]), pa.array(rare[order]), pa.nulls(len(rare), texts.type)],
+                    ["row", "key", "known"],
                 )
                 row += n
 
@@ -113,34 +118,39 @@ def score_texts(docs: DataFrame, held_out: Column, smooth: float = 0.1) -> DataF
     rows = docs.select("doc_id", "text", (~F.coalesce(held_out, F.lit(False))).alias("training"))
     context = docs.sparkSession.sparkContext
     path = scratch_path(docs.sparkSession, "byte-runs")
-    run_probabilities(rows).write.parquet(path)
+    # Runs come in rising order: differences take a third of the room.
+    run_probabilities(rows).write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
     runs = docs.sparkSession.read.parquet(path)
     counts = cut_lineage(count_words(rows.where("training")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = context.broadcast(_frequent_runs(runs)), context.broadcast(_frequent_words(counts, total))
-    schema = "row bigint, doc_id bigint, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    scored = cut_lineage(texts.mapInArrow(_score(*frequent, smooth, total, distinct), schema))
     values = counts.where(F.col("n") * FREQUENT < total).select("word", "n", F.log10(F.col("n") + smooth).alias("log10"))
     values = values.union(runs.select("run", F.lit(None).cast("long"), "log10"))
+    schema = (
+        "row bigint, key bigint, known struct<doc_id: bigint, n_bytes: bigint, n_tokens: bigint, n_known: bigint, "
+        "base_score: double, score: double>"
+    )
+    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
+    # What memory holds travels with the rest through one join, so that no list of runs is stored.
+    parts = texts.mapInArrow(_score(*frequent, smooth, total, distinct), schema)
     is_run = F.col("key") >= 0
-    rare = (
-        scored.select(F.col("row").alias("of_row"), F.explode("rare").alias("key"))
-        .join(values, F.col("key") == F.col("word"), "left")
-        .groupBy("of_row")
+    of_word = F.when(~is_run, F.coalesce("log10", F.lit(math.log10(smooth))))
+    scored = (
+        parts.join(values, F.col("key") == F.col("word"), "left")
+        .groupBy("row")
         .agg(
-            F.count("n").alias("more_known"),
-            F.sum(F.when(~is_run, F.coalesce("log10", F.lit(math.log10(smooth))))).alias("more_base"),
-            F.sum(F.when(is_run, F.col("log10"))).alias("more_score"),
+            *[F.max(f"known.{c}").alias(c) for c in ("doc_id", "n_bytes", "n_tokens")],
+            F.sum(F.coalesce("known.n_known", F.col("n").isNotNull().cast("long"))).alias("n_known"),
+            F.sum(F.coalesce("known.base_score", of_word)).alias("base_score"),
+            F.sum(F.coalesce("known.score", F.when(is_run, F.col("log10")))).alias("score"),
         )
     )
-    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
-    return scored.join(rare, F.col("row") == F.col("of_row"), "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        score.alias("score"),
-        (-score * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+        "base_score",
+        "score",
+        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
     )
