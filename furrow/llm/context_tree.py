@@ -25,7 +25,7 @@ from furrow.session import cut_lineage
 ORDER = 6
 SPLIT = 3
 HELD = 1 << 22  # counts that a task adds up before it passes them on
-CHUNK = 1 << 18  # runs of bytes that a task works on at a time, or one subtree if that is larger
+CHUNK = 1 << 16  # runs of bytes that a task works on at a time, or one subtree if that is larger
 
 
 def byte_runs(block: w.Block, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +126,12 @@ def _top(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarra
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Join batches of (run, n, seen), ordered by the last bytes of the context and then by run, into chunks of whole
-    subtrees. Counts of equal runs are added up as they arrive, so that a chunk has each run once."""
+    """Join batches of (key, n), ordered by the last bytes of the context and then by key, into chunks of (run, n, seen)
+    with whole subtrees. Counts of equal runs are added up as they arrive, so that a chunk has each run once."""
     held, due = [], CHUNK
     for batch in batches:
-        held.append(np.stack([c.to_numpy() for c in batch.columns]))
+        key, n = (c.to_numpy() for c in batch.columns)
+        held.append(np.stack([key >> 1, n, n * (key & 1)]))
         if sum(x.shape[1] for x in held) >= due:
             rows = _add_neighbours(np.concatenate(held, axis=1))
             context = (rows[0] >> 8) & (256**SPLIT - 1)
@@ -165,10 +166,18 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.concatenate([np.cumsum(rows[:1], axis=1), rows[1:]])
 
 
-def _add_up(rows: np.ndarray) -> np.ndarray:
-    """One column per run of (run, n, seen), with the sums of its counts."""
-    run, place = np.unique(rows[0], return_inverse=True)
-    return np.stack([run, *(np.bincount(place, x, len(run)).astype(np.int64) for x in rows[1:])])
+def _add_up(parts: list[np.ndarray]) -> np.ndarray:
+    """One column per key of (key, n), with the sum of its counts. Empties ``parts``, to hold little twice."""
+    keys = np.concatenate([x[0] for x in parts])
+    order = np.argsort(keys)
+    keys, n = keys[order], np.concatenate([x[1] for x in parts])
+    parts.clear()
+    n = n[order]
+    del order
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    done = np.empty((2, len(first)), np.int64)
+    done[0], done[1] = keys[first], np.add.reduceat(n, first)
+    return done
 
 
 def run_probabilities(texts: DataFrame) -> DataFrame:
@@ -176,35 +185,33 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
     in the column ``text``, by the tree of the rows whose column ``training`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = []
         for part in count_blocks(batches):
-            held = np.concatenate([held, part], axis=1)
-            if held.shape[1] > HELD:
-                held = _add_up(held)
-                if held.shape[1] > HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["run", "n", "seen"])
-                    held = held[:, :0]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(held)], ["run", "n", "seen"])
+            held.append(part)
+            if sum(x.shape[1] for x in held) > HELD:
+                held = [_add_up(held)]
+                if held[0].shape[1] > HELD // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], ["key", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(held)], ["key", "n"])
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            flags = batch.column(1).to_numpy(zero_copy_only=False)
-            for block in w.text_blocks(batch.column(0), 4 * w.BLOCK_BYTES):
+            flags = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+            for block in w.text_blocks(batch.column(0)):
                 runs, doc = byte_runs(block)
-                training = flags[block.first : block.last][doc]
-                for part, learns in ((runs[training], 1), (runs[~training], 0)):
-                    run, n = np.unique(part, return_counts=True)
-                    yield np.stack([run, n, n * learns])
+                yield np.stack(np.unique(2 * runs + flags[block.first : block.last][doc], return_counts=True))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, _, seen in _unpack(batches):
             trees = Subtrees(runs, seen)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trees.above, *trees.sums)], ["key", "zeros", "ones", "deeper"])
 
-    suffix = F.shiftright("run", 8).bitwiseAND(256**SPLIT - 1)
-    counted = texts.select("text", "training").mapInArrow(count, "run bigint, n bigint, seen bigint")
+    # The key is twice the run, and one more where it is training text.
+    suffix = F.shiftright("key", 9).bitwiseAND(256**SPLIT - 1)
+    counted = texts.select("text", "training").mapInArrow(count, "key bigint, n bigint")
     # One shuffle, by the end of the context, serves both the sums and the subtrees.
-    dealt = counted.repartition(suffix).sortWithinPartitions(suffix, "run")
+    dealt = counted.repartition(suffix).sortWithinPartitions(suffix, "key")
     runs = cut_lineage(dealt.mapInArrow(_pack, "size bigint, data binary"))
     sums = runs.mapInArrow(gather, "key bigint, zeros double, ones double, deeper double").groupBy("key")
     # At most 255 choices after each pair of bytes.

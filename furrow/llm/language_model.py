@@ -70,7 +70,7 @@ def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: i
         (keys, values), (known, counts) = frequent_runs.value, frequent_words.value
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for block in w.text_blocks(batch.column(1)):
+            for block in w.text_blocks(batch.column(1), w.BLOCK_BYTES // 4):
                 n = len(block)
                 runs, run_doc = byte_runs(block)
                 slot = runs % SLOTS
