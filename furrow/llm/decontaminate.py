@@ -158,6 +158,6 @@ def _search(ids: pa.Array, index, similarity: float):
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
+    """The rows of ``docs`` that hold no benchmark item. Rows that repeat an id stay or go together, rows without one stay."""
     found = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
     return docs.join(found, docs["doc_id"] == found["leaking_id"], "left_anti")

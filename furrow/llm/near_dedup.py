@@ -363,6 +363,25 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the row with the smallest id."""
-    gone = near_duplicates(docs, threshold).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest id.
+
+    Rows without an id come after all others, and of rows that repeat an id one stays if their texts
+    are near duplicates, all if not. Texts without words have no group, so their rows all stay.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if counts.where("doc_id is null or n > 1").isEmpty():
+        gone = near_duplicates(docs, threshold).where("not kept").select(F.col("doc_id").alias("gone_id"))
+        return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    # Ids don't tell the rows apart: number the rows, and write them so that the numbers last.
+    rows = cut_lineage(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"), threshold)
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = (
+        groups.select(F.col("doc_id").alias("of_row"), "component_id")
+        .join(ids, F.col("of_row") == F.col("row"))
+        .groupBy("component_id")
+        .agg(F.min(order).alias("first"))
+        .select(F.col("first.row").alias("kept_row"))
+    )
+    return rows.join(first, F.col("row") == F.col("kept_row"), "left_semi").select("document.*")
