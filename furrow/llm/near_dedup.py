@@ -369,7 +369,7 @@ def one_of_each(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     are near duplicates, all if not. Texts without words have no group, so their rows all stay.
     """
     counts = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
-    if counts.where("doc_id is null or n > 1").isEmpty():
+    if not counts.agg(F.max(F.expr("doc_id is null or n > 1"))).first()[0]:
         gone = near_duplicates(docs, threshold).where("not kept").select(F.col("doc_id").alias("gone_id"))
         return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
     # Ids don't tell the rows apart: number the rows, and write them so that the numbers last.
