@@ -8,10 +8,12 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from furrow.jobs import insights, insights_sql, suggestions
 from furrow.operators import addresses
+from furrow.operators.transforms import deal
 from furrow.plans.model import OrderModel
 from tests.columns import COLUMNS
 from tests.conftest import data_dir
@@ -51,6 +53,33 @@ def test_item_sets_of_any_size(spark):
     assert insights.frequent_sets(spark.createDataFrame([], "items array<bigint>"), 5).collect() == []
 
 
+def test_sets_grow_from_paired_items_only(spark):
+    """Made-up baskets: of 1 to 5, only 1, 2 and 3 are often together; 9 is often with 1 alone."""
+    baskets = [[1, 2, 3, 100 + k] for k in range(5)] + [[1, 9, 200 + k] for k in range(5)] + [[4, 5, 1]]
+    left = insights.paired_items(spark.createDataFrame([(b,) for b in baskets], "items array<bigint>"), 5)
+    assert [sorted(r["items"]) for r in left.collect()] == [[1, 2, 3]] * 5
+
+
+def test_tasks_get_as_many_rows_at_any_size(spark):
+    few, many = (deal(spark.range(n), "id", per_task=100) for n in (50, 5000))
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert many.rdd.getNumPartitions() == 50 and many.distinct().count() == 5000
+
+
+def test_best_items_equal_plain_ranking(spark, monkeypatch):
+    """Several slices of items; customer 0 knows all but four, customer 1 none."""
+    monkeypatch.setattr(suggestions, "SLICE", 700)
+    rng = np.random.default_rng(5)
+    tastes, items = rng.normal(size=(30, 4)), rng.normal(size=(3000, 4)) * rng.exponential(size=(3000, 1))
+    known = [list(range(4, 3000)), [], *(rng.choice(3000, 40, replace=False).tolist() for _ in range(28))]
+    customers = spark.createDataFrame([(c, tastes[c].tolist(), known[c]) for c in range(30)], "id bigint, features array<float>, known array<bigint>")
+    found = suggestions.best_items(customers, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "id int, features array<float>"), 7)
+    got = {c: [r.item_id for r in sorted(found.where(f"customer_id = {c}").collect(), key=lambda r: r.rank)] for c in (0, 1, 2, 17)}
+    for c, listed in got.items():
+        scores = {i: s for i, s in enumerate(items @ tastes[c]) if i not in set(known[c])}
+        assert listed == sorted(scores, key=lambda i: -scores[i])[:7]
+
+
 def test_waiting_times_of_a_worked_example(spark):
     """Customer 1 returns after 2 and 0 days, customer 2 after 5; the last day is the 11th."""
     days = [(1, 1), (1, 3), (1, 3), (2, 4), (2, 9), (None, 11)]
