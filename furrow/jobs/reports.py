@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions import mean_half_up, month_key, round_half_up, value_tier
 from furrow.operators import cleanse, graph, quality, ranking, sequences
+from furrow.operators.baskets import frequent_pairs
 from furrow.operators.kpis import priced_lines
 from furrow.plans.model import OrderModel
 from furrow.session import cut_lineage
@@ -267,14 +268,7 @@ def item_co_purchase_pairs(spark: SparkSession, raw_dir: str, min_orders: int =
         F.col("_orders") >= min_orders
     )
     basket = basket.join(frequent.select("item_id"), "item_id", "left_semi")
-    a = basket.select("order_id", F.col("item_id").alias("item_a"))
-    b = basket.select("order_id", F.col("item_id").alias("item_b"))
-    pairs = a.join(b, "order_id").filter(F.col("item_a") < F.col("item_b"))
-    return (
-        pairs.groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("orders_together"))
-        .filter(F.col("orders_together") >= min_orders)
-    )
+    return frequent_pairs(basket, "order_id", "item_id", min_orders).withColumnRenamed("baskets", "orders_together")
 
 
 def _value_band(revenue: Column) -> Column:
