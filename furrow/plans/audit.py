@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators import quality
+from furrow.operators.transforms import deal
 from furrow.plans.bronze import BRONZE_TABLES
 from furrow.sources.lake import Lake
 
@@ -34,14 +35,13 @@ def compare_rows(extract: DataFrame, stored: DataFrame) -> DataFrame:
     """Match rows equal in all columns, each with at most one other: how many
     match, how many of ``extract`` are left over and how many of ``stored``.
 
-    Both sides are counted per distinct row in one aggregation, so repeated
-    rows are combined before the shuffle and nothing is joined.
+    Both sides are counted per distinct row in one aggregation, so nothing is joined.
     """
     columns = extract.columns
     sides = extract.select(F.struct(*columns).alias("row"), F.lit(1).alias("a"), F.lit(0).alias("b")).unionAll(
         stored.select(F.struct(*columns).alias("row"), F.lit(0).alias("a"), F.lit(1).alias("b"))
     )
-    counted = sides.groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    counted = deal(sides, "row", rows=extract.count() + stored.count()).groupBy("row").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     sums = {
         "matching_rows": F.least("a", "b"),
         "missing_rows": F.greatest(F.col("a") - F.col("b"), F.lit(0)),
