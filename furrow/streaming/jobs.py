@@ -246,26 +246,48 @@ def overdue_deliveries(lake: Lake) -> DataFrame:
 
 def start_orders_with_lines(
     orders: DataFrame, lines: DataFrame, path: str, checkpoint: str, hours: int = 168, trigger: dict | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Join orders with their lines while both stream in.
 
     A line (``OrderId``, ``Quantity``, ``addedOn``) belongs to its order if it comes within ``hours`` of ``createdOn``. Either
-    stream may run ahead; both are in order of time, give or take an hour. The join keeps a row only until its
-    time has passed in both streams. Matches are written as they are found, and so are the orders,
-    so that :func:`orders_with_lines` also knows those without any line.
+    stream may run ahead; both are in order of time, give or take an hour. A row is kept only until its
+    time has passed in the other stream. Each micro-batch writes the orders that came, the lines and units it found for
+    each order, and the rows still awaiting others, to folders under ``path`` named for it: a batch that is replayed after a
+    stop starts from the same rows and replaces itself. :func:`orders_with_lines` adds the batches up.
     """
-    placed = orders.where("createdOn is not null").select("id", wall_clock_instant(F.col("createdOn")).alias("created"))
-    added = lines.where("OrderId is not null").select("OrderId", "Quantity", wall_clock_instant(F.col("addedOn")).alias("added"))
-    in_time = f"id = OrderId and added >= created and added <= created + interval {hours} hours"
-    matched = placed.withWatermark("created", "1 hour").join(added.withWatermark("added", "1 hour"), F.expr(in_time))
-    sinks = {"orders": placed.select("id"), "lines": matched.select("id", "Quantity")}
-    return [
-        _start(df, f"{checkpoint}/{name}", trigger).format("parquet").option("path", f"{path}/{name}").start()
-        for name, df in sinks.items()
-    ]
+    placed = orders.where("createdOn is not null").selectExpr("id", "null as quantity", "createdOn as time", "false as is_line")
+    added = lines.where("OrderId is not null and addedOn is not null").selectExpr(
+        "OrderId as id", "cast(Quantity as bigint) as quantity", "addedOn as time", "true as is_line"
+    )
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch.where("not is_line").select("id").write.mode("overwrite").parquet(f"{path}/orders/{batch_id}")
+        rows = batch.withColumn("is_new", F.lit(True))
+        if batch_id:
+            waiting = batch.sparkSession.read.parquet(f"{path}/waiting/{batch_id - 1}")
+            rows = rows.union(waiting.withColumn("is_new", F.lit(False)))
+        these = rows.where("not is_line").selectExpr("id", "time as created", "is_new as new_order")
+        those = rows.where("is_line").selectExpr("id as OrderId", "quantity", "time as added", "is_new as new_line")
+        in_time = f"added >= created and added <= created + interval {hours} hours"
+        matched = these.join(those, F.expr(f"id = OrderId and {in_time} and (new_order or new_line)"))
+        found = matched.groupBy("id").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+        found.write.mode("overwrite").parquet(f"{path}/lines/{batch_id}")
+
+        # A row waits until the other stream is past its time. The newest of each stream stays, to tell how far it has come.
+        newest = dict(rows.groupBy("is_line").agg(F.max("time")).collect())
+        needed = F.lit(True)
+        if len(newest) == 2:
+            order, line = (f"timestamp_ntz'{newest[is_line]}'" for is_line in (False, True))
+            needed = F.expr(
+                f"time >= if(is_line, least({line}, {order} - interval 1 hour), least({order}, {line} - interval {hours + 1} hours))"
+            )
+        rows.where(needed).drop("is_new").write.mode("overwrite").parquet(f"{path}/waiting/{batch_id}")
+
+    return _start(placed.unionByName(added), checkpoint, trigger).foreachBatch(match).start()
 
 
 def orders_with_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each order so far with the number and units of its lines; units are NULL if no line has a quantity."""
-    sums = spark.read.parquet(f"{path}/lines").groupBy("id").agg(F.count("*").alias("lines"), F.sum("Quantity").alias("units"))
-    return spark.read.parquet(f"{path}/orders").join(sums, "id", "left").fillna(0, ["lines"])
+    found = spark.read.parquet(f"{path}/lines/*")
+    sums = found.groupBy("id").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+    return spark.read.parquet(f"{path}/orders/*").join(sums, "id", "left").fillna(0, ["lines"])

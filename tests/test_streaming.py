@@ -89,3 +89,26 @@ def test_overdue_parcels_are_alerted_once(spark, scratch):
             stream = feeds.read_export_stream(spark, f"{scratch}/{name}/landing/*", "order_exports")
             feeds.run_to_completion(jobs.start_overdue_alerts(stream, lake, f"{scratch}/{name}/checkpoint"))
         assert sorted(map(tuple, jobs.overdue_deliveries(lake).collect())) == sorted(want)
+
+
+def test_orders_and_lines_meet_whichever_comes_first(spark, scratch):
+    """Made-up orders and lines in three landings: a row waits for the other stream until its time is past, and no longer."""
+    hour = lambda n: dt.datetime(2025, 3, 1) + dt.timedelta(hours=n)
+    landings = [
+        ([(1, hour(0)), (2, hour(1)), (3, None)], [(1, 5, hour(0)), (9, 1, hour(300))]),  # lines run ahead, up to those of order 9
+        ([(9, hour(299)), (4, hour(300))], [(1, None, hour(168)), (2, 7, hour(170)), (8, 1, hour(301))]),  # the line of order 2 is too late
+        ([(5, hour(900))], [(4, None, hour(301)), (5, 2, hour(900)), (5, 2, hour(900)), (None, 1, hour(900))]),
+    ]
+    for number, (orders, lines) in enumerate(landings):
+        streams = []
+        for name, rows, schema in (
+            ("orders", orders, "id bigint, createdOn timestamp_ntz"),
+            ("lines", lines, "OrderId bigint, Quantity int, addedOn timestamp_ntz"),
+        ):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/{name}/{number}")
+            streams.append(spark.readStream.schema(schema).parquet(f"{scratch}/{name}/*"))
+        feeds.run_to_completion(jobs.start_orders_with_lines(*streams, f"{scratch}/joined", f"{scratch}/checkpoint"))
+    got = sorted(map(tuple, jobs.orders_with_lines(spark, f"{scratch}/joined").collect()))
+    assert got == [(1, 1, 5), (2, 0, None), (4, 1, None), (5, 2, 4), (9, 1, 1)]
+    waiting = spark.read.parquet(f"{scratch}/joined/waiting/2")
+    assert {r["id"] for r in waiting.collect()} == {5}
