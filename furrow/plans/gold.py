@@ -29,7 +29,7 @@ def gold_build(lake: Lake) -> list[tuple[str, str, str]]:
     run_together(
         lambda: lake.overwrite(kpis.customer_kpis(orders, revenue), "gold", "customer_kpis"),
         lambda: lake.overwrite(kpis.regional_kpis(orders, addresses), "gold", "regional_kpis"),
-        lambda: lake.overwrite(kpis.product_kpis(lines, items), "gold", "product_kpis"),
+        lambda: lake.overwrite(kpis.product_kpis(lines, items, consolidated=True), "gold", "product_kpis"),
         lambda: lake.overwrite(kpis.monthly_kpis(orders, revenue), "gold", "monthly_kpis"),
     )
     return GOLD_OUTPUTS

@@ -56,9 +56,11 @@ def refresh_silver_orders(lake: Lake, batch: DataFrame) -> None:
 
 
 def _revenue_of(lake: Lake, orders: DataFrame) -> DataFrame:
+    """Revenue of the given orders. Spark leaves out the lines of others first if the ids are few enough to broadcast;
+    else it adds up the lines where they are read, and shuffles only the totals."""
     ids = orders.select(F.col("id").alias("order_id"))
-    lines = lake.read("silver", "order_details").join(ids, "order_id", "left_semi")
-    return kpis.order_revenue(lines, lake.read("silver", "items"))
+    revenue = kpis.order_revenue(lake.read("silver", "order_details"), lake.read("silver", "items"))
+    return revenue.join(ids, "order_id", "left_semi")
 
 
 def refresh_monthly(lake: Lake, months: DataFrame) -> None:
