@@ -206,7 +206,7 @@ def start_overdue_alerts(
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.drop(ARRIVAL).persist()  # the arrival names a file, which is longer than the rest of a row
         try:
             nights = [r[0] for r in batch.select("exportedOn").distinct().collect()]
             states = states_by_export(batch).select("id", "exportedOn", "deliveryDate", "deliveredOn")
