@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from furrow.operators.transforms import deal
 from furrow.sources.schemas import RAW_SCHEMAS
 
 # Process everything that has landed, then stop (a scheduled, restartable run).
 AVAILABLE_NOW = {"availableNow": True}
 
 ARRIVAL = "_arrival"
+ROWS_PER_TASK = 250_000
 
 
 def read_export_stream(
@@ -43,9 +45,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = ARRIVAL) ->
 
     An aggregation (``max_by``) rather than a window, so it combines partially
     before the shuffle and a hot key costs no single task more than its share.
+    It sorts rows in memory, where each is some 600 bytes long; they are therefore dealt
+    to tasks of a bounded size first, whatever number of files one task reads.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
-    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
+    agg = deal(df, order, per_task=ROWS_PER_TASK).groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_row"))
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 

@@ -22,6 +22,15 @@ def test_latest_per_key_takes_greatest_arrival(spark):
     assert dict(feeds.latest_per_key(df, ["id"]).collect()) == {1: "b", 2: "c"}
 
 
+def test_latest_rows_are_sorted_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 10)
+    arrival = F.struct(F.lit(1).alias("mtime"), F.lit("f1").alias("path"), F.col("id").alias("row"))
+    df = spark.range(0, 400, 1, 1).select((F.col("id") % 7).alias("id"), F.col("id").alias("v"), arrival.alias("_arrival"))
+    latest = feeds.latest_per_key(df, ["id"])
+    assert "hashpartitioning(_arrival" in (plan := latest._jdf.queryExecution().toString()) and ", 40), REPARTITION_BY_NUM" in plan
+    assert dict(latest.collect()) == {k % 7: k for k in range(393, 400)}
+
+
 def test_wall_clock_days_ignore_the_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
