@@ -24,8 +24,9 @@ from furrow.session import cut_lineage
 
 ORDER = 6
 SPLIT = 3
-HELD = 1 << 22  # counts that a task adds up before it passes them on
-CHUNK = 1 << 18  # runs of bytes that a task works on at a time, or one subtree if that is larger
+HELD = 5 << 19  # counts that a task adds up before it passes them on, 24 bytes each
+PARTS = 4096  # groups of subtrees that are shuffled together
+CHUNK = 1 << 16  # runs of bytes that a task works on at a time, or one subtree if that is larger
 
 
 def byte_runs(block: w.Block, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -125,86 +126,143 @@ def _top(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarra
     return keys, state
 
 
+def turn(runs: np.ndarray, last: int = SPLIT) -> np.ndarray:
+    """Move the ``last`` bytes of each context to its front: in this order, a subtree is in one piece. The rest of a context moves back."""
+    context = runs >> 8
+    return ((context & (256**last - 1)) << 8 * (ORDER - last + 1)) | (context >> 8 * last << 8) | (runs & 255)
+
+
+def _squeeze(rows: np.ndarray) -> bytes:
+    """Rows, the first in rising order, compressed to a few bytes per column: most bytes of differences and counts are zero."""
+    rows = np.ascontiguousarray(rows)
+    rows[0] = np.diff(rows[0], prepend=0)
+    return pa.compress(np.ascontiguousarray(rows.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for size, data in zip(batch.column("size").to_pylist(), batch.column("data"), strict=True):
+            planes = np.frombuffer(pa.decompress(data.as_buffer(), 24 * size, codec="zstd"), np.uint8).reshape(8, -1)
+            rows = np.ascontiguousarray(planes.T).view(np.int64).reshape(3, size)
+            np.cumsum(rows[0], out=rows[0])
+            yield rows
+
+
+def _by_part(rows: np.ndarray) -> pa.RecordBatch:
+    """One row for the runs of each part, which has whole subtrees."""
+    part = (w.mix((rows[0] >> 8 * (ORDER - SPLIT + 1)).astype(np.uint64)) % np.uint64(PARTS)).astype(np.int16)
+    order = np.argsort(part, kind="stable")
+    sizes = np.bincount(part, minlength=PARTS)
+    ends = np.cumsum(sizes)
+    parts = np.flatnonzero(sizes)
+    data = pa.array([_squeeze(rows[:, order[ends[k] - sizes[k] : ends[k]]]) for k in parts], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(sizes[parts]), data], ["part", "size", "data"])
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_by_part, count_runs(batches))
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Join batches of (run, n, seen), ordered by the last bytes of the context and then by run, into chunks of whole
-    subtrees. Counts of equal runs are added up as they arrive, so that a chunk has each run once."""
-    held, due = [], CHUNK
+    """Add up the counts of equal runs from batches ordered by part, and cut them into chunks of whole subtrees."""
+    held, size, due, last = [], 0, HELD, None
     for batch in batches:
-        held.append(np.stack([c.to_numpy() for c in batch.columns]))
-        if sum(x.shape[1] for x in held) >= due:
-            rows = _add_neighbours(np.concatenate(held, axis=1))
-            context = (rows[0] >> 8) & (256**SPLIT - 1)
-            cut = int(np.searchsorted(context, context[-1]))
-            if cut:
-                yield rows[:, :cut]
-            held = [rows[:, cut:]]
-            due = max(CHUNK, 2 * held[0].shape[1])
-    if any(x.shape[1] for x in held):
-        yield _add_neighbours(np.concatenate(held, axis=1))
+        for part, rows in zip(batch.column("part").to_pylist(), _expand([batch]), strict=True):
+            if part != last and size >= CHUNK:
+                yield from _cut(_add_up(held))
+                size, due = 0, HELD
+            elif size >= due:
+                held.append(_add_up(held))
+                size = held[0].shape[1]
+                due = max(HELD, 2 * size)
+            held.append(rows)
+            size += rows.shape[1]
+            last = part
+    if held:
+        yield from _cut(_add_up(held))
+
+
+def _cut(rows: np.ndarray) -> Iterator[np.ndarray]:
+    subtree = rows[0] >> 8 * (ORDER - SPLIT + 1)
+    first = 0
+    while first < len(subtree):
+        last = min(first + CHUNK, len(subtree)) - 1
+        end = int(np.searchsorted(subtree, subtree[last]))
+        if end <= first or last == len(subtree) - 1:
+            end = int(np.searchsorted(subtree, subtree[last], "right"))
+        yield rows[:, first:end]
+        first = end
 
 
 def _add_neighbours(rows: np.ndarray) -> np.ndarray:
     """One column for each run of equal values in the first row, with the sums of the others."""
     first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
-    return np.concatenate([rows[:1, first], np.add.reduceat(rows[1:], first, axis=1)])
+    sums = np.empty((len(rows), len(first)), rows.dtype)
+    sums[0] = rows[0, first]
+    np.add.reduceat(rows[1:], first, axis=1, out=sums[1:])
+    return sums
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk: the numbers of its runs, as differences, and of their counts, compressed to a few bytes each."""
+    """One row per chunk, with its runs in rising order."""
     for rows in _chunks(batches):
-        rows = rows[:, np.argsort(rows[0])]
-        rows[0] = np.diff(rows[0], prepend=0)
-        data = pa.compress(rows.tobytes(), codec="zstd", asbytes=True)
-        yield pa.RecordBatch.from_arrays([pa.array([rows.shape[1]]), pa.array([data], pa.binary())], ["size", "data"])
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        runs = turn(rows[0], ORDER - SPLIT)
+        order = np.argsort(runs)
+        rows = np.stack([runs[order], *rows[1:, order]])
+        yield pa.RecordBatch.from_arrays([pa.array([len(runs)]), pa.array([_squeeze(rows)], pa.binary())], ["size", "data"])
+
+
+def _add_up(parts: list[np.ndarray]) -> np.ndarray:
+    """One column per run of the ``parts`` (run, n, seen), with the sums of its counts. Empties the list, to hold less at a time."""
+    rows = np.concatenate(parts, axis=1)
+    parts.clear()
+    order = np.argsort(rows[0], kind="stable")  # the parts are in order, so this merges them
+    for row in rows:
+        row[:] = row[order]
+    del order
+    return _add_neighbours(rows) if rows.size else rows
+
+
+def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """How often each run of bytes (see :func:`turn`) occurs in batches of (text, training), and how often in training
+    texts. A run comes once for about each ``HELD`` different ones."""
+    held, size = [np.zeros((3, 0), np.int64)], 0
+    for part in _block_counts(batches):
+        held.append(part)
+        size += part.shape[1]
+        if size > HELD:
+            held.append(_add_up(held))
+            size = held[0].shape[1]
+            if size > HELD * 7 // 8:
+                yield held.pop()
+                held, size = [np.zeros((3, 0), np.int64)], 0
+    yield _add_up(held)
+
+
+def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
-        for size, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            rows = np.frombuffer(pa.decompress(data.as_buffer(), 24 * size, codec="zstd"), np.int64).reshape(3, size)
-            yield np.concatenate([np.cumsum(rows[:1], axis=1), rows[1:]])
-
-
-def _add_up(rows: np.ndarray) -> np.ndarray:
-    """One column per run of (run, n, seen), with the sums of its counts."""
-    run, place = np.unique(rows[0], return_inverse=True)
-    return np.stack([run, *(np.bincount(place, x, len(run)).astype(np.int64) for x in rows[1:])])
+        flags = batch.column(1).to_numpy(zero_copy_only=False)
+        for block in w.text_blocks(batch.column(0)):
+            runs, doc = byte_runs(block)
+            runs = turn(runs)
+            training = flags[block.first : block.last][doc]
+            for part, learns in ((runs[training], 1), (runs[~training], 0)):
+                run, n = np.unique(part, return_counts=True)
+                yield np.stack([run, n, n * learns])
 
 
 def run_probabilities(texts: DataFrame) -> DataFrame:
     """log10 probability of the last byte of every run of bytes (``run``, ``n`` times in all)
     in the column ``text``, by the tree of the rows whose column ``training`` is true."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
-        for part in count_blocks(batches):
-            held = np.concatenate([held, part], axis=1)
-            if held.shape[1] > HELD:
-                held = _add_up(held)
-                if held.shape[1] > HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["run", "n", "seen"])
-                    held = held[:, :0]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _add_up(held)], ["run", "n", "seen"])
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            flags = batch.column(1).to_numpy(zero_copy_only=False)
-            for block in w.text_blocks(batch.column(0), 4 * w.BLOCK_BYTES):
-                runs, doc = byte_runs(block)
-                training = flags[block.first : block.last][doc]
-                for part, learns in ((runs[training], 1), (runs[~training], 0)):
-                    run, n = np.unique(part, return_counts=True)
-                    yield np.stack([run, n, n * learns])
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, seen in _unpack(batches):
+        for runs, _, seen in _expand(batches):
             trees = Subtrees(runs, seen)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (trees.above, *trees.sums)], ["key", "zeros", "ones", "deeper"])
 
-    suffix = F.shiftright("run", 8).bitwiseAND(256**SPLIT - 1)
-    counted = texts.select("text", "training").mapInArrow(count, "run bigint, n bigint, seen bigint")
+    counted = texts.select("text", "training").mapInArrow(_deal, "part int, size bigint, data binary")
     # One shuffle, by the end of the context, serves both the sums and the subtrees.
-    dealt = counted.repartition(suffix).sortWithinPartitions(suffix, "run")
+    dealt = counted.repartition("part").sortWithinPartitions("part")
     runs = cut_lineage(dealt.mapInArrow(_pack, "size bigint, data binary"))
     sums = runs.mapInArrow(gather, "key bigint, zeros double, ones double, deeper double").groupBy("key")
     # At most 255 choices after each pair of bytes.
@@ -212,7 +270,7 @@ def run_probabilities(texts: DataFrame) -> DataFrame:
     top = texts.sparkSession.sparkContext.broadcast(_top(*(c.to_numpy() for c in table.columns)))
 
     def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, n, seen in _unpack(batches):
+        for runs, n, seen in _expand(batches):
             value = Subtrees(runs, seen).log10(*top.value)
             yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n), pa.array(value, pa.float32())], ["run", "n", "log10"])
 

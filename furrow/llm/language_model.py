@@ -16,8 +16,8 @@ from furrow.llm import words as w
 from furrow.llm.context_tree import byte_runs, run_probabilities
 from furrow.session import cut_lineage, scratch_path
 
-# Runs of bytes that scoring looks up in memory: the most frequent one for each of so many
-# slots (12 bytes each). All others are joined.
+# Runs of bytes that scoring looks up in memory: the most frequent one for each of at most so many
+# slots (12 bytes each, on the disk of every executor too), or one slot for four runs. All others are joined.
 SLOTS = 4_194_301
 # Words with at least 1/FREQUENT of all tokens are looked up in memory: at most so many can exist.
 FREQUENT = 1 << 18
@@ -46,10 +46,11 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _frequent_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The runs kept in memory and their log10 probabilities, by slot."""
-    best = runs.groupBy(F.pmod("run", F.lit(SLOTS)).alias("slot")).agg(F.max(F.struct("n", "run", "log10")).alias("top"))
+    slots = min(SLOTS, runs.count() // 4 | 1)
+    best = runs.groupBy(F.pmod("run", F.lit(slots)).alias("slot")).agg(F.max(F.struct("n", "run", "log10")).alias("top"))
     table = best.select("slot", "top.run", "top.log10").toArrow()
     slot, run, value = (c.to_numpy() for c in table.columns)
-    keys, values = np.full(SLOTS, -1, np.int64), np.zeros(SLOTS, np.float32)
+    keys, values = np.full(slots, -1, np.int64), np.zeros(slots, np.float32)
     keys[slot], values[slot] = run, value
     return keys, values
 
@@ -73,7 +74,7 @@ def _score(frequent_runs, frequent_words, smooth: float, total: int, distinct: i
             for block in w.text_blocks(batch.column(1), w.BLOCK_BYTES // 4):
                 n = len(block)
                 runs, run_doc = byte_runs(block)
-                slot = runs % SLOTS
+                slot = runs % len(keys)
                 found = keys[slot] == runs
                 model = np.bincount(run_doc[found], values[slot[found]], n)
                 tokens, doc = _tokens(block)

@@ -6,9 +6,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from furrow.llm import (
     toxicity,
 )
 from furrow.llm.tagger import Tagger
+from furrow.llm.words import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, source string, score double, n int, node string, a string"
@@ -377,6 +380,33 @@ def test_context_tree_equals_plain_one(spark, monkeypatch, slots):
         assert got[k] == pytest.approx(plain_tree_score(training, text.encode(), context_tree.ORDER), rel=1e-5)
 
 
+def test_runs_are_counted_in_bounded_memory(monkeypatch):
+    """A task counts 24 MB of text whose runs hardly repeat; two such tasks share an executor's memory."""
+    letters = np.random.default_rng(5).integers(97, 123, 24 << 20, dtype=np.uint8).tobytes().decode()
+    texts = pa.array([letters[at : at + 4096] for at in range(0, len(letters), 4096)])
+    batch = pa.record_batch([texts, pa.array(np.arange(len(texts)) % 10 > 0)], ["text", "training"])
+    tracemalloc.start()
+    try:
+        counted = sum(map(lambda rows: int(rows[1].sum()), context_tree.count_runs(iter([batch]))))
+        assert tracemalloc.get_traced_memory()[1] < 300e6
+    finally:
+        tracemalloc.stop()
+    assert counted == len(letters) + len(texts)  # each text has an end
+
+    monkeypatch.setattr(context_tree, "HELD", 100)
+    few = batch.slice(0, 3)
+    found = Counter()
+    for rows in context_tree.count_runs(iter([few, few])):
+        for run, n, seen in rows.T.tolist():
+            found[run] += n + 1000 * seen
+    block = next(text_blocks(few.column(0)))
+    runs, doc = context_tree.byte_runs(block)
+    expected = Counter()
+    for run, d in zip(context_tree.turn(runs).tolist(), doc.tolist(), strict=True):
+        expected[run] += 2 * (1 + 1000 * (d > 0))
+    assert found == expected
+
+
 LONG = "Words of the article go on and on with much to say. " * 6
 
 
