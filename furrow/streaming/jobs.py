@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.functions import days_between, month_key, round_half_up
 from furrow.operators import cleanse, kpis, quality
+from furrow.operators.transforms import deal
 from furrow.plans.history import states_by_export
 from furrow.plans.model import flag_orders
 from furrow.sources.lake import Lake
@@ -79,9 +80,11 @@ def start_line_consolidation(
 
 
 def consolidated_lines(lake: Lake) -> DataFrame:
-    """One row per (order, item) with the quantity of all lines streamed so far; NULL is an id of its own."""
+    """One row per (order, item) with the quantity of all lines streamed so far; NULL is an id of its own.
+
+    A pair has at most one row per batch, so the sums are dealt to tasks of a bounded size before they are grouped."""
     sums = lake.spark.read.parquet(f"{lake.table_path('silver', LINE_SUMS)}/*/*")
-    return sums.groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
+    return deal(sums, "order_id", "item_id").groupBy("order_id", "item_id").agg(F.sum("quantity").alias("quantity"))
 
 
 def store_consolidated_lines(lake: Lake) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def test_latest_rows_are_sorted_in_tasks_of_a_bounded_size(spark, monkeypatch):
     assert dict(latest.collect()) == {k % 7: k for k in range(393, 400)}
 
 
+def test_line_sums_are_added_up_in_tasks_of_a_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "deal", partial(jobs.deal, per_task=10))
+    lake = Lake(spark, scratch)
+    for batch in range(2):
+        sums = spark.range(0, 200, 1, 1).selectExpr("id order_id", "if(id = 0, null, 1L) item_id", "id quantity")
+        sums.write.parquet(f"{lake.table_path('silver', jobs.LINE_SUMS)}/stream/{batch}")
+    lines = jobs.consolidated_lines(lake)
+    assert {(r.order_id, r.quantity) for r in lines.collect()} == {(k, 2 * k) for k in range(200)}
+    assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) < 30
+
+
 def test_wall_clock_days_ignore_the_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
