@@ -242,7 +242,7 @@ def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         flags = batch.column(1).to_numpy(zero_copy_only=False)
-        for block in w.text_blocks(batch.column(0)):
+        for block in w.text_blocks(batch.column(0), w.BLOCK_BYTES // 2):
             runs, doc = byte_runs(block)
             runs = turn(runs)
             training = flags[block.first : block.last][doc]

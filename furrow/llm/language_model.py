@@ -17,7 +17,7 @@ from furrow.llm.context_tree import byte_runs, run_probabilities
 from furrow.session import cut_lineage, scratch_path
 
 # Runs of bytes that scoring looks up in memory: the most frequent one for each of at most so many
-# slots (12 bytes each, on the disk of every executor too), or one slot for four runs. All others are joined.
+# slots (12 bytes each, on the disk of every executor too), or three slots for four runs. All others are joined.
 SLOTS = 4_194_301
 # Words with at least 1/FREQUENT of all tokens are looked up in memory: at most so many can exist.
 FREQUENT = 1 << 18
@@ -46,7 +46,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _frequent_runs(runs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The runs kept in memory and their log10 probabilities, by slot."""
-    slots = min(SLOTS, runs.count() // 4 | 1)
+    slots = min(SLOTS, runs.count() * 3 // 4 | 1)
     best = runs.groupBy(F.pmod("run", F.lit(slots)).alias("slot")).agg(F.max(F.struct("n", "run", "log10")).alias("top"))
     table = best.select("slot", "top.run", "top.log10").toArrow()
     slot, run, value = (c.to_numpy() for c in table.columns)
