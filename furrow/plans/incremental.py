@@ -31,8 +31,9 @@ def _replaced(before: DataFrame, batch: DataFrame) -> DataFrame:
 def touched_months(before: DataFrame, batch: DataFrame) -> DataFrame:
     """Months ('yyyy-MM' of creation) of the batch rows and of the rows they
     replace; a corrected creation time touches both its old and new month."""
-    old = _replaced(before, batch).select(month_key("createdOn").alias("order_month"))
-    new = batch.select(month_key("createdOn").alias("order_month"))
+    month = month_key("createdOn").alias("order_month")
+    old = _replaced(before.select("id", month), batch).select("order_month")
+    new = batch.select(month)
     return old.unionByName(new).filter(F.col("order_month").isNotNull()).distinct()
 
 
@@ -47,12 +48,15 @@ def touched_customers(before: DataFrame, batch: DataFrame) -> DataFrame:
 def refresh_silver_orders(lake: Lake, batch: DataFrame) -> None:
     """Judge and enrich the extract's orders and replace their rows in silver
     and dead-letter orders (an order may move from one to the other)."""
-    flagged = flag_orders(batch, lake.read("silver", "addresses"), lake.read("silver", "customers"))
-    valid, rejected = quality.quarantine(flagged)
-    run_together(
-        lambda: lake.replace_keys(batch, valid, "silver", "orders", ["id"]),
-        lambda: lake.replace_keys(batch, rejected, "dlq", "orders", ["id"]),
-    )
+    flagged = flag_orders(batch, lake.read("silver", "addresses"), lake.read("silver", "customers")).persist()
+    try:
+        valid, rejected = quality.quarantine(flagged)
+        run_together(
+            lambda: lake.replace_keys(batch, valid, "silver", "orders", ["id"]),
+            lambda: lake.replace_keys(batch, rejected, "dlq", "orders", ["id"]),
+        )
+    finally:
+        flagged.unpersist()
 
 
 def _revenue_of(lake: Lake, orders: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ def refresh_monthly(lake: Lake, months: DataFrame) -> None:
     month left with no valid order disappears."""
     days = months.select(F.to_date(F.concat("order_month", F.lit("-01"))).alias("order_date"))
     stored = lake.read("silver", "orders", lake.parts_of(days, "silver", "orders"))
-    orders = stored.join(months, month_key("order_date") == F.col("order_month"), "left_semi")
+    # Months are few at any size; Spark doesn't know that and would shuffle the orders by month.
+    orders = stored.join(F.broadcast(months), month_key("order_date") == F.col("order_month"), "left_semi")
     fresh = kpis.monthly_kpis(orders, _revenue_of(lake, orders))
     lake.replace_keys(months, fresh, "gold", "monthly_kpis", ["order_month"])
 

@@ -25,10 +25,11 @@ from functools import reduce
 from operator import and_
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK = 1_000_000
 IDS_PER_PART = 1_000_000
 
 
@@ -81,6 +82,20 @@ def _without(rows: DataFrame, keys: Sequence[str], gone: DataFrame, how: str = "
     return rows.join(other, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_gone_{k}")) for k in keys)), how)
 
 
+def _replace(old: DataFrame, replaced: DataFrame, new: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """The ``old`` rows of some parts without those whose part and keys are in ``replaced``, and the ``new`` rows.
+
+    An anti join would deal all rows by key, and writing them would deal them again by part. Here they are dealt once, in
+    ranges of parts and of the keys in them, so that tasks and files are of about equal size.
+    """
+    gone = "_gone"  # NULL for new rows
+    rows = old.withColumn(gone, F.lit(False)).unionByName(new.withColumn(gone, F.lit(None).cast("boolean")), allowMissingColumns=True)
+    rows = rows.unionByName(replaced.withColumn(gone, F.lit(True)), allowMissingColumns=True)
+    dealt = rows.repartitionByRange(-(-n_rows // ROWS_PER_TASK) or 1, _PART, *keys)
+    any_gone = F.max(gone).over(Window.partitionBy(_PART, *keys))
+    return dealt.withColumn("_any_gone", any_gone).where(F.col(gone).isNull() | ~F.col("_any_gone")).drop(gone, "_any_gone")
+
+
 def check_keys(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
     """Raise :class:`KeyViolation` if any key repeats or, unless ``allow_null``,
     is NULL (with ``allow_null`` a NULL is a key value of its own).
@@ -224,6 +239,7 @@ class Lake:
         return F.coalesce(part(column), F.lit("none")).alias(_PART)
 
     def _write(self, df: DataFrame, layer: str, table: str, kind: str, parts: Sequence[str] = ()) -> str:
+        """Write ``df`` to a new folder. Rows for a divided table that have their part already are dealt by it, too."""
         path = self._new_path(layer, table, kind)
         if (layer, table) in PARTS:
             if kind == "v":
@@ -231,9 +247,10 @@ class Lake:
             for part in parts:
                 fs, p = self._hadoop_path(f"{path}/{_REPLACED}{part}")
                 fs.mkdirs(p)
-            # Spark deals the rows by part, splitting large parts and joining small ones.
-            divided = df.select("*", self._part(layer, table)).hint("rebalance", F.col(_PART))
-            divided.write.mode("append").partitionBy(_PART).parquet(path)
+            if _PART not in df.columns:
+                # Spark deals the rows by part, splitting large parts and joining small ones.
+                df = df.select("*", self._part(layer, table)).hint("rebalance", F.col(_PART))
+            df.write.mode("append").partitionBy(_PART).parquet(path)
         else:
             df.write.mode("errorifexists").parquet(path)
         for name in self._names(layer, table):
@@ -274,15 +291,19 @@ class Lake:
         if (layer, table) not in PARTS:
             merged = _without(table_rows, keys, keys_of).unionByName(evolve_to(rows, table_rows.schema), allowMissingColumns=True)
             return self._write(merged, layer, table, "v")
-        rows = evolve_to(rows, table_rows.drop(_PART).schema)
-        touched = rows.select(self._part(layer, table))
+        rows = evolve_to(rows, table_rows.drop(_PART).schema).withColumn(_PART, self._part(layer, table))
         if PARTS[layer, table][0] in keys:
-            touched = touched.union(keys_of.select(self._part(layer, table)))
+            replaced = keys_of.select(*keys, self._part(layer, table))
         else:
-            touched = touched.union(_without(table_rows, keys, keys_of, "left_semi").select(_PART))
-        parts = [r[0] for r in touched.distinct().collect()]
-        kept = _without(table_rows.where(F.col(_PART).isin(parts)).drop(_PART), keys, keys_of)
-        return self._write(kept.unionByName(rows, allowMissingColumns=True), layer, table, "p", parts)
+            replaced = _without(table_rows, keys, keys_of, "left_semi").select(*keys, _PART)
+        replaced = replaced.persist()
+        try:
+            touched = dict(rows.select(_PART).union(replaced.select(_PART)).groupBy(_PART).count().collect())
+            old = table_rows.where(F.col(_PART).isin(list(touched)))
+            n_rows = old.count() + sum(touched.values())
+            return self._write(_replace(old, replaced, rows, keys, n_rows), layer, table, "p", list(touched))
+        finally:
+            replaced.unpersist()
 
     def upsert_or_create(
         self, source: DataFrame, layer: str, table: str, keys: Sequence[str], null_safe: bool = False

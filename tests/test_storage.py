@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from furrow.jobs import layers_sql, storage, storage_sql
 from furrow.plans import audit, bronze
 from furrow.plans.model import OrderModel
+from furrow.sources import lake as lake_module
 from furrow.sources.lake import KeyViolation, Lake, SchemaConflict
 from furrow.sources.raw import ExportChanged, check_export, read_raw
 from tests.conftest import data_dir
@@ -299,3 +300,21 @@ def test_upsert_takes_null_as_a_key(spark, scratch):
     lake.overwrite(spark.createDataFrame([(1, None, "a"), (None, 2, "a"), (3, 3, "a")], shape), "t", "x")
     lake.upsert(spark.createDataFrame([(1, None, "b"), (None, None, "b")], shape), "t", "x", ["id", "part"], null_safe=True)
     assert _rows(lake.read("t", "x")) == _rows(spark.createDataFrame([(1, None, "b"), (None, None, "b"), (None, 2, "a"), (3, 3, "a")], shape))
+
+
+def test_upsert_shuffles_stored_orders_once(spark, scratch, monkeypatch):
+    """Made-up orders: those that stay are dealt to tasks of a bounded size by quarter, and not by id before."""
+    monkeypatch.setattr(lake_module, "ROWS_PER_TASK", 100)
+    lake = Lake(spark, scratch)
+    created = "timestamp_ntz'2024-01-05' + make_dt_interval(cast(id % 300 as int))"
+    orders = spark.range(1000).selectExpr("id", f"{created} createdOn", "'a' v")
+    lake.upsert_or_create(orders, "bronze", "orders", ["id"])
+    written = []
+    write = Lake._write
+    monkeypatch.setattr(Lake, "_write", lambda self, df, *args: written.append(df) or write(self, df, *args))
+    lake.upsert(orders.where("id % 10 = 0").withColumn("v", F.lit("b")), "bronze", "orders", ["id"])
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "hashpartitioning(id" not in plan.split("InMemoryRelation")[0]
+    rows = lake.read("bronze", "orders")
+    assert {r.id: r.v for r in rows.collect()} == {k: "a" if k % 10 else "b" for k in range(1000)} and rows.count() == 1000
+    assert max(r["count"] for r in rows.groupBy(F.input_file_name()).count().collect()) <= 200
